@@ -1,0 +1,6 @@
+"""Makes the shared fixtures available to every test in the repository."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")
+pytest_plugins = ["tests.fixtures"]

@@ -1,0 +1,60 @@
+"""The Spark session and the input tables that tests share."""
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from logtally.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, build_session
+from tests import awkward_logs
+from tests.support import TABLE_SCHEMAS, settings, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> SparkSession:
+    return build_session(
+        "logtally-tests",
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": 8,
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.ui.showConsoleProgress": False,
+            "spark.log.level": "ERROR",
+        },
+    )
+
+
+@pytest.fixture
+def as_if_huge(spark) -> Iterator[None]:
+    """Make small inputs take the paths of huge ones, in a session that is not in UTC."""
+    values = {
+        BROADCAST_BYTES_SETTING: 0,
+        TASK_ROWS_SETTING: 7,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    with settings(spark, values):
+        yield
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """A week of sample logs, about 36,000 records and 15,000 raw lines."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    tables = {name: getattr(awkward_logs, name)() for name in TABLE_SCHEMAS}
+    return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
