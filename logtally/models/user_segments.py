@@ -26,16 +26,17 @@ def segment_users(requests: DataFrame, segments: int = 5, seed: int = 0) -> Data
         ),
         "user_usage",
     )
-    if usage.isEmpty():
-        return usage.withColumn("segment", F.lit(0))
     behaviour = {
         "volume": F.log1p("requests"),
         "breadth": F.log1p("endpoints"),
         "data": F.log1p("total_bytes"),
         "failing": F.col("failures") / F.col("requests"),
     }
-    point = array_to_vector(F.array(*standardise(usage, behaviour).values()))
-    points = usage.withColumn("features", point)
+    point = F.array(*standardise(usage, behaviour).values())
+    if usage.where(F.array_max(point) > 0).isEmpty():
+        # No user differs from the average, and k-means needs two distinct points.
+        return usage.withColumn("segment", F.lit(0))
+    points = usage.withColumn("features", array_to_vector(point))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -1,8 +1,8 @@
 WITH edges AS (
     SELECT service, unnest([1, -1]) AS change,
-        unnest([ts, ts + to_microseconds(TRY_CAST(round(latency_ms * 1000) AS BIGINT))]) AS instant
+        unnest([ts, ts + to_microseconds(round(latency_ms * 1000)::BIGINT)]) AS instant
     FROM requests
-    WHERE latency_ms BETWEEN 0.001 AND 86400000
+    WHERE isfinite(latency_ms) AND latency_ms BETWEEN 0.001 AND 86400000
 ),
 loads AS (
     SELECT *, sum(change) OVER (PARTITION BY service ORDER BY instant)::BIGINT AS in_flight

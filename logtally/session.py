@@ -7,16 +7,28 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES_SETTING = "spark.logtally.broadcastBytes"
 TASK_ROWS_SETTING = "spark.logtally.taskRows"
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": False,
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+_ONE_MACHINE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": 8,
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(
-    app_name: str, master: str | None = None, settings: Mapping[str, object] | None = None
+    app_name: str, local_cores: str | None = None, settings: Mapping[str, object] | None = None
 ) -> SparkSession:
-    """Get or start a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {}))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Get or start a session: on so many local cores, or wherever ``spark-submit`` says."""
+    defaults = _DEFAULTS
+    if local_cores:
+        defaults = defaults | _ONE_MACHINE_DEFAULTS | {"spark.master": f"local[{local_cores}]"}
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -34,6 +34,7 @@ def request_log() -> list[dict]:
     rows = [_random_request(chance) for _ in range(3000)]
     rows += [_outage_request(chance) for _ in range(300)]
     rows += [request(ts=at(days=3, seconds=25 * step), status=503) for step in range(60)]
+    rows += [request(endpoint=None, method=None, latency_ms=step // 2 - 9.0) for step in range(400)]
     probers = chance.sample(range(40), 40)
     rows += [
         request(user_id=f"scan-{user}", endpoint=f"/gone/{place + side}", status=404)

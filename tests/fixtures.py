@@ -16,12 +16,10 @@ from tests.support import TABLE_SCHEMAS, settings, write_tables
 def spark(tmp_path_factory) -> SparkSession:
     return build_session(
         "logtally-tests",
-        "local[*]",
+        "*",
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": False,
             "spark.log.level": "ERROR",
         },

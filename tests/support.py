@@ -5,7 +5,9 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -162,6 +164,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+class Crash(Exception):
+    """Stands in for a process that dies."""
+
+
+@contextmanager
+def crash_in(owner: object, name: str, after: int = 0) -> Iterator[None]:
+    """Let a function succeed so many times, and raise ``Crash`` in place of the next call."""
+    real, calls = getattr(owner, name), count()
+
+    def doomed(*args, **kwargs):
+        if next(calls) == after:
+            raise Crash
+        return real(*args, **kwargs)
+
+    with patch.object(owner, name, doomed):
+        yield
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
