@@ -1,29 +1,44 @@
-"""Reading structure out of paths, client names and raw lines."""
+"""Reading structure out of paths, client names and raw lines.
+
+Possessive quantifiers keep the patterns linear, and off the stack, on text of any length.
+"""
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep these linear, and off the stack, on lines of any length.
-DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-_QUOTED_PARTS = r"""(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
-_STRING_MARK = "$"
+_ESCAPE = r"""\\(?:["'\\/bfnrt]|u[0-9a-fA-F]{4})"""
+DOUBLE_QUOTED = rf'"(?:[^"\\\x00-\x1f]++|{_ESCAPE})*+"'
+_SINGLE_QUOTED = rf"'(?:[^'\\\x00-\x1f]++|{_ESCAPE})*+'"
+_QUOTED = f"(?:{DOUBLE_QUOTED}|{_SINGLE_QUOTED})"
+
+# From where the last match ended: names and punctuation, then one string value or run of digits.
+_UP_TO_NEXT_VALUE = (
+    rf"""\G((?:[^"'1-9]++|{_QUOTED}\s*+:)*+)(?:(?=(["'])){_QUOTED}|([1-9])[0-9]*+)"""
+)
+
+# Most paths are their own template, and one match is far cheaper than the rewriting.
+_PLAIN_PATH = r"^(?:/[a-z][^/?A-Z]*+)++\z"
 
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only. Other letters have case rules that depend on the language."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase)
+    )
 
 
-def route_template(endpoint: Column | str) -> Column:
+def route_template(endpoint: Column) -> Column:
     """A path without its query string, letter case, trailing slashes and numeric ids."""
     path = ascii_lower(F.substring_index(endpoint, "?", 1))
     trimmed = F.regexp_replace(path, r"(?<=[^/]|^/)/++\z", "")
-    return F.regexp_replace(trimmed, r"(?<![^/])[0-9]++(?![^/])", "{id}")
+    template = F.regexp_replace(trimmed, r"(?<![^/])[0-9]++(?![^/])", "{id}")
+    return F.when(endpoint.rlike(_PLAIN_PATH), endpoint).otherwise(template)
 
 
-def client_identity(user_agent: Column | str) -> dict[str, Column]:
+def client_identity(user_agent: Column) -> dict[str, Column]:
     """``family`` and ``version`` of a "Name/version (details)" client; both null if unnamed."""
     product = F.substring_index(F.ltrim(user_agent), " ", 1)
     name = F.substring_index(product, "/", 1)
@@ -32,26 +47,24 @@ def client_identity(user_agent: Column | str) -> dict[str, Column]:
     return {"family": F.when(is_named, ascii_lower(name)), "version": F.when(is_named, version)}
 
 
-def json_members(text: Column | str) -> Column:
-    """The top-level members of a line's JSON object as a map, or null if it opens with none.
+def json_outline(text: Column) -> Column:
+    """A line with its string values emptied and its numbers shortened.
 
-    Parsed as text, "200" and 200 would look the same, so every quoted string is marked first.
-    Read the entries with ``member_name`` and ``member_type``.
+    Names, types and well-formedness stay as they are, and many lines share one outline.
     """
-    marked = F.regexp_replace(text, _QUOTED_PARTS, rf"$1$3\{_STRING_MARK}$2$4")
-    return F.from_json(marked, "map<string, string>")
+    return F.regexp_replace(text, _UP_TO_NEXT_VALUE, "$1$2$2$3")
 
 
-def member_name(key: Column) -> Column:
-    """The field name in a key of ``json_members``."""
-    return F.substr(key, F.lit(len(_STRING_MARK) + 1))
+def json_members(text: Column) -> Column:
+    """The top-level members of a line's JSON object as text; null if it opens with no object."""
+    return F.from_json(text, "map<string, string>")
 
 
-def member_type(value: Column) -> Column:
-    """The JSON type of a value of ``json_members``, telling integers from other numbers."""
+def outline_member_type(value: Column) -> Column:
+    """The JSON type of a member of an outline, telling integers from other numbers."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_MARK), "string")
+        .when(value == "", "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

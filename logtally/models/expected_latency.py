@@ -15,7 +15,6 @@ from logtally.sources.scratch import cached
 # The commonest traits get a factor each. Rarer and unseen ones leave the expectation as it is.
 MAX_TRAITS = 512
 
-_INPUTS = ("service", "endpoint", "method", "region", "status", "bytes")
 _MAX_LOG_LATENCY = 700.0
 
 
@@ -26,19 +25,24 @@ def predict_latency(records: DataFrame, cutoff: date, ridge: float = 1e-4) -> Da
     a factor. That is a linear model of the logarithm, solved in one pass over the distinct
     combinations of traits. Only finite, positive latencies take part.
     """
-    timed = records.where(measures.has_positive_latency())
-    in_training = F.col("ts") < clock.midnight(cutoff)
+    traits = {name: F.col(name) for name in ("service", "method", "region", "status")} | {
+        "route": route_template(F.col("endpoint")),
+        "size": F.floor(F.log2("bytes")),
+    }
+    labels = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in traits]
 
-    def described(rows: DataFrame) -> DataFrame:
-        unique = rows.select("record_id", "latency_ms", *_INPUTS).distinct()
-        return unique.select("record_id", "latency_ms", _traits().alias("traits"))
+    def described(period: Column) -> DataFrame:
+        timed = records.where(period & measures.has_positive_latency())
+        return timed.withColumns(traits).select("record_id", "latency_ms", *traits).distinct()
 
+    in_training = F.col("ts") < clock.midnight(cutoff)
     combinations = (
-        described(timed.where(in_training))
-        .groupBy("traits")
+        described(in_training)
+        .groupBy(*traits)
         .agg(F.avg(F.log("latency_ms")).alias("label"), F.count("*").alias("weight"))
+        .select(F.array(*labels).alias("traits"), "label", "weight")
     )
-    later = described(timed.where(~in_training))
+    later = described(~in_training).withColumn("traits", F.array(*labels))
     with cached(combinations):
         lowest, highest = combinations.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
@@ -49,13 +53,3 @@ def predict_latency(records: DataFrame, cutoff: date, ridge: float = 1e-4) -> Da
             predicted = Pipeline(stages=[encoder, regression]).fit(combinations).transform(later)
     bounded = F.greatest(F.least("prediction", F.lit(_MAX_LOG_LATENCY)), F.lit(-_MAX_LOG_LATENCY))
     return predicted.select("record_id", "latency_ms", F.exp(bounded).alias("expected_ms"))
-
-
-def _traits() -> Column:
-    values = {name: F.col(name) for name in ("service", "method", "region", "status")} | {
-        "route": route_template("endpoint"),
-        "size": F.floor(F.log2("bytes")),
-    }
-    return F.array(
-        *[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()]
-    )

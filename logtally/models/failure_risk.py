@@ -9,7 +9,7 @@ from logtally.functions import clock, measures
 from logtally.functions.clock import MINUTE
 from logtally.functions.text import route_template
 from logtally.models.logistic import fit_probability
-from logtally.operators.joins import join_lookup, lookup_joiner, measure_bytes
+from logtally.operators.joins import join_lookup, join_on
 from logtally.operators.sequences import LookBack, with_look_backs
 from logtally.sources.scratch import materialize
 
@@ -34,27 +34,26 @@ def predict_failure_risk(records: DataFrame, cutoff: date) -> DataFrame:
     own, so nothing about its outcome can leak in. Requests that share a minute, a service and
     all slices have the same evidence, and are trained on and scored as one weighted cell.
     """
-    calls = materialize(
-        records.select("record_id", "ts", "status", "service", "region", "endpoint", "user_agent")
-        .distinct()
-        .withColumns(
-            {"window_start": clock.window_start("ts", MINUTE), "route": route_template("endpoint")}
-        )
-        .select("record_id", "status", *_CELL_KEYS),
-        "calls",
-    )
-    cells = materialize(calls.groupBy(*_CELL_KEYS).agg(*measures.request_counts()), "cells")
-    evidence = materialize(_with_recent_counts(cells), "evidence")
+    cells = _calls(records).groupBy(*_CELL_KEYS).agg(*measures.request_counts())
+    evidence = materialize(_with_recent_counts(materialize(cells, "cells")), "evidence")
     in_training = F.col("window_start") < clock.midnight(cutoff)
     risk = fit_probability(
         evidence.where(in_training), _features(), F.col("errors"), F.col("requests")
     )
     risks = evidence.where(~in_training).select(*_CELL_KEYS, risk.alias("risk"))
-    return join_lookup(calls.where(~in_training), risks, _CELL_KEYS).select(
+    later = _calls(records.where(F.col("ts") >= clock.midnight(cutoff)))
+    return join_lookup(later, risks, _CELL_KEYS).select(
         "record_id", measures.is_error().cast("int").alias("is_error"), "risk"
     )
 
 
+def _calls(records: DataFrame) -> DataFrame:
+    """Each record once, with its status and its cell."""
+    minute, route = clock.window_start("ts", MINUTE), route_template(F.col("endpoint"))
+    placed = records.withColumns({"window_start": minute, "route": route})
+    return placed.select("record_id", "status", *_CELL_KEYS).distinct()
+
+
 def _with_recent_counts(cells: DataFrame) -> DataFrame:
     """Add ``<scope>_requests_<minutes>`` and ``<scope>_errors_<minutes>`` to every cell."""
     scopes = [_WHOLE_SERVICE, *SLICES]
@@ -71,7 +70,6 @@ def _with_recent_counts(cells: DataFrame) -> DataFrame:
     }
     recent = with_look_backs(timeline, ["service", "scope", "value"], trailing).fillna(0)
     recent = materialize(recent.drop("requests", "errors"), "recent_counts")
-    size = measure_bytes(recent)
     for scope in scopes:
         lookup = recent.where(F.col("scope") == scope).select(
             "window_start",
@@ -79,7 +77,7 @@ def _with_recent_counts(cells: DataFrame) -> DataFrame:
             F.col("value").alias(scope),
             *[F.col(name).alias(f"{scope}_{name}") for name in trailing],
         )
-        cells = lookup_joiner(cells, ["window_start", "service", scope], size)(lookup, "inner")
+        cells = join_on(cells, lookup, ["window_start", "service", scope], "left")
     return cells.drop(_WHOLE_SERVICE)
 
 

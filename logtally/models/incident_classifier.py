@@ -55,7 +55,7 @@ def _window_symptoms(requests: DataFrame, cutoff: date) -> DataFrame:
         .groupBy(
             clock.window_start("ts", INCIDENT_WINDOW).alias("window_start"),
             "service",
-            route_template("endpoint").alias("route"),
+            route_template(F.col("endpoint")).alias("route"),
         )
         .agg(
             F.count("*").alias("requests"),

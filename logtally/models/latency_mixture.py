@@ -1,5 +1,7 @@
 """Splitting latency into a fast and a slow mode, such as cache hits and full work."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,9 @@ def fit_latency_mixture(requests: DataFrame, passes: int = 20, min_samples: int
     )
     models = materialize(_first_guess(values).where(F.col("samples") >= min_samples), "mixtures")
     join_models = lookup_joiner(values, ["service"], measure_bytes(models))
+    shares, estimates = _expectation(), _maximisation()
     for done in range(1, passes + 1):
-        models = _improve(join_models(models, "inner"))
+        models = join_models(models, "inner").withColumns(shares).groupBy("service").agg(*estimates)
         if done % _PASSES_PER_CHECKPOINT == 0:
             models = materialize(models, "mixtures")
     modes = [
@@ -70,18 +73,31 @@ def _first_guess(values: DataFrame) -> DataFrame:
     )
 
 
-def _improve(values_with_model: DataFrame) -> DataFrame:
-    """One pass. Moments are taken around the old means, where they lose no precision."""
-    offsets = [F.col("x") - F.col(f"mean_{k}") for k in _COMPONENTS]
-    variances = [F.col(f"variance_{k}") for k in _COMPONENTS]
-    heights = [F.col(f"weight_{k}") / F.sqrt(variances[k]) for k in _COMPONENTS]
-    distances = [offsets[k] * offsets[k] / (2 * variances[k]) for k in _COMPONENTS]
-    nearest = F.least(*distances)
-    densities = {f"density_{k}": heights[k] * F.exp(nearest - distances[k]) for k in _COMPONENTS}
+def _offset(k: int) -> Column:
+    return F.col("x") - F.col(f"mean_{k}")
+
+
+def _expectation() -> dict[str, Column]:
+    """How many of a latency's ``n`` requests each mode accounts for."""
+
+    def log_density(k: int) -> Column:
+        variance = F.col(f"variance_{k}")
+        log_height = F.coalesce(F.log(F.col(f"weight_{k}") / F.sqrt(variance)), F.lit(-math.inf))
+        return log_height - _offset(k) * _offset(k) / (2 * variance)
+
+    log_odds = log_density(1) - log_density(0)
+    return {
+        "share_0": F.col("n") / (1 + F.exp(log_odds)),
+        "share_1": F.col("n") / (1 + F.exp(-log_odds)),
+    }
+
+
+def _maximisation() -> list[Column]:
+    """Aggregates for the next model. Moments around the old means lose no precision."""
     estimates = [F.sum("n").alias("samples")]
     for k in _COMPONENTS:
-        share = F.col("n") * F.col(f"density_{k}") / (F.col("density_0") + F.col("density_1"))
-        move, variance = _moments(offsets[k], share)
+        share = F.col(f"share_{k}")
+        move, variance = _moments(_offset(k), share)
         mean = F.first(f"mean_{k}") + F.coalesce(move, F.lit(0.0))
         estimates += _mode(k, F.sum(share) / F.sum("n"), mean, variance)
-    return values_with_model.withColumns(densities).groupBy("service").agg(*estimates)
+    return estimates

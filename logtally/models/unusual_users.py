@@ -71,7 +71,7 @@ def _timing(requests: DataFrame) -> DataFrame:
 def _paths_and_errors(requests: DataFrame) -> DataFrame:
     """Per user, counts and summed route rarity. Rarity goes by callers, which no bot can skew."""
     calls = materialize(
-        requests.groupBy("user_id", route_template("endpoint").alias("route")).agg(
+        requests.groupBy("user_id", route_template(F.col("endpoint")).alias("route")).agg(
             *measures.health_counts()
         ),
         "user_routes",

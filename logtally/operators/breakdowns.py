@@ -59,7 +59,7 @@ def route_stats(requests: DataFrame) -> DataFrame:
     return (
         requests.groupBy("endpoint")
         .agg(*measures.request_counts())
-        .groupBy(route_template("endpoint").alias("route"))
+        .groupBy(route_template(F.col("endpoint")).alias("route"))
         .agg(*measures.sums("requests", "errors"), F.count("endpoint").alias("endpoints"))
         .withColumn("error_rate_pct", measures.error_rate_pct(decimals=3))
     )
@@ -68,7 +68,7 @@ def route_stats(requests: DataFrame) -> DataFrame:
 def client_stats(requests: DataFrame) -> DataFrame:
     """Requests, errors and the exact number of users per client family and version."""
     return (
-        requests.withColumns(client_identity("user_agent"))
+        requests.withColumns(client_identity(F.col("user_agent")))
         .groupBy("family", "version")
         .agg(*measures.health_counts(), F.count_distinct("user_id").alias("users"))
     )

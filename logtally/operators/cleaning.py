@@ -28,6 +28,6 @@ def error_preserving_sample(records: DataFrame, one_in: int = 10, seed: int = 0)
     return (
         records.where(is_error() | is_drawn)
         .select("record_id", *LOG_FIELDS)
-        .dropDuplicates(["record_id"])
+        .distinct()
         .withColumn("weight", F.when(is_error(), 1).otherwise(one_in))
     )

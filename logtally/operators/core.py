@@ -27,7 +27,7 @@ def endpoint_stats(requests: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> Dat
     its group's mean NaN, so that the fault shows.
     """
     percentiles = measures.latency_percentiles(measures.ranked_latency(), accuracy)
-    return (
+    stats = (
         for_sketching(requests)
         .groupBy(*ENDPOINT_KEYS)
         .agg(
@@ -37,8 +37,8 @@ def endpoint_stats(requests: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> Dat
             F.round(measures.mebibytes_served(), 1).alias("mb_served"),
         )
         .withColumn("error_rate_pct", measures.error_rate_pct(decimals=3))
-        .orderBy(F.desc("requests"), *ENDPOINT_KEYS)
     )
+    return _busiest_first(stats, ENDPOINT_KEYS)
 
 
 def exact_endpoint_stats(requests: DataFrame) -> DataFrame:
@@ -52,19 +52,16 @@ def exact_endpoint_stats(requests: DataFrame) -> DataFrame:
         measures.mebibytes_served().alias("mb_served"),
     )
     latency = interpolated_percentiles(requests, ENDPOINT_KEYS, "latency_ms", LATENCY_PERCENTILES)
-    return (
-        join_on(totals, latency, ENDPOINT_KEYS, "left")
-        .select(
-            *ENDPOINT_KEYS,
-            "requests",
-            "errors",
-            "mean_latency_ms",
-            *LATENCY_PERCENTILES,
-            "mb_served",
-            measures.percent(F.col("errors"), F.col("requests")).alias("error_rate_pct"),
-        )
-        .orderBy(F.desc("requests"), *ENDPOINT_KEYS)
+    stats = join_on(totals, latency, ENDPOINT_KEYS, "left").select(
+        *ENDPOINT_KEYS,
+        "requests",
+        "errors",
+        "mean_latency_ms",
+        *LATENCY_PERCENTILES,
+        "mb_served",
+        measures.percent(F.col("errors"), F.col("requests")).alias("error_rate_pct"),
     )
+    return _busiest_first(stats, ENDPOINT_KEYS)
 
 
 def window_error_rates(requests: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
@@ -90,21 +87,17 @@ def error_timeline(requests: DataFrame, window: str = DEFAULT_WINDOW) -> DataFra
 def service_health(requests: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Requests, errors of both kinds and approximate p95 per service and region, busiest first."""
     p95 = F.percentile_approx(measures.ranked_latency(), 0.95, accuracy)
-    return (
-        for_sketching(requests)
-        .groupBy(*HEALTH_KEYS)
-        .agg(*measures.health_counts(), F.round(p95, 2).alias("p95_ms"))
-        .orderBy(F.desc("requests"), *HEALTH_KEYS)
-    )
+    groups = for_sketching(requests).groupBy(*HEALTH_KEYS)
+    health = groups.agg(*measures.health_counts(), F.round(p95, 2).alias("p95_ms"))
+    return _busiest_first(health, HEALTH_KEYS)
 
 
 def exact_service_health(requests: DataFrame) -> DataFrame:
     """``service_health`` with an exact, interpolated, unrounded p95 of the finite latencies."""
     totals = requests.groupBy(*HEALTH_KEYS).agg(*measures.health_counts())
     latency = interpolated_percentiles(requests, HEALTH_KEYS, "latency_ms", {"p95_ms": 95})
-    return join_on(totals, latency.drop("samples"), HEALTH_KEYS, "left").orderBy(
-        F.desc("requests"), *HEALTH_KEYS
-    )
+    health = join_on(totals, latency.drop("samples"), HEALTH_KEYS, "left")
+    return _busiest_first(health, HEALTH_KEYS)
 
 
 def user_totals(requests: DataFrame) -> DataFrame:
@@ -122,3 +115,9 @@ def busiest(totals: DataFrame, limit: int = DEFAULT_TOP_USERS) -> DataFrame:
 def top_users(requests: DataFrame, limit: int = DEFAULT_TOP_USERS) -> DataFrame:
     """The ``limit`` users with most requests, busiest first."""
     return busiest(user_totals(requests), limit)
+
+
+def _busiest_first(table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    # A sort reads its input twice, first for a sample. Shuffling the few finished rows in between
+    # keeps it from working out every percentile twice.
+    return table.hint("rebalance", "requests", *keys).orderBy(F.desc("requests"), *keys)

@@ -21,6 +21,7 @@ SESSION_PAUSE = 30 * MINUTE
 
 _CALL_KEYS = ("user_id", "endpoint", "method")
 _RETRY_DELAYS_PER_SLICE = 4
+_BLOCKS_PER_TASK = 32
 
 
 def session_pieces(requests: DataFrame, pause: timedelta, *extra: Column) -> DataFrame:
@@ -80,7 +81,8 @@ def endpoint_transitions(records: DataFrame, pause: timedelta = SESSION_PAUSE) -
     calls = records.dropna(subset=["user_id", "endpoint"]).select(
         "user_id", "ts", "record_id", "endpoint", measures.is_error().alias("is_error")
     )
-    block = F.call_function("div", F.col("place"), F.lit(task_rows(records.sparkSession)))
+    block_rows = max(task_rows(records.sparkSession) // _BLOCKS_PER_TASK, 3)
+    block = F.call_function("div", F.col("place"), F.lit(block_rows))
     in_block = Window.partitionBy("block").orderBy("place")
     is_end = F.col("opens_block") | F.col("closes_block")
     end_row = F.when(is_end, F.struct("place", "opens_block", *calls.columns)).alias("end_row")
@@ -163,11 +165,18 @@ def _previous_endpoint(order: WindowSpec, pause: timedelta) -> Column:
 def _chain(pieces: DataFrame, part: Column, max_delay: timedelta) -> DataFrame:
     """Within each ``part`` of a call's history, join every piece to the one that it retries."""
     in_time = Window.partitionBy(*_CALL_KEYS, "part").orderBy("first_ts")
-    is_retry = measures.is_error_or_throttled(F.lag("final_status").over(in_time)) & (
-        F.col("first_ts") <= clock.shift(F.lag("last_ts").over(in_time), max_delay)
+    failed = measures.is_error_or_throttled(F.col("final_status"))
+    linked = pieces.withColumn("part", part).withColumns(
+        {
+            "follows_failure": F.lag(failed).over(in_time),
+            "deadline": clock.shift(F.lag("last_ts").over(in_time), max_delay),
+        }
     )
+    # A lone success after a success is in no chain and ends none, and that is nearly every row.
+    matters = failed | (F.col("attempts") > 1) | F.coalesce("follows_failure", F.lit(True))
+    is_retry = F.col("follows_failure") & (F.col("first_ts") <= F.col("deadline"))
     return (
-        number_runs(pieces.withColumn("part", part), in_time, is_retry)
+        number_runs(linked.where(matters), in_time, is_retry)
         .groupBy(*_CALL_KEYS, "part", "run")
         .agg(
             F.min("first_ts").alias("first_ts"),

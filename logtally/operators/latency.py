@@ -55,6 +55,27 @@ def latency_histogram(requests: DataFrame, last_bucket_ms: int = 65_536) -> Data
     )
 
 
+def apdex_scores(requests: DataFrame, target_ms: float = 250.0) -> DataFrame:
+    """The Apdex index per service and day, from 0 to 1: speed and failures as one number.
+
+    A request within ``target_ms`` counts fully, and one within four times that counts half.
+    Slower ones and all server errors count nothing. Others without a latency cannot be rated.
+    """
+    latency, served = measures.finite_latency(), ~measures.is_error()
+    return (
+        requests.where(measures.is_error() | latency.isNotNull())
+        .groupBy(clock.utc_date("ts").alias("event_day"), "service")
+        .agg(
+            F.count("*").alias("rated"),
+            F.count_if(served & (latency <= target_ms)).alias("satisfied"),
+            F.count_if(served & (latency > target_ms) & (latency <= 4 * target_ms)).alias(
+                "tolerating"
+            ),
+        )
+        .withColumn("apdex", (F.col("satisfied") + F.col("tolerating") / 2) / F.col("rated"))
+    )
+
+
 def latency_day_over_day(requests: DataFrame) -> DataFrame:
     """Each endpoint's exact daily p95 of positive latencies, against the calendar day before."""
     dated = requests.where(F.col("latency_ms") > 0).withColumn("event_day", clock.utc_date("ts"))

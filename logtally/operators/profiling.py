@@ -1,13 +1,13 @@
-"""The health of the feeds themselves: files, fields, delays and hot keys."""
+"""The health of the feeds themselves: fields, delays, hot keys and overall shape."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures, text
 from logtally.functions.clock import MINUTE, SECOND
-from logtally.operators import parsing
 from logtally.schema import LOG_FIELD_TYPES, LOG_FIELDS
 
 LATENESS_ALLOWANCES_SECONDS = (10, 60, 600, 3600, 86_400)
@@ -21,34 +21,21 @@ TABLE_KEYS = {
 }
 
 
-def shard_accounting(classified: DataFrame, shards: DataFrame) -> DataFrame:
-    """Line counts and the span of event time per file, empty and unlisted files included."""
-    event_time = F.when(F.col("outcome") == parsing.OK, F.col("ts"))
-    counts = classified.groupBy("shard_id").agg(
-        *parsing.line_counts(),
-        F.min(event_time).alias("first_ts"),
-        F.max(event_time).alias("last_ts"),
-    )
-    tallies = ["physical_lines", "rows_parsed", "rows_rejected", "skipped_by_reader"]
-    return (
-        shards.join(counts, "shard_id", "full")
-        .fillna(0, tallies)
-        .withColumn("reject_rate_pct", parsing.reject_rate_pct())
-        .select("shard_id", "file_name", *tallies, "reject_rate_pct", "first_ts", "last_ts")
-    )
-
-
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """Every top-level field name and JSON type in the raw lines, declared or not, and where."""
+    """Every top-level field name and JSON type in the raw lines, declared or not, and where.
+
+    Lines are counted by their outline first, so only the distinct outlines are parsed.
+    """
+    members = F.explode(text.json_members(F.col("outline"))).alias("field_name", "value")
     return (
-        lines.select("line_id", "shard_id", F.explode(text.json_members("raw_line")))
-        .groupBy("key", text.member_type(F.col("value")).alias("json_type"), "shard_id")
+        lines.groupBy("shard_id", text.json_outline(F.col("raw_line")).alias("outline"))
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
-        .withColumn("field_name", text.member_name(F.col("key")))
+        .select("shard_id", "line_count", "first_line_id", members)
+        .withColumn("json_type", text.outline_member_type(F.col("value")))
         .groupBy("field_name", "json_type", F.col("field_name").isin(*LOG_FIELDS).alias("declared"))
         .agg(
             *measures.sums("line_count"),
-            F.count("*").alias("shard_count"),
+            F.count_distinct("shard_id").alias("shard_count"),
             F.min("first_line_id").alias("first_line_id"),
         )
     )
@@ -144,3 +131,32 @@ def key_skew_profile(requests: DataFrame) -> DataFrame:
             F.sum(F.when(size == 1, groups).otherwise(0)).alias("single_request_groups"),
         )
     )
+
+
+def traffic_shapes(corpora: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named set of requests, with the traits that decide how hard it is to process."""
+    named = [
+        requests.select(F.lit(name).alias("corpus"), "endpoint", "status", "latency_ms")
+        for name, requests in corpora.items()
+    ]
+    log_latency = F.when(measures.has_positive_latency(), F.log("latency_ms"))
+    mean, mean_square = (F.try_divide(F.sum(name), F.sum("timed")) for name in ("logs", "squares"))
+    return (
+        reduce(DataFrame.unionByName, named)
+        .groupBy("corpus", "endpoint")
+        .agg(
+            *measures.request_counts(),
+            F.count(log_latency).alias("timed"),
+            F.sum(log_latency).alias("logs"),
+            F.sum(log_latency * log_latency).alias("squares"),
+        )
+        .groupBy("corpus")
+        .agg(
+            *measures.sums("requests"),
+            F.count("*").alias("endpoints"),
+            measures.percent(F.max("requests"), F.sum("requests")).alias("top_endpoint_pct"),
+            measures.percent(F.sum("errors"), F.sum("requests")).alias("error_rate_pct"),
+            F.exp(mean).alias("geometric_mean_ms"),
+            F.sqrt(F.abs(mean_square - mean * mean)).alias("log_latency_sigma"),
+        )
+    )

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures
-from logtally.functions.clock import DAY
+from logtally.functions.clock import DAY, MINUTE
+from logtally.operators.incidents import INCIDENT_WINDOW, is_bad_window
 from logtally.operators.joins import join_lookup
 from logtally.operators.sequences import top_per_group
+from logtally.operators.timelines import window_counts
 from logtally.sources.scratch import materialize
 
 SUSPECT_DIMENSIONS = ("region", "endpoint", "user_agent")
@@ -87,3 +89,27 @@ def incident_suspects(
         "errors",
         (surplus.cast("double") / F.col("all_requests")).alias("excess_errors"),
     )
+
+
+def detection_delays(requests: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per ticket, when a bad window first ended while it ran, which is when an alert could fire.
+
+    ``detected_at`` is null for what error rates miss: slowdowns, silences and false alarms.
+    """
+    alarms = (
+        window_counts(requests, INCIDENT_WINDOW)
+        .where(is_bad_window())
+        .select("service", clock.shift("window_start", INCIDENT_WINDOW).alias("ts"))
+    )
+    detections = (
+        covered_by_tickets(alarms, tickets)
+        .groupBy("ticket_id")
+        .agg(F.count("*").alias("bad_windows"), F.min("ts").alias("detected_at"))
+    )
+    delay = clock.micros_between("started_at", "detected_at") / clock.micros(MINUTE)
+    return (
+        tickets.select("ticket_id", "service", "started_at")
+        .join(detections, "ticket_id", "left")
+        .fillna({"bad_windows": 0})
+        .withColumn("minutes_to_detect", delay)
+    )

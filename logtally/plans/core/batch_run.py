@@ -1,15 +1,18 @@
 """The whole batch run: parse the logs once, account for every line, publish all tables."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.functions.measures import DEFAULT_ACCURACY
 from logtally.operators import core, parsing
+from logtally.schema import LOG_FIELDS
 from logtally.sources import files, jsonl
 from logtally.sources.parquet import publish
 from logtally.sources.scratch import materialize
@@ -17,6 +20,8 @@ from logtally.sources.scratch import materialize
 SUMMARY_FILE = "run_summary.json"
 TABLES = ("endpoint_stats", "error_timeline", "service_health", "top_users", "quarantine")
 
+_AGGREGATED_FIELDS = [name for name in LOG_FIELDS if name != "user_agent"]
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -32,72 +37,96 @@ def run_on_files(
     spark: SparkSession, source: str, output: str, settings: RunSettings = RunSettings()
 ) -> dict:
     """Run on a folder or glob of plain and gzipped JSON-lines shards; return the summary."""
-    origin = (jsonl.shard_id_of("source_file").alias("shard_id"), "source_file")
-    return BatchRun(jsonl.read_lines(spark, source), origin, output, settings).run()
+    run = BatchRun(spark, output, settings)
+    origin = [jsonl.shard_id_of("source_file").alias("shard_id"), "source_file"]
+    return run.run(jsonl.read_lines(spark, source), origin)
 
 
 class BatchRun:
-    """One run from raw lines to an output folder.
-
-    ``origin`` names the columns that tell, in the quarantine, where a line came from.
+    """One run from raw lines to an output folder, timed from its construction.
 
     The tables are replaced one by one, so the summary tells whether they belong together: its
-    ``status`` turns to "running" before the first is touched, and to "succeeded" after the last.
-    After a stop, simply run again.
+    ``status`` is "running" from the start, and "succeeded" only after the last table. After a
+    stop, simply run again.
     """
 
     def __init__(
-        self,
-        lines: DataFrame,
-        origin: tuple[Column | str, ...],
-        output: str,
-        settings: RunSettings = RunSettings(),
+        self, spark: SparkSession, output: str, settings: RunSettings = RunSettings()
     ) -> None:
-        self._spark = lines.sparkSession
-        self._classified = parsing.classify_lines(lines)
-        self._origin = origin
+        self._spark = spark
         self._output = output
         self._settings = settings
         self._started = time.perf_counter()
         self._read_seconds = 0.0
         self._stage_seconds: dict[str, float] = {}
-        self._check_settings()
-
-    def run(self) -> dict:
-        """Take all three steps, and return the summary."""
-        self.parse()
-        self.publish(*TABLES)
-        return self.finish()
-
-    def parse(self) -> None:
-        """Read the lines, once, into a compact typed table that all later steps share."""
-        compact = parsing.without_valid_text(self._classified).drop("user_agent")
-        self._classified = materialize(compact, "parsed_lines")
-        self._read_seconds = time.perf_counter() - self._started
 
-    def publish(self, *names: str) -> None:
-        """Replace these tables. They are written side by side, to keep the cluster busy."""
+    def run(self, lines: DataFrame, origin: Sequence[Column | str]) -> dict:
+        """Parse, publish every table and write the summary, which is also returned.
+
+        The tables are written side by side, so that one's last tasks leave no cores idle.
+        """
+        parsed = self.parse(lines, origin)
+        steps = [partial(self.publish, parsed, name) for name in TABLES]
+        steps.append(parsing.account_for_lines(parsed).first)
+        with ThreadPoolExecutor(len(steps)) as pool:
+            running = [pool.submit(inheritable_thread_target(self._spark)(step)) for step in steps]
+        *_, counts = [step.result() for step in running]
+        return self._finish(counts.asDict())
+
+    def parse(self, lines: DataFrame, origin: Sequence[Column | str]) -> DataFrame:
+        """Start the run, and read the lines once into a compact table that all outputs share.
+
+        ``origin`` are the columns that tell, in the quarantine, where a line came from.
+        """
+        rejected = F.when(parsing.is_rejected(), F.struct(*origin))
+        compact = parsing.without_valid_text(parsing.classify_lines(lines)).select(
+            *_AGGREGATED_FIELDS, "outcome", "raw_line", rejected.alias("origin")
+        )
+        self._check_settings(compact)
         self._write_summary({"status": "running", **asdict(self._settings)})
-        with ThreadPoolExecutor(len(names)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self._spark)(self._publish_table), name)
-                for name in names
-            ]
-        self._stage_seconds.update({name: write.result() for name, write in zip(names, writes)})
-
-    def finish(self) -> dict:
-        """Write the summary of line counts, timings and settings, and return it."""
-        missing = [name for name in TABLES if name not in self._stage_seconds]
-        if missing:
-            raise RuntimeError(f"the run has not published {', '.join(missing)}")
-        counts = parsing.account_for_lines(self._classified).first().asDict()
+        parsed = materialize(compact, "parsed_lines")
+        self._read_seconds = time.perf_counter() - self._started
+        return parsed
+
+    def publish(self, parsed: DataFrame, name: str) -> None:
+        """Replace one of ``TABLES`` from the result of ``parse``."""
+        started = time.perf_counter()
+        publish(self._table(parsed, name), name, self._output)
+        self._stage_seconds[name] = round(time.perf_counter() - started, 2)
+
+    def _check_settings(self, parsed: DataFrame) -> None:
+        """Have Spark analyse the plans now, so that a bad setting fails before any work."""
+        core.window_error_rates(parsed, self._settings.window)
+        core.service_health(parsed, self._settings.accuracy)
+        core.top_users(parsed, self._settings.top_users)
+
+    def _table(self, parsed: DataFrame, name: str) -> DataFrame:
+        settings, requests = self._settings, parsing.valid_requests(parsed)
+        match name:
+            case "endpoint_stats" if settings.exact:
+                return core.exact_endpoint_stats(requests)
+            case "endpoint_stats":
+                return core.endpoint_stats(requests, settings.accuracy)
+            case "error_timeline":
+                return core.error_timeline(requests, settings.window)
+            case "service_health" if settings.exact:
+                return core.exact_service_health(requests)
+            case "service_health":
+                return core.service_health(requests, settings.accuracy)
+            case "top_users":
+                return core.top_users(requests, settings.top_users)
+            case "quarantine":
+                return parsing.rejected_lines(parsed, "origin.*")
+        raise ValueError(f"{name} is not one of {TABLES}")
+
+    def _finish(self, counts: dict) -> dict:
         elapsed = time.perf_counter() - self._started
         summary = {
             "status": "succeeded",
             **counts,
             "read_seconds": round(self._read_seconds, 2),
             "total_seconds": round(elapsed, 2),
-            "stage_seconds": self._stage_seconds,
+            "stage_seconds": {name: self._stage_seconds[name] for name in TABLES},
             "rows_per_second": int(counts["rows_parsed"] / elapsed),
             "shuffle_partitions": int(self._spark.conf.get("spark.sql.shuffle.partitions")),
             "cores": self._spark.sparkContext.defaultParallelism,
@@ -106,32 +135,5 @@ class BatchRun:
         self._write_summary(summary)
         return summary
 
-    def _check_settings(self) -> None:
-        """Have Spark analyse the plans now, so that a bad setting fails before any work."""
-        requests = parsing.valid_requests(self._classified)
-        core.error_timeline(requests, self._settings.window)
-        core.service_health(requests, self._settings.accuracy)
-        core.top_users(requests, self._settings.top_users)
-
-    def _table(self, name: str) -> DataFrame:
-        settings = self._settings
-        requests = parsing.valid_requests(self._classified)
-        builders: dict[str, Callable[[], DataFrame]] = {
-            "endpoint_stats": lambda: core.endpoint_stats(requests, settings.accuracy),
-            "error_timeline": lambda: core.error_timeline(requests, settings.window),
-            "service_health": lambda: core.service_health(requests, settings.accuracy),
-            "top_users": lambda: core.top_users(requests, settings.top_users),
-            "quarantine": lambda: parsing.rejected_lines(self._classified, *self._origin),
-        }
-        if settings.exact:
-            builders["endpoint_stats"] = lambda: core.exact_endpoint_stats(requests)
-            builders["service_health"] = lambda: core.exact_service_health(requests)
-        return builders[name]()
-
-    def _publish_table(self, name: str) -> float:
-        started = time.perf_counter()
-        publish(self._table(name), name, self._output)
-        return round(time.perf_counter() - started, 2)
-
     def _write_summary(self, summary: dict) -> None:
         files.write_json(self._spark, files.child(self._output, SUMMARY_FILE), summary)

@@ -65,7 +65,7 @@ def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Do the whole batch run on the stored raw lines, and return its summary's line counts."""
     output = output or scratch_folder(spark, "batch_run")
     lines = parsing.use_all_cores(tables.log_lines(spark, data_dir))
-    BatchRun(lines, ("line_id", "shard_id"), output).run()
+    BatchRun(spark, output).run(lines, origin=["line_id", "shard_id"])
     return spark.read.schema(_ACCOUNTING_SCHEMA).json(files.child(output, SUMMARY_FILE))
 
 

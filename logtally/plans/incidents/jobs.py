@@ -23,6 +23,12 @@ def incident_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.incident_suspects(tables.requests(spark, data_dir), recorded)
 
 
+def incident_detection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recorded incidents the error-rate rule would have caught, and how soon."""
+    recorded = tables.incident_tickets(spark, data_dir)
+    return tickets.detection_delays(tables.requests(spark, data_dir), recorded)
+
+
 def error_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter hours with far more errors than the service's previous 24 hours predict."""
     return incidents.error_rate_anomalies(tables.requests(spark, data_dir))

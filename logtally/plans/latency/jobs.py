@@ -17,6 +17,11 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.latency_histogram(tables.requests(spark, data_dir))
 
 
+def apdex_scores(spark: SparkSession, data_dir: str, target_ms: float = 250.0) -> DataFrame:
+    """Each service's daily Apdex index: the share of requests that were fast enough and worked."""
+    return latency.apdex_scores(tables.requests(spark, data_dir), target_ms)
+
+
 def latency_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's exact daily p95 against the day before, to find regressions."""
     return latency.latency_day_over_day(tables.requests(spark, data_dir))

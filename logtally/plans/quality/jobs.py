@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.operators import cleaning, parsing, profiling, rejects
+from logtally.operators import cleaning, deliveries, parsing, profiling, rejects
 from logtally.plans.quality.replay import ParsedLogs
-from logtally.sources import tables
+from logtally.sources import synthetic, tables
 from logtally.sources.parquet import publish
 from logtally.sources.scratch import scratch_folder
 
@@ -12,7 +12,18 @@ from logtally.sources.scratch import scratch_folder
 def shard_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts file by file, to find empty, broken or badly formatted deliveries."""
     classified = tables.classified_lines(spark, data_dir)
-    return profiling.shard_accounting(classified, tables.log_shards(spark, data_dir))
+    return deliveries.shard_accounting(classified, tables.log_shards(spark, data_dir))
+
+
+def collector_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale each collector's requests are on delivery, to know when a day is complete."""
+    requests = tables.line_requests(spark, data_dir)
+    return deliveries.collector_freshness(requests, tables.log_shards(spark, data_dir))
+
+
+def shard_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat the lines of another, to find re-sent deliveries nobody declared."""
+    return deliveries.shard_overlap(tables.classified_lines(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +46,18 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.key_skew_profile(tables.requests(spark, data_dir))
 
 
+def load_test_realism(
+    spark: SparkSession, data_dir: str, seed: int = synthetic.DEFAULT_SEED
+) -> DataFrame:
+    """The shape of the real traffic beside that of as many synthetic requests.
+
+    It shows how far timings from a synthetic corpus can be trusted for sizing a real run.
+    """
+    real = tables.requests(spark, data_dir)
+    imitation = synthetic.synthetic_requests(spark, real.count(), seed)
+    return profiling.traffic_shapes({"real": real, "synthetic": imitation})
+
+
 def dedupe_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each request once, however often it was sent or stored."""
     unique = cleaning.dedupe_requests(tables.requests(spark, data_dir))

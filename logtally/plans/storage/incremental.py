@@ -160,7 +160,7 @@ class CorrectableTimeline:
         def corrections(run: int, new_shards: DataFrame) -> DataFrame:
             arrived = requests_of_shards(lines, new_shards.join(replaced, "shard_id", "anti"))
             entries = window_counts(arrived, clock.HOUR, "shard_id")
-            if run > 1:
+            if files.exists(self._spark, self._journal_path):
                 entries = entries.unionByName(self._withdrawals(replaced, run))
             entries.write.parquet(files.child(self._journal_path, f"run={run}"), mode="overwrite")
             original = F.col("requests") if run == 1 else F.lit(0)

@@ -10,33 +10,38 @@ from logtally.schema import LOG_FIELDS
 # Only a line feed ends a line, so a stray carriage return cannot turn one entry into two.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-# Gzip cannot be split. Above this compressed size, one task should not parse a whole file.
-LARGE_GZIP_BYTES = 64 * 2**20
+# About how many times larger log text is than its gzip file.
+GZIP_RATIO = 10
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
 
 
 def read_lines(
-    spark: SparkSession, source: str | Sequence[str], large_gzip_bytes: int = LARGE_GZIP_BYTES
+    spark: SparkSession, source: str | Sequence[str], small_gzip_bytes: int = 2**20
 ) -> DataFrame:
     """Every physical line, blank ones too, as ``source_file`` and ``raw_line``.
 
-    ``source`` is a folder, file or glob, or a list of them. The task that reads a large gzip
-    file only unpacks it and deals its lines out, so that the whole cluster shares the parsing.
-    All other files are read in place, without a shuffle.
+    ``source`` is a folder, file or glob, or a list of them. Gzip cannot be split, so a file far
+    above one core's share of the input, and above ``small_gzip_bytes``, would hold up the whole
+    run. Its task only unpacks it and deals the lines out. No other file is shuffled.
     """
     paths = [source] if isinstance(source, str) else list(source)
     text = spark.read.options(**TEXT_OPTIONS).text(paths)
-    is_large_gzip = F.col("_metadata.file_name").endswith(".gz") & (
-        F.col("_metadata.file_size") > large_gzip_bytes
-    )
+    text_bytes, largest_gzip = _measure_files(spark, paths)
+    core_share = text_bytes // spark.sparkContext.defaultParallelism
+    limit = max(2 * core_share // GZIP_RATIO, small_gzip_bytes)
+    if largest_gzip <= limit:
+        return name_lines(text)
+
+    file = F.col("_metadata")
+    is_oversized = file["file_name"].endswith(".gz") & (file["file_size"] > limit)
     dealt_out = (
-        name_lines(text.where(is_large_gzip))
+        name_lines(text.where(is_oversized))
         .withColumn("line_number", F.monotonically_increasing_id())
         .repartition("line_number")
         .drop("line_number")
     )
-    return name_lines(text.where(~is_large_gzip)).unionByName(dealt_out)
+    return name_lines(text.where(~is_oversized)).unionByName(dealt_out)
 
 
 def name_lines(text: DataFrame) -> DataFrame:
@@ -82,3 +87,12 @@ def write_shards(lines: DataFrame, folder: str, rows: int, shards: int, gzip: bo
         .partitionBy("shard_id")
         .text(folder)
     )
+
+
+def _measure_files(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
+    """About how many bytes of text the files hold, and the size of the largest gzip file."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    gzip_bytes = F.when(F.col("path").endswith(".gz"), F.col("length"))
+    text_bytes = F.coalesce(gzip_bytes * GZIP_RATIO, "length")
+    total, largest = listing.agg(F.sum(text_bytes), F.max(gzip_bytes)).first()
+    return total or 0, largest or 0

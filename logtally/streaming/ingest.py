@@ -8,7 +8,6 @@ from logtally.functions import clock, measures
 from logtally.operators import parsing
 from logtally.schema import RECORD_SCHEMA, log_schema
 from logtally.sources import files
-from logtally.sources.scratch import cached
 from logtally.streaming.live_job import LiveJob
 
 
@@ -30,11 +29,13 @@ class LineIngest(LiveJob):
         return parsing.without_valid_text(parsing.classify_lines(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            blanks = batch.where(F.col("outcome") == parsing.BLANK).groupBy(self._shard)
-            self.append(parsing.valid_requests(batch), "requests", batch_id)
-            self.append(parsing.rejected_lines(batch, *self._origin_names), "quarantine", batch_id)
-            self.append(blanks.agg(F.count("*").alias("line_count")), "blank_lines", batch_id)
+        # Staged so that the lines are parsed once; Parquet is quicker to build than a cache.
+        batch.write.parquet(self.path("staged"), mode="overwrite")
+        lines = self.spark.read.schema(batch.schema).parquet(self.path("staged"))
+        blanks = lines.where(F.col("outcome") == parsing.BLANK).groupBy(self._shard)
+        self.append(parsing.valid_requests(lines), "requests", batch_id)
+        self.append(parsing.rejected_lines(lines, *self._origin_names), "quarantine", batch_id)
+        self.append(blanks.agg(F.count("*").alias("line_count")), "blank_lines", batch_id)
 
     def requests(self) -> DataFrame:
         """The stored valid requests."""
@@ -75,7 +76,7 @@ class RecordDedupe(LiveJob):
             F.unix_micros(F.min("received_at")),
             F.unix_micros(F.max("received_at")),
         ).first()
-        new = batch.dropDuplicates(["record_id"])
+        new = batch.distinct()
         folders = [self.path("requests", f"received_day={day}") for day in days]
         if folders := [folder for folder in folders if files.exists(self.spark, folder)]:
             span = [F.timestamp_micros(F.lit(instant)) for instant in (earliest, latest)]

@@ -16,7 +16,7 @@ from tests.support import TABLE_SCHEMAS, settings, write_tables
 def spark(tmp_path_factory) -> SparkSession:
     return build_session(
         "logtally-tests",
-        "*",
+        "8",
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

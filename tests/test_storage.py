@@ -135,6 +135,14 @@ def test_replaced_shards_are_withdrawn_without_their_lines(spark, tmp_path):
     )
 
 
+def test_a_replacement_may_be_the_first_thing_to_arrive(spark, tmp_path):
+    timeline = CorrectableTimeline(spark, str(tmp_path))
+    lines = lines_frame(spark, {1: [line(status=500)], 2: [line()]})
+    for shards in ({}, {2: 1}, {1: None, 2: 1}):
+        timeline.update(lines, shard_list(spark, shards))
+    assert_same_rows(timeline.read(), [(at(), "api", 1, 0, 0.0, 0)])
+
+
 @pytest.fixture
 def archive(spark, tmp_path):
     rows = [request(ts=at(days=day), status=code) for day in range(3) for code in (200, 200, 500)]
