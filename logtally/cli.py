@@ -108,13 +108,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each keyword parameter of a job as an option."""
     command.add_argument("--input", required=True, help="folder of the stored tables")
     for option in _job_options(job):
-        elements = typing.get_args(option.annotation)
-        kind = elements[0] if elements else option.annotation
+        kind, *_ = typing.get_args(option.annotation) or [option.annotation]
         if kind is bool:
             reading = {"action": argparse.BooleanOptionalAction}
         else:
-            parse = date.fromisoformat if kind is date else kind
-            reading = {"type": parse, "nargs": "*" if elements else None}
+            reading = {
+                "type": date.fromisoformat if kind is date else kind,
+                "nargs": "*" if typing.get_origin(option.annotation) is Sequence else None,
+            }
         flag = f"--{option.name.replace('_', '-')}"
         command.add_argument(flag, default=option.default, help="default: %(default)s", **reading)
 

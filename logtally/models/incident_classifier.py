@@ -49,7 +49,8 @@ def score_incident_windows(requests: DataFrame, tickets: DataFrame, cutoff: date
 
 def _window_symptoms(requests: DataFrame, cutoff: date) -> DataFrame:
     """Per named service and window, each of ``_SUMS`` over each look-back."""
-    log_latency = F.when(measures.has_positive_latency() & ~measures.is_error(), F.log("latency_ms"))
+    is_timed = measures.has_positive_latency() & ~measures.is_error()
+    log_latency = F.when(is_timed, F.log("latency_ms"))
     routes = materialize(
         requests.where(F.col("service").isNotNull())
         .groupBy(

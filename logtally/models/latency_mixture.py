@@ -13,7 +13,8 @@ from logtally.sources.scratch import materialize
 MIN_VARIANCE = 0.01
 
 _COMPONENTS = (0, 1)
-_PASSES_PER_CHECKPOINT = 4
+_POWERS = (0, 1, 2)
+_PASSES_PER_CHECKPOINT = 5
 
 
 def fit_latency_mixture(requests: DataFrame, passes: int = 20, min_samples: int = 30) -> DataFrame:
@@ -30,10 +31,11 @@ def fit_latency_mixture(requests: DataFrame, passes: int = 20, min_samples: int
         "log_latencies",
     )
     models = materialize(_first_guess(values).where(F.col("samples") >= min_samples), "mixtures")
-    join_models = lookup_joiner(values, ["service"], measure_bytes(models))
-    shares, estimates = _expectation(), _maximisation()
+    join_values = lookup_joiner(values, ["service"], measure_bytes(models))
+    odds, shares, estimates = _log_odds_terms(), _shares(), _estimates()
     for done in range(1, passes + 1):
-        models = join_models(models, "inner").withColumns(shares).groupBy("service").agg(*estimates)
+        shared = join_values(models.select("service", *odds), "inner").withColumns(shares)
+        models = shared.groupBy("service").agg(*estimates)
         if done % _PASSES_PER_CHECKPOINT == 0:
             models = materialize(models, "mixtures")
     modes = [
@@ -52,19 +54,20 @@ def fit_latency_mixture(requests: DataFrame, passes: int = 20, min_samples: int
 def _mode(k: int, weight: Column, mean: Column, variance: Column) -> list[Column]:
     return [
         weight.alias(f"weight_{k}"),
-        mean.alias(f"mean_{k}"),
+        F.coalesce(mean, F.lit(0.0)).alias(f"mean_{k}"),
         F.greatest(variance, F.lit(MIN_VARIANCE)).alias(f"variance_{k}"),
     ]
 
 
-def _moments(offset: Column, weight: Column) -> tuple[Column, Column]:
-    """Aggregates for the weighted mean and variance; null if there is no weight."""
-    mean = F.try_divide(F.sum(weight * offset), F.sum(weight))
-    return mean, F.try_divide(F.sum(weight * offset * offset), F.sum(weight)) - mean * mean
+def _moments(weight: Column) -> tuple[Column, Column]:
+    """Aggregates for the weighted mean and variance of ``x``; null if there is no weight."""
+    x = F.col("x")
+    mean = F.try_divide(F.sum(weight * x), F.sum(weight))
+    return mean, F.try_divide(F.sum(weight * x * x), F.sum(weight)) - F.pow(mean, 2)
 
 
 def _first_guess(values: DataFrame) -> DataFrame:
-    mean, variance = _moments(F.col("x"), F.col("n"))
+    mean, variance = _moments(F.col("n"))
     variance = F.when(F.count("*") > 1, F.greatest(variance, F.lit(0.0))).otherwise(0.0)
     return values.groupBy("service").agg(
         F.sum("n").alias("samples"),
@@ -73,31 +76,29 @@ def _first_guess(values: DataFrame) -> DataFrame:
     )
 
 
-def _offset(k: int) -> Column:
-    return F.col("x") - F.col(f"mean_{k}")
+def _log_odds_terms() -> list[Column]:
+    """A model as the coefficients of a quadratic in ``x``: the log odds of mode 1 against 0."""
 
+    def log_density_terms(k: int) -> list[Column]:
+        mean, variance = F.col(f"mean_{k}"), F.col(f"variance_{k}")
+        log_height = F.coalesce(F.log(F.col(f"weight_{k}") / F.sqrt(variance)), F.lit(-math.inf))
+        return [log_height - mean * mean / (2 * variance), mean / variance, -0.5 / variance]
 
-def _expectation() -> dict[str, Column]:
-    """How many of a latency's ``n`` requests each mode accounts for."""
+    fast, slow = map(log_density_terms, _COMPONENTS)
+    return [(slow[power] - fast[power]).alias(f"term_{power}") for power in _POWERS]
 
-    def log_density(k: int) -> Column:
-        variance = F.col(f"variance_{k}")
-        log_height = F.coalesce(F.log(F.col(f"weight_{k}") / F.sqrt(variance)), F.lit(-math.inf))
-        return log_height - _offset(k) * _offset(k) / (2 * variance)
 
-    log_odds = log_density(1) - log_density(0)
-    return {
-        "share_0": F.col("n") / (1 + F.exp(log_odds)),
-        "share_1": F.col("n") / (1 + F.exp(-log_odds)),
-    }
+def _shares() -> dict[str, Column]:
+    """How many of a latency's ``n`` requests each mode accounts for."""
+    x, n = F.col("x"), F.col("n")
+    log_odds = F.col("term_0") + x * (F.col("term_1") + x * F.col("term_2"))
+    return {"share_0": n / (1 + F.exp(log_odds)), "share_1": n / (1 + F.exp(-log_odds))}
 
 
-def _maximisation() -> list[Column]:
-    """Aggregates for the next model. Moments around the old means lose no precision."""
+def _estimates() -> list[Column]:
+    """Aggregates that turn the shares into the next model."""
     estimates = [F.sum("n").alias("samples")]
     for k in _COMPONENTS:
         share = F.col(f"share_{k}")
-        move, variance = _moments(_offset(k), share)
-        mean = F.first(f"mean_{k}") + F.coalesce(move, F.lit(0.0))
-        estimates += _mode(k, F.sum(share) / F.sum("n"), mean, variance)
+        estimates += _mode(k, F.sum(share) / F.sum("n"), *_moments(share))
     return estimates

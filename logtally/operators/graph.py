@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled, node_table_bytes = _inspect(edges)
         if not unsettled:
             return edges.withColumnRenamed("neighbour", "root")
-        contracted = _small_star(_large_star(edges, node_table_bytes), node_table_bytes)
-        edges = materialize(contracted, "edges")
+        flatter = _small_star(_large_star(edges, node_table_bytes), node_table_bytes)
+        edges = materialize(flatter, "edges")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures, text
@@ -28,7 +28,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """
     members = F.explode(text.json_members(F.col("outline"))).alias("field_name", "value")
     return (
-        lines.groupBy("shard_id", text.json_outline(F.col("raw_line")).alias("outline"))
+        lines.where(F.col("raw_line").contains("{"))
+        .groupBy("shard_id", text.json_outline(F.col("raw_line")).alias("outline"))
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
         .select("shard_id", "line_count", "first_line_id", members)
         .withColumn("json_type", text.outline_member_type(F.col("value")))
@@ -48,7 +49,7 @@ def field_profile(records: DataFrame) -> DataFrame:
     value, so a day with a third of the rows is still spread over all tasks.
     """
 
-    def as_entry(name: str, kind: str):
+    def as_entry(name: str, kind: str) -> Column:
         value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
         slot = kind if kind in ("string", "double") else "bigint"
         slots = [

@@ -49,11 +49,15 @@ def service_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.service_error_correlation(tables.requests(spark, data_dir))
 
 
-def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_budget(
+    spark: SparkSession, data_dir: str, target_pct: float = budgets.DEFAULT_TARGET_PCT
+) -> DataFrame:
     """Daily availability per service, and the month's budget spent under a 99% target."""
-    return budgets.error_budget(tables.requests(spark, data_dir))
+    return budgets.error_budget(tables.requests(spark, data_dir), target_pct=target_pct)
 
 
-def burn_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def burn_rate_alerts(
+    spark: SparkSession, data_dir: str, target_pct: float = budgets.DEFAULT_TARGET_PCT
+) -> DataFrame:
     """Minutes in which a service burned its budget too fast over both 60 and 5 minutes."""
-    return budgets.burn_rate_alerts(tables.requests(spark, data_dir))
+    return budgets.burn_rate_alerts(tables.requests(spark, data_dir), target_pct=target_pct)

@@ -27,9 +27,9 @@ def latency_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.latency_day_over_day(tables.requests(spark, data_dir))
 
 
-def slowest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def slowest_requests(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ten slowest requests of each service and day, as examples to look into."""
-    return latency.slowest_requests(tables.requests(spark, data_dir))
+    return latency.slowest_requests(tables.requests(spark, data_dir), limit=limit)
 
 
 def tail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def percentile_accuracy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_latency_percentiles(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, sketch_dir: str | None = None
 ) -> DataFrame:
-    """Publish a latency sketch per service and day; give month-to-date percentiles from those."""
+    """Month-to-date latency percentiles, from one stored sketch per service and day."""
     summaries = sketches.daily_latency_summaries(tables.requests(spark, data_dir))
-    return sketches.month_to_date_percentiles(publish(summaries, "latency_summaries", output))
+    return sketches.month_to_date_percentiles(publish(summaries, "latency_summaries", sketch_dir))

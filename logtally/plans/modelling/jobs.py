@@ -57,9 +57,9 @@ def failure_risk_model(
     return predict_failure_risk(tables.requests(spark, data_dir), cutoff)
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Every user's cluster, to tell casual, heavy, bulk and failing clients apart."""
-    return segment_users(tables.requests(spark, data_dir))
+    return segment_users(tables.requests(spark, data_dir), segments=segments)
 
 
 def unusual_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT line_id, ts, service, endpoint, method, status, latency_ms, bytes, region, user_id, user_agent
+SELECT line_id,
+    ts, service, endpoint, method, status, latency_ms, bytes, region, user_id, user_agent
 FROM classified_lines
 WHERE outcome = 'corrupt' AND ts IS NOT NULL
     AND status IS NOT NULL AND regexp_full_match(doc ->> 'status', '-?\d+')

@@ -8,20 +8,23 @@ from logtally.operators.joins import join_lookup
 from logtally.operators.rejects import repair_quoted_numbers
 from logtally.schema import log_schema
 from logtally.sources import files
-from logtally.sources.parquet import publish
+from logtally.sources.parquet import partition_names, replace_table
 from logtally.sources.scratch import materialize
 from logtally.sources.staged_table import StagedTable
 
-_REQUEST_SCHEMA = f"line_id bigint, {log_schema()}, is_error int, is_client_error int"
+_REQUEST_SCHEMA = f"line_id bigint, {log_schema()}, is_error int, is_client_error int, replay int"
 _QUARANTINE_SCHEMA = "line_id bigint, shard_id bigint, reason string, raw_line string"
 
 
 class ParsedLogs:
-    """The tables ``valid_requests`` and ``quarantine`` of one folder."""
+    """The tables ``valid_requests`` and ``quarantine`` of one folder.
+
+    Requests are split by the ``replay`` that added them, 0 for those valid from the start. A
+    plain append could publish the leftovers of an earlier, crashed one along with its own rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
         self._requests_path = files.child(folder, "valid_requests")
         self._quarantine = StagedTable(spark, files.child(folder, "quarantine"), _QUARANTINE_SCHEMA)
 
@@ -37,7 +40,8 @@ class ParsedLogs:
         """Replace both tables from one pass over classified lines."""
         self._quarantine.recover()
         lines = materialize(parsing.without_valid_text(classified), "parsed_lines")
-        publish(parsing.valid_requests(lines).drop("shard_id"), "valid_requests", self._folder)
+        requests = parsing.valid_requests(lines).drop("shard_id").withColumn("replay", F.lit(0))
+        replace_table(requests, self._requests_path, "replay")
         self._quarantine.create(parsing.rejected_lines(lines, "line_id", "shard_id"))
 
     def replay(self) -> DataFrame:
@@ -53,6 +57,7 @@ class ParsedLogs:
         stored_ids = self.requests().select("line_id")
         known = join_lookup(stored_ids, recovered.select("line_id"), ["line_id"], "semi")
         missing = parsing.with_error_flags(recovered.join(known, "line_id", "anti"))
-        missing.write.parquet(self._requests_path, mode="append")
+        last = max(map(int, partition_names(self._spark, self._requests_path, "replay")), default=0)
+        missing.write.parquet(files.child(self._requests_path, f"replay={last + 1}"))
         self._quarantine.replace_all(tried.where(~is_repaired))
         return recovered

@@ -41,7 +41,7 @@ class Archive:
         Each day that has requests is replaced as a whole, so pass all feeds that it should hold.
         """
         self._table.recover()
-        named = [rows.select(*LOG_FIELDS, F.lit(feed).alias("feed")) for feed, rows in feeds.items()]
+        named = [feeds[name].select(*LOG_FIELDS, F.lit(name).alias("feed")) for name in feeds]
         detail = reduce(DataFrame.unionByName, named).withColumns(
             {
                 "tier": F.lit(DETAIL),

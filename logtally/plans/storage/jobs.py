@@ -12,7 +12,7 @@ from logtally.operators.sequences import with_positions
 from logtally.plans.storage.archive import Archive
 from logtally.plans.storage.incremental import CorrectableTimeline, UserTotals
 from logtally.schema import LOG_FIELDS
-from logtally.sources import files, jsonl, tables
+from logtally.sources import jsonl, tables
 from logtally.sources.scratch import scratch_folder
 
 
@@ -24,11 +24,11 @@ def export_jsonl_shards(
     gzip: bool = True,
 ) -> DataFrame:
     """Write all records, in order of id, as contiguous JSON-lines shards, and read them back."""
-    folder = files.child(output or scratch_folder(spark, "export"), "shards")
+    output = output or scratch_folder(spark, "export")
     records = tables.request_log(spark, data_dir).select("record_id", *LOG_FIELDS)
     numbered, count = with_positions(records, ["record_id"])
     lines = numbered.select("position", jsonl.as_json_line().alias("raw_line"))
-    jsonl.write_shards(lines, folder, count, shards, gzip)
+    folder = jsonl.write_shards(lines, output, count, shards, gzip)
     return parsing.classify_lines(jsonl.read_lines(spark, folder)).select(
         jsonl.shard_id_of("source_file").cast("int").alias("shard"), *LOG_FIELDS
     )
@@ -65,9 +65,9 @@ def archive_retention(
     )
 
 
-def error_preserving_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_preserving_sample(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
     """The logs thinned for cheap keeping: all server errors, and a weighted tenth of the rest."""
-    return cleaning.error_preserving_sample(tables.requests(spark, data_dir))
+    return cleaning.error_preserving_sample(tables.requests(spark, data_dir), one_in)
 
 
 def incremental_user_totals(

@@ -7,9 +7,9 @@ from logtally.sources import tables
 from logtally.sources.parquet import publish
 
 
-def worst_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_error_windows(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The 50 service hours with the highest error rate, as a start for an incident review."""
-    return timelines.worst_windows(tables.requests(spark, data_dir))
+    return timelines.worst_windows(tables.requests(spark, data_dir), limit=limit)
 
 
 def timeline_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,6 +48,6 @@ def client_version_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.client_stats(tables.requests(spark, data_dir))
 
 
-def top_failing_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_failing_endpoints(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """The three endpoints behind most of each service's errors on each day."""
-    return breakdowns.top_failing_endpoints(tables.requests(spark, data_dir))
+    return breakdowns.top_failing_endpoints(tables.requests(spark, data_dir), limit=limit)

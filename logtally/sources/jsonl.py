@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.schema import LOG_FIELDS
+from logtally.sources import files
 
 # Only a line feed ends a line, so a stray carriage return cannot turn one entry into two.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -72,12 +73,13 @@ def contiguous_shard(position: Column, rows: int, shards: int) -> Column:
     return F.least(F.call_function("div", position, F.lit(rows // shards)), last)
 
 
-def write_shards(lines: DataFrame, folder: str, rows: int, shards: int, gzip: bool) -> None:
-    """Write ``raw_line`` in order of ``position`` (0 to ``rows`` - 1), replacing earlier output.
+def write_shards(lines: DataFrame, output: str, rows: int, shards: int, gzip: bool) -> str:
+    """Write ``raw_line`` by ``position`` (0 to ``rows`` - 1) as ``output/shards``; give that path.
 
-    A shard is a folder ``shard_id=N`` and not a single file, so the number of shards does not
-    limit how many tasks write, nor how many can read the gzipped parts later.
+    Earlier shards are replaced. A shard is a folder ``shard_id=N`` and not a single file, so the
+    number of shards limits neither how many tasks write nor how many can read the gzipped parts.
     """
+    folder = files.child(output, "shards")
     (
         lines.withColumn("shard_id", contiguous_shard(F.col("position"), rows, shards))
         .sortWithinPartitions("shard_id", "position")
@@ -87,6 +89,7 @@ def write_shards(lines: DataFrame, folder: str, rows: int, shards: int, gzip: bo
         .partitionBy("shard_id")
         .text(folder)
     )
+    return folder
 
 
 def _measure_files(spark: SparkSession, paths: list[str]) -> tuple[int, int]:

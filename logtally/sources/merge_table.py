@@ -58,11 +58,10 @@ class MergeTable:
         if self._is_new():
             table.create(combine(self.read(), changes))
             files.write_json(self._spark, receipt, {})
-            return True
-        with cached(changes):
-            if table.partition_by is None:
-                table.replace_all(combine(table.read(), changes), receipt)
-            else:
+        elif table.partition_by is None:
+            table.replace_all(combine(table.read(), changes), receipt)
+        else:
+            with cached(changes):
                 touched = changes.agg(F.collect_set(table.partition_by)).first()[0]
                 stored = table.read().where(F.col(table.partition_by).isin(touched))
                 table.replace_partitions(combine(stored, changes), touched, receipt)

@@ -1,6 +1,6 @@
-"""Publishing result tables as Parquet folders."""
+"""Writing tables as Parquet folders. How much an overwrite covers is never left to the session."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources import files
 from logtally.sources.scratch import scratch_folder
@@ -16,15 +16,24 @@ def publish(
     """
     spark = table.sparkSession
     path = files.child(output or scratch_folder(spark, name), name)
-    if partition_by:
-        writer = table.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = table.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    rows = table.hint("rebalance", partition_by) if partition_by else table
+    replace_table(rows, path, partition_by)
     return spark.read.schema(table.schema).parquet(path).select(table.columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Make ``rows`` the whole table."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str | list[str]) -> None:
     """Replace the partitions for which ``rows`` has data, and leave all others as they are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(path)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
+def partition_names(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a table's first partition column, as its folder names spell them."""
+    names = files.list_names(spark, path)
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.sources import files
+from logtally.sources import files, parquet
 
 
 class StagedTable:
@@ -37,7 +37,7 @@ class StagedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the first contents directly: there is nothing yet that a crash could lose."""
-        self._write(self._tidy(rows), self.path, whole_table=True)
+        parquet.replace_table(self._tidy(rows), self.path, self.partition_by)
 
     def replace_all(self, rows: DataFrame, receipt: str | None = None) -> None:
         """Make ``rows`` the whole table. The file ``receipt`` is written once that is done."""
@@ -49,10 +49,9 @@ class StagedTable:
     ) -> None:
         """Make ``rows`` the contents of these partitions, and keep all other partitions."""
         self._stage(rows)
-        names = files.list_names(self._spark, self._staged)
-        filled = sum(name.startswith(f"{self.partition_by}=") for name in names)
+        filled = parquet.partition_names(self._spark, self._staged, self.partition_by)
         # An overwrite by partition cannot leave one empty, so that rare case rewrites the table.
-        empties_one = filled < len(partitions)
+        empties_one = len(filled) < len(partitions)
         if empties_one:
             others = self.read().where(~F.col(self.partition_by).isin(partitions))
             others.write.parquet(self._staged, mode="append", partitionBy=self.partition_by)
@@ -63,7 +62,8 @@ class StagedTable:
         intent = files.read_json(self._spark, self._intent)
         if not intent:
             return
-        self._write(self._load(self._staged), self.path, intent["whole_table"])
+        overwrite = parquet.replace_table if intent["whole_table"] else parquet.replace_partitions
+        overwrite(self._load(self._staged), self.path, self.partition_by)
         if intent["receipt"]:
             files.write_json(self._spark, intent["receipt"], {})
         files.write_json(self._spark, self._intent, {})
@@ -71,7 +71,7 @@ class StagedTable:
     def _stage(self, rows: DataFrame) -> None:
         if files.read_json(self._spark, self._intent):
             raise RuntimeError(f"{self.path} has an interrupted rewrite; call recover() first")
-        self._write(self._tidy(rows), self._staged, whole_table=True)
+        parquet.replace_table(self._tidy(rows), self._staged, self.partition_by)
 
     def _commit(self, whole_table: bool, receipt: str | None) -> None:
         intent = {"whole_table": whole_table, "receipt": receipt}
@@ -83,10 +83,5 @@ class StagedTable:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         return typed.hint("rebalance", *filter(None, [self.partition_by]))
 
-    def _write(self, rows: DataFrame, path: str, whole_table: bool) -> None:
-        scope = "static" if whole_table else "dynamic"
-        writer = rows.write.option("partitionOverwriteMode", scope)
-        writer.parquet(path, mode="overwrite", partitionBy=self.partition_by)
-
     def _load(self, path: str) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

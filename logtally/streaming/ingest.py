@@ -8,6 +8,7 @@ from logtally.functions import clock, measures
 from logtally.operators import parsing
 from logtally.schema import RECORD_SCHEMA, log_schema
 from logtally.sources import files
+from logtally.sources.parquet import replace_partitions
 from logtally.streaming.live_job import LiveJob
 
 
@@ -63,7 +64,7 @@ class RecordDedupe(LiveJob):
 
     Streaming state would have to hold every id ever seen. Here the table is the memory instead:
     copies share ``received_at``, so a batch is checked only against the stored ids of its own
-    span of time. The same check makes a repeated batch add nothing.
+    span of time.
     """
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -71,18 +72,27 @@ class RecordDedupe(LiveJob):
         return valid.withColumn("received_day", clock.utc_date("received_at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days, earliest, latest = batch.agg(
-            F.collect_set("received_day"),
-            F.unix_micros(F.min("received_at")),
-            F.unix_micros(F.max("received_at")),
-        ).first()
-        new = batch.distinct()
-        folders = [self.path("requests", f"received_day={day}") for day in days]
-        if folders := [folder for folder in folders if files.exists(self.spark, folder)]:
-            span = [F.timestamp_micros(F.lit(instant)) for instant in (earliest, latest)]
-            stored = self.spark.read.schema(RECORD_SCHEMA).parquet(*folders)
-            new = new.join(stored.where(F.col("received_at").between(*span)), "record_id", "anti")
-        new.write.parquet(self.path("requests"), mode="append", partitionBy="received_day")
+        new = batch.distinct().join(self._known_ids(batch, batch_id), "record_id", "anti")
+        numbered = new.withColumn("batch", F.lit(batch_id))
+        replace_partitions(numbered, self.path("requests"), ["received_day", "batch"])
 
     def read(self) -> DataFrame:
         return self.appended("requests", RECORD_SCHEMA).drop("received_day")
+
+    def _known_ids(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored within this one's span. Other days are not even listed."""
+        instant = F.unix_micros("received_at")
+        days = batch.groupBy("received_day").agg(F.min(instant), F.max(instant)).collect()
+        spans = {self.path("requests", f"received_day={day}"): span for day, *span in days}
+        folders = [folder for folder in spans if files.exists(self.spark, folder)]
+        if not folders:
+            return batch.select("record_id").limit(0)
+        ends = [end for folder in folders for end in spans[folder]]
+        earliest, latest = (F.timestamp_micros(F.lit(pick(ends))) for pick in (min, max))
+        return (
+            self.spark.read.schema(f"{RECORD_SCHEMA}, batch bigint")
+            .option("basePath", self.path("requests"))
+            .parquet(*folders)
+            .where((F.col("batch") < batch_id) & F.col("received_at").between(earliest, latest))
+            .select("record_id")
+        )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import clock
 from logtally.operators import core, journeys, parsing
-from logtally.sources.merge_table import MergeTable, replace_by_key
+from logtally.sources.merge_table import MergeTable
 from logtally.sources.scratch import cached
 from logtally.streaming.live_job import LiveJob, merge_updates
 
@@ -16,7 +16,7 @@ class TopUsers(LiveJob):
     """The busiest users over the whole stream, in ``top_users``. Spark's state holds all totals.
 
     Totals only grow, so a user can join the list only in a batch that changes their total. The
-    stored list and the batch's changed totals are therefore enough to give the new list.
+    stored list and the largest changed totals are therefore enough to give the new list.
     """
 
     output_mode = "update"
@@ -39,7 +39,9 @@ class TopUsers(LiveJob):
         return core.busiest(self._leaders.read(), self._limit)
 
     def _rank(self, leaders: DataFrame, changed: DataFrame) -> DataFrame:
-        return core.busiest(replace_by_key(["user_id"])(leaders, changed), self._limit)
+        contenders = leaders.unionByName(core.busiest(changed, self._limit))
+        newest = [F.max_by(name, "requests").alias(name) for name in ("requests", "errors", "mb")]
+        return core.busiest(contenders.groupBy("user_id").agg(*newest), self._limit)
 
 
 class UserSessions(LiveJob):

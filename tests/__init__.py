@@ -1 +1,5 @@
 """Tests of the library. All log data in them is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -73,8 +73,9 @@ def log_lines() -> list[dict]:
     ]
     texts = [_as_line(_random_request(chance)) for _ in range(1200)] + broken * 3
     chance.shuffle(texts)
+    shards = [1, 1, 1, 2, 3, 4, 5, 6, 9]
     lines = [
-        {"line_id": number, "shard_id": chance.choice([1, 1, 1, 2, 3, 4, 5, 6, 9]), "raw_line": text}
+        {"line_id": number, "shard_id": chance.choice(shards), "raw_line": text}
         for number, text in enumerate(texts)
     ]
     alone_on_its_day = {"line_id": -1, "shard_id": 2, "raw_line": line(ts=at(days=20))}

@@ -11,6 +11,9 @@ from logtally.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, build_s
 from tests import awkward_logs
 from tests.support import TABLE_SCHEMAS, settings, write_tables
 
+# Test jobs end before the optimising compiler's work would pay off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": QUICK_JIT,
             "spark.ui.showConsoleProgress": False,
             "spark.log.level": "ERROR",
         },

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,11 +46,15 @@ def test_plain_and_gzipped_shards_are_one_input(spark, source, tmp_path):
     assert 0 < summary["read_seconds"] < summary["total_seconds"]
 
     stored = stored_tables(tmp_path / "out")
-    assert [row[:4] for row in stored["endpoint_stats"]] == [("/a", "GET", 3, 1), ("/b", "GET", 1, 0)]
-    assert stored["error_timeline"] == [(at(minutes=1), "api", 1, 1, 100.0), (at(), "api", 3, 0, 0.0)]
+    endpoints = [row[:4] for row in stored["endpoint_stats"]]
+    assert endpoints == [("/a", "GET", 3, 1), ("/b", "GET", 1, 0)]
+    assert stored["error_timeline"] == [
+        (at(minutes=1), "api", 1, 1, 100.0),
+        (at(), "api", 3, 0, 0.0),
+    ]
     assert stored["service_health"] == [("api", "north", 4, 1, 0, 10.0)]
     assert stored["top_users"] == [("u1", 3, 1, 0.0), ("u2", 1, 0, 0.0)]
-    assert {(shard, path.rpartition("/")[2], *rest) for shard, path, *rest in stored["quarantine"]} == {
+    assert {(shard, Path(path).name, *rest) for shard, path, *rest in stored["quarantine"]} == {
         (None, "first.jsonl", "corrupt", "{cut"),
         (None, "first.jsonl", "corrupt", "one\rline"),
         (7, "second.jsonl.gz", "bad_ts", line(ts="soon")),

@@ -34,10 +34,14 @@ def grouped_values(spark):
     return frame(spark, [*rows, *ignored, {"name": "void"}], "name string, value double")
 
 
+def nearest_rank(values, percent):
+    return sorted(values)[-(-percent * len(values) // 100) - 1]
+
+
 def test_nearest_rank_percentiles_are_exact(as_if_huge, grouped_values):
     result = percentiles.nearest_rank_percentiles(grouped_values, ["name"], "value", PERCENTS)
     assert set(tuples(result)) == {
-        (name, len(values), *[sorted(values)[-(-p * len(values) // 100) - 1] for p in PERCENTS.values()])
+        (name, len(values), *[nearest_rank(values, percent) for percent in PERCENTS.values()])
         for name, values in GROUPS.items()
     }
 

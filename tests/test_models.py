@@ -93,10 +93,10 @@ def plain_mixture(service, latencies: np.ndarray) -> list[tuple]:
 def test_latency_mixture_matches_plain_numpy(spark, data_dir):
     requests = table(tables.requests(spark, data_dir))
     timed = requests[np.isfinite(requests.latency_ms) & (requests.latency_ms > 0)]
-    fitted = [(service, rows) for service, rows in by_service(timed) if len(rows) >= 30]
+    fitted = {name: rows.latency_ms.values for name, rows in by_service(timed) if len(rows) >= 30}
     assert_same_rows(
         jobs.latency_mixture(spark, data_dir),
-        [mode for service, rows in fitted for mode in plain_mixture(service, rows.latency_ms.values)],
+        [mode for name, values in fitted.items() for mode in plain_mixture(name, values)],
     )
 
 

@@ -61,7 +61,8 @@ def test_rankings_are_cut_before_the_shuffle(requests, plan_of, ranking):
 )
 def test_timelines_scan_three_columns_once_with_filters_pushed(requests, plan_of, operator):
     plan = plan_of(operator(requests))
-    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["ts:timestamp,service:string,status:int"]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert scans == ["ts:timestamp,service:string,status:int"]
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(status)" in plan
 
 

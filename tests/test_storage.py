@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logtally.plans.storage.archive import Archive
 from logtally.plans.storage.incremental import CorrectableTimeline, LoadedTimeline, UserTotals
-from logtally.sources import files, scratch
+from logtally.sources import files, parquet, scratch
 from logtally.sources.merge_table import MergeTable
 from logtally.sources.staged_table import StagedTable
 from tests.support import (
@@ -75,15 +75,16 @@ def test_merge_counts_once_wherever_it_is_stopped(spark, tmp_path, partition_by,
 def test_an_overwrite_that_dies_halfway_loses_nothing(spark, tmp_path, monkeypatch):
     table = MergeTable(spark, str(tmp_path), COUNTERS)
     table.merge("first", counters(spark, d1=1), add_up)
-    real_write = StagedTable._write
+    real_write = parquet.replace_table
 
-    def dying_write(self, rows, path, whole_table):
-        real_write(self, rows.limit(0) if path == self.path else rows, path, whole_table)
-        if path == self.path:
+    def dying_write(rows, path, partition_by):
+        is_live_table = path == str(tmp_path / "rows")
+        real_write(rows.limit(0) if is_live_table else rows, path, partition_by)
+        if is_live_table:
             raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(StagedTable, "_write", dying_write)
+        patch.setattr(parquet, "replace_table", dying_write)
         table.merge("second", counters(spark, d1=1), add_up)
     table.merge("third", counters(spark, d2=1), add_up)
     assert table.applied_changes() == ["first", "second", "third"]
@@ -92,12 +93,19 @@ def test_an_overwrite_that_dies_halfway_loses_nothing(spark, tmp_path, monkeypat
 
 def test_loads_update_old_windows_in_any_order_and_only_once(spark, tmp_path):
     timeline = LoadedTimeline(spark, str(tmp_path))
-    loads = {2: [request(), request(ts=at(days=1))], 1: [request(status=500), request(service=None)]}
+    loads = {
+        2: [request(), request(ts=at(days=1))],
+        1: [request(status=500), request(service=None)],
+    }
     merged = [timeline.merge_load(load, records_frame(spark, loads[load])) for load in (2, 1, 2)]
     assert merged == [True, True, False]
     assert_same_rows(
         timeline.read(),
-        [(at(), "api", 2, 1, 50.0, 2), (at(), None, 1, 0, 0.0, 1), (at(days=1), "api", 1, 0, 0.0, 2)],
+        [
+            (at(), "api", 2, 1, 50.0, 2),
+            (at(), None, 1, 0, 0.0, 1),
+            (at(days=1), "api", 1, 0, 0.0, 2),
+        ],
     )
 
 

@@ -128,7 +128,8 @@ def test_a_user_who_leads_no_batch_can_lead_the_list(spark, tmp_path):
 
 def test_late_rows_revise_and_withdraw_alerts(spark, tmp_path):
     def window(number, errors, others):
-        return [request(ts=at(minutes=15 * number), status=s) for s in [500] * errors + [200] * others]
+        start = at(minutes=15 * number)
+        return [request(ts=start, status=500)] * errors + [request(ts=start)] * others
 
     feed = Feed(spark, tmp_path, monitoring.IncidentAlerts)
     hovering = feed.deliver_records(window(1, 3, 0) + window(2, 1, 19))
