@@ -70,6 +70,11 @@ def midnight(day: Column | date) -> Column:
     return window_at(F.unix_date(F.lit(day)), DAY)
 
 
+def is_on(ts: str, day: date) -> Column:
+    """Whether a timestamp column lies on a UTC date, as a range that a Parquet scan can use."""
+    return (F.col(ts) >= midnight(day)) & (F.col(ts) < midnight(day + DAY))
+
+
 def _floor_micros(ts: Column | str, length: timedelta) -> Column:
     instant = F.unix_micros(ts)
     return instant - F.pmod(instant, F.lit(micros(length)))

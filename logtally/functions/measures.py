@@ -13,6 +13,8 @@ LATENCY_PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
 # An approximate percentile of n values is at most n / accuracy ranks away from the exact one.
 DEFAULT_ACCURACY = 10_000
 
+_TRUSTED_DECIMALS = 9
+
 
 def is_error(status: Column | None = None) -> Column:
     """A server error is any status from 500 up, also one that HTTP does not define."""
@@ -78,6 +80,14 @@ def error_rate_pct(decimals: int = 2) -> Column:
     return F.round(percent(F.col("errors"), F.col("requests")), decimals)
 
 
+def rounded_mean(value: Column | str, decimals: int) -> Column:
+    """Aggregate of the mean, rounded half up whatever the order in which values were added.
+
+    The last bits of a sum depend on that order, and would tip a mean that lies exactly halfway.
+    """
+    return F.round(F.round(F.avg(value), _TRUSTED_DECIMALS), decimals)
+
+
 def mebibytes_served() -> Column:
     """Aggregate of ``bytes`` in MiB, added as doubles so that absurd sizes cannot overflow."""
     return F.sum(F.col("bytes").cast("double")) / BYTES_PER_MEBIBYTE

@@ -38,18 +38,17 @@ def forecast_traffic(requests: DataFrame, day: date) -> DataFrame:
     evidence = F.col("shared") * F.col("days")
     trust = evidence / (evidence + PRIOR_REQUESTS)
     actual = (
-        requests.where((F.col("ts") >= begin) & (F.col("ts") < clock.shift(begin, clock.DAY)))
+        requests.where(clock.is_on("ts", day))
         .groupBy("service", clock.utc_hour("ts").alias("hour"))
         .agg(F.count("*").alias("actual"))
     )
+    hour_start = clock.window_at(clock.window_index(begin, HOUR) + F.col("hour"), HOUR)
     return (
         profile.join(rhythm, "hour")
         .withColumn("shared", F.coalesce(F.col("everyone") * volume, F.lit(0.0)))
         .join(actual, ["service", "hour"], "left")
         .select(
-            clock.window_at(clock.window_index(begin, HOUR) + F.col("hour"), HOUR).alias(
-                "window_start"
-            ),
+            hour_start.alias("window_start"),
             "service",
             F.coalesce("actual", F.lit(0)).alias("actual"),
             (trust * F.col("own") + (1 - trust) * F.col("shared")).alias("forecast"),

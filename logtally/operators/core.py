@@ -32,7 +32,7 @@ def endpoint_stats(requests: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> Dat
         .groupBy(*ENDPOINT_KEYS)
         .agg(
             *measures.request_counts(),
-            F.round(F.avg("latency_ms"), 2).alias("mean_latency_ms"),
+            measures.rounded_mean("latency_ms", 2).alias("mean_latency_ms"),
             *measures.name_percentiles(F.transform(percentiles, lambda ms: F.round(ms, 2))),
             F.round(measures.mebibytes_served(), 1).alias("mb_served"),
         )

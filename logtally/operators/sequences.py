@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logtally.functions import clock
+from logtally.session import shuffle_partitions
 from logtally.sources.scratch import materialize
 
 _LOOK_BACKS_PER_BLOCK = 24
@@ -72,11 +73,13 @@ def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort across the cluster and add ``place``, which ascends with gaps between partitions.
 
     Ties are broken by the partition a row came from, so that even millions of copies of one row
-    are shared among tasks.
+    are shared among tasks. The number of partitions is fixed for the same reason: Spark would
+    merge them by compressed size, and copies compress to almost nothing.
     """
     return (
         rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*order, "_source")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_source")
+        .sortWithinPartitions(*order)
         .drop("_source")
         .withColumn("place", F.monotonically_increasing_id())
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logtally.functions.measures import DEFAULT_ACCURACY
 from logtally.operators import core, parsing
 from logtally.schema import LOG_FIELDS
+from logtally.session import shuffle_partitions
 from logtally.sources import files, jsonl
 from logtally.sources.parquet import publish
 from logtally.sources.scratch import materialize
@@ -128,7 +129,7 @@ class BatchRun:
             "total_seconds": round(elapsed, 2),
             "stage_seconds": {name: self._stage_seconds[name] for name in TABLES},
             "rows_per_second": int(counts["rows_parsed"] / elapsed),
-            "shuffle_partitions": int(self._spark.conf.get("spark.sql.shuffle.partitions")),
+            "shuffle_partitions": shuffle_partitions(self._spark),
             "cores": self._spark.sparkContext.defaultParallelism,
             **asdict(self._settings),
         }

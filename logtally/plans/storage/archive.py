@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class Archive:
         """All rows of both tiers."""
         return self._table.read()
 
-    def load(self, feeds: Mapping[str, DataFrame], days: Sequence[date] | None = None) -> None:
+    def load(self, feeds: Mapping[str, DataFrame], days: Sequence[date] = ()) -> None:
         """Store the requests of the named feeds, or only those of ``days``, without a shuffle.
 
         Each day that has requests is replaced as a whole, so pass all feeds that it should hold.
@@ -50,8 +51,8 @@ class Archive:
                 "event_day": clock.utc_date("ts"),
             }
         )
-        if days is not None:
-            detail = detail.where(F.col("event_day").isin(list(days)))
+        if days:
+            detail = detail.where(reduce(or_, [clock.is_on("ts", day) for day in days]))
         replace_partitions(detail, self._table.path, "event_day")
 
     def apply_retention(self, cutoff: date) -> list[date]:

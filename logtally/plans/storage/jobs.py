@@ -34,11 +34,16 @@ def export_jsonl_shards(
     )
 
 
-def daily_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the valid requests of both feeds by event day; return totals per day and feed."""
+def daily_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, days: Sequence[date] = ()
+) -> DataFrame:
+    """Archive the valid requests of both feeds by event day; return totals per day and feed.
+
+    With ``days``, only those are loaded again.
+    """
     archive = Archive(spark, output or scratch_folder(spark, "archive"))
     records, lines = tables.requests(spark, data_dir), tables.line_requests(spark, data_dir)
-    archive.load({"records": records, "lines": lines})
+    archive.load({"records": records, "lines": lines}, days)
     return (
         archive.read()
         .groupBy("event_day", "feed")

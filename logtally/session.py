@@ -1,4 +1,4 @@
-"""Session defaults for the command line, and the library's two tuning settings."""
+"""Session defaults for the command line, and the settings that the library reads."""
 
 from collections.abc import Mapping
 
@@ -10,6 +10,8 @@ TASK_ROWS_SETTING = "spark.logtally.taskRows"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": False,
+    # The default, INT96, has no statistics by which a reader could skip a range of time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
@@ -31,6 +33,11 @@ def build_session(
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is copied to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))

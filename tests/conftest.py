@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from logtally.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, build_session
+from logtally.session import build_session
 from tests import awkward_logs
-from tests.support import TABLE_SCHEMAS, settings, write_tables
+from tests.support import AS_IF_HUGE, TABLE_SCHEMAS, settings, write_tables
 
 # Test jobs end before the optimising compiler's work would pay off.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -32,16 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small inputs take the paths of huge ones, in a session that is not in UTC."""
-    values = {
-        BROADCAST_BYTES_SETTING: 0,
-        TASK_ROWS_SETTING: 7,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 3,
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with settings(spark, values):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logtally import schema
+from logtally.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 
 START = datetime(2026, 5, 4, tzinfo=timezone.utc)
 
@@ -27,8 +28,15 @@ TABLE_SCHEMAS = {
     "incident_tickets": schema.TICKET_SCHEMA,
 }
 
-# A mean that lies exactly halfway may be rounded either way, depending on the order of the sum.
-_ROUNDED_MEANS = {("endpoint_stats", "mean_latency_ms"): 0.0101}
+# Settings that make small inputs take the paths of huge ones, in a session that is not in UTC.
+AS_IF_HUGE = {
+    BROADCAST_BYTES_SETTING: 0,
+    TASK_ROWS_SETTING: 7,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
 
 
 def at(**offset: float) -> datetime:
@@ -110,20 +118,15 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(
-    actual: DataFrame | Iterable[tuple],
-    expected: DataFrame | Iterable[tuple],
-    slack: Mapping[int, float] | None = None,
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]
 ) -> None:
-    """Compare in any order. Doubles may differ by rounding error, or by their column's slack."""
+    """Compare in any order. Doubles may differ by floating-point error."""
     actual, expected = (
         sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        matches = [
-            _same_value(one, other, (slack or {}).get(place, 1e-9))
-            for place, (one, other) in enumerate(zip(got, wanted, strict=True))
-        ]
+        matches = [_same_value(one, other) for one, other in zip(got, wanted, strict=True)]
         assert all(matches), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
@@ -136,16 +139,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(name: str, result: DataFrame, statement: str, data_dir: str) -> int:
-    """Compare a job's columns, types and rows with its plain SQL; return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
+    """Compare a job's columns, types and rows with those of its plain SQL."""
+    expected = run_sql(statement, data_dir)
     assert _column_types(actual) == _column_types(expected)
-    slack = {
-        place: _ROUNDED_MEANS.get((name, column), 1e-9)
-        for place, column in enumerate(result.columns)
-    }
-    assert_same_rows(tuples(actual), tuples(expected), slack)
-    return actual.num_rows
+    assert_same_rows(tuples(actual), tuples(expected))
 
 
 @contextmanager
@@ -195,8 +193,8 @@ def _is_measure(value: object) -> bool:
     return value is None or isinstance(value, float)
 
 
-def _same_value(one: object, other: object, slack: float) -> bool:
+def _same_value(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)
-        return both_nan or math.isclose(one, other, rel_tol=1e-9, abs_tol=slack)
+        return both_nan or math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     return one == other

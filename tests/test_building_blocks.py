@@ -97,6 +97,14 @@ def test_look_backs_reach_across_blocks_and_skip_gaps(spark):
     )
 
 
+def test_sorting_shares_a_flood_of_copies_among_tasks(spark):
+    key = F.when(F.col("id") % 3 > 0, 50_000).otherwise(F.col("id")).alias("key")
+    placed = sequences.sort_evenly(spark.range(90_000, numPartitions=20).select(key), ["key"])
+    _, keys, tasks = zip(*sorted(tuples(placed.select("place", "key", F.spark_partition_id()))))
+    assert list(keys) == sorted(keys) and len(keys) == 90_000
+    assert max(Counter(tasks).values()) < 0.2 * len(keys)
+
+
 def components_by_flooding(links):
     label = {node: node for link in links for node in link}
     while any(label[one] != label[other] for one, other in links):

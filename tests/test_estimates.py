@@ -8,12 +8,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.operators import cleaning, sketches
+from logtally.operators import cleaning, core, sketches
 from logtally.plans.latency.jobs import merged_latency_percentiles, percentile_accuracy_audit
 from logtally.plans.storage.jobs import error_preserving_sample
 from logtally.plans.timelines.jobs import service_health_subtotals
 from logtally.plans.users import jobs as user_jobs
-from logtally.sources import tables
+from logtally.sources import synthetic, tables
 from tests.support import assert_same_rows, dicts, tuples
 
 
@@ -57,6 +57,22 @@ def assert_close_count(estimate, exact):
     assert abs(estimate - exact) <= 2 + 0.05 * exact and (estimate == 0) == (exact == 0)
 
 
+def test_published_percentiles_keep_their_rank_error_in_large_groups(spark):
+    requests = synthetic.synthetic_requests(spark, 400_000, partitions=11)
+    columns = requests.select("endpoint", "method", "service", "region", "latency_ms")
+    everything = columns.toArrow().to_pandas().sort_values("latency_ms")
+    published = [
+        (core.endpoint_stats(requests), core.ENDPOINT_KEYS, (50, 95, 99)),
+        (core.service_health(requests), core.HEALTH_KEYS, (95,)),
+    ]
+    for table, keys, percents in published:
+        groups = everything.groupby(list(keys)).latency_ms.agg(list)
+        for row in dicts(table):
+            values = groups[tuple(row[key] for key in keys)]
+            for percent in percents:
+                assert rank_error(values, percent, row[f"p{percent}_ms"]) <= 1 + len(values) / 1e4
+
+
 def test_subtotals(spark, data_dir, rows):
     groups = {
         **grouped(rows, lambda row: ("service_region", row["service"], row["region"])),

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logtally.operators import breakdowns, core, incidents, journeys, latency, timelines, users
@@ -66,6 +67,20 @@ def test_timelines_scan_three_columns_once_with_filters_pushed(requests, plan_of
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(status)" in plan
 
 
+@pytest.fixture
+def skewed(spark):
+    """A third each: one user all day long, one row over and over, and ordinary users."""
+    number, kind = F.col("id"), F.col("id") % 3
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        yield spark.range(60_000).select(
+            F.when(kind == 1, 0).otherwise(number).alias("record_id"),
+            F.timestamp_seconds("record_id").alias("ts"),
+            F.when(kind < 2, kind).otherwise(number % 9000).cast("string").alias("user_id"),
+            *[F.lit("same").alias(name) for name in ("service", "endpoint", "method")],
+            *[F.lit(503).alias(name) for name in ("status", "latency_ms", "bytes")],
+        )
+
+
 def largest_partition_share(result) -> float:
     """Run a query; give its largest shuffle partition as a share of its largest whole shuffle."""
     result.collect()
@@ -90,15 +105,10 @@ def largest_partition_share(result) -> float:
         latency.peak_concurrency,
     ],
 )
-def test_neither_a_hot_user_nor_a_flood_of_copies_lands_in_one_task(spark, operator):
-    # A third each: one user all day long, one row over and over, and ordinary users.
-    number, kind = F.col("id"), F.col("id") % 3
-    skewed = spark.range(60_000).select(
-        F.when(kind == 1, 0).otherwise(number).alias("record_id"),
-        F.timestamp_seconds("record_id").alias("ts"),
-        F.when(kind < 2, kind).otherwise(number % 9000).cast("string").alias("user_id"),
-        *[F.lit("same").alias(name) for name in ("service", "endpoint", "method")],
-        *[F.lit(503).alias(name) for name in ("status", "latency_ms", "bytes")],
-    )
-    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
-        assert largest_partition_share(operator(skewed)) < 0.15
+def test_neither_a_hot_user_nor_a_flood_of_copies_lands_in_one_task(skewed, operator):
+    assert largest_partition_share(operator(skewed)) < 0.15
+
+
+def test_a_plain_window_per_user_would(skewed):
+    previous = F.lag("ts").over(Window.partitionBy("user_id").orderBy("ts"))
+    assert largest_partition_share(skewed.select(previous)) > 0.3
