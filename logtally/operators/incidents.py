@@ -102,6 +102,34 @@ def error_rate_anomalies(
     )
 
 
+def latency_anomalies(
+    requests: DataFrame, baseline: timedelta = DAY, min_ratio: float = 2.0, min_samples: int = 10
+) -> DataFrame:
+    """Windows in which a service answered far more slowly than in the ``baseline`` before them.
+
+    Geometric means are compared, which a few stragglers barely move. Server errors are slow by
+    nature and have alerts of their own, so they are left out.
+    """
+    history = {
+        f"baseline_{name}": LookBack(F.sum(name), since=baseline, until=INCIDENT_WINDOW)
+        for name in ("samples", "logs")
+    }
+    windows = (
+        requests.where(measures.has_positive_latency() & ~measures.is_error())
+        .groupBy(clock.window_start("ts", INCIDENT_WINDOW).alias("window_start"), "service")
+        .agg(F.count("*").alias("samples"), F.sum(F.log("latency_ms")).alias("logs"))
+    )
+    return (
+        with_look_backs(windows, ["service"], history)
+        .where(F.least("samples", "baseline_samples") >= min_samples)
+        .withColumn("typical_ms", F.exp(F.col("logs") / F.col("samples")))
+        .withColumn("baseline_ms", F.exp(F.col("baseline_logs") / F.col("baseline_samples")))
+        .withColumn("ratio", F.col("typical_ms") / F.col("baseline_ms"))
+        .where(F.col("ratio") >= min_ratio)
+        .drop("logs", "baseline_logs")
+    )
+
+
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """``requests`` per named service and hour of each day with any traffic, zeros included."""
     hour = clock.window_start("ts", HOUR).alias("window_start")

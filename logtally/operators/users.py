@@ -1,5 +1,6 @@
 """How much each user asks for. The empty string is a user like any other."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from logtally.functions import clock, measures
 from logtally.functions.clock import MINUTE
 
+RATE_LIMITS = (2, 5, 10, 30, 100, 1000)
+
 _SPANS_PER_SLICE = 4
 
 
@@ -76,3 +79,25 @@ def user_peak_rates(requests: DataFrame, span: timedelta = MINUTE) -> DataFrame:
             peak["ts"].alias("peak_start"),
         )
     )
+
+
+def rate_limit_impact(requests: DataFrame, limits: Sequence[int] = RATE_LIMITS) -> DataFrame:
+    """Per candidate limit on a user's requests in a clock minute, what it would have refused.
+
+    Minutes that are under every limit, which is nearly all, are dropped before the second shuffle.
+    A limit that refuses nothing has no row.
+    """
+    refused = F.col("requests") - F.col("limit_per_minute")
+    return (
+        signed_in(requests)
+        .groupBy("user_id", clock.window_index("ts", MINUTE))
+        .agg(F.count("*").alias("requests"))
+        .withColumn("limit_per_minute", F.explode(F.lit(sorted(set(limits)))))
+        .where(refused > 0)
+        .groupBy("limit_per_minute")
+        .agg(
+            F.sum(refused).alias("refused_requests"),
+            F.count("*").alias("user_minutes"),
+            F.count_distinct("user_id").alias("users"),
+        )
+    )

@@ -34,6 +34,11 @@ def error_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.error_rate_anomalies(tables.requests(spark, data_dir))
 
 
+def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter hours at least twice as slow as the previous 24 hours: incidents without errors."""
+    return incidents.latency_anomalies(tables.requests(spark, data_dir))
+
+
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a service's traffic surged or dropped, for that time of day."""
     return incidents.traffic_anomalies(tables.requests(spark, data_dir))

@@ -162,6 +162,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def shuffle_stages(result: DataFrame) -> Iterator:
+    """The JVM shuffle stages of a query that has been collected."""
+    pending = [result._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            yield node
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+
+
 class Crash(Exception):
     """Stands in for a process that dies."""
 

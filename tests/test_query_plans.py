@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import breakdowns, core, incidents, journeys, latency, timelines, users
 from logtally.sources import tables
-from tests.support import settings
+from tests.support import settings, shuffle_stages
 
 
 @pytest.fixture
@@ -84,14 +84,8 @@ def skewed(spark):
 def largest_partition_share(result) -> float:
     """Run a query; give its largest shuffle partition as a share of its largest whole shuffle."""
     result.collect()
-    pending, shuffles = [result._jdf.queryExecution().executedPlan().finalPhysicalPlan()], []
-    while pending:
-        node = pending.pop()
-        if node.nodeName() == "ShuffleQueryStage":
-            shuffles.append(list(node.mapStats().get().bytesByPartitionId()))
-        if node.nodeName().endswith("QueryStage"):
-            pending.append(node.plan())
-        pending += [node.children().apply(place) for place in range(node.children().size())]
+    stages = shuffle_stages(result)
+    shuffles = [list(stage.mapStats().get().bytesByPartitionId()) for stage in stages]
     return max(map(max, shuffles)) / max(map(sum, shuffles))
 
 

@@ -198,3 +198,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_one_machine_falls_back_on_a_single_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: chosen[-1] if chosen else None,
+        setCheckpointDir=chosen.append,
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [scratch.shared_folder(session)] == [scratch.shared_folder(session)] == chosen
