@@ -79,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--input", required=True, help="folder in which files arrive")
     stream.add_argument("--every", help='such as "30 seconds"; without it, catch up and stop')
     stream.add_argument("--max-files", type=int, help="most files in one batch")
+    stream.add_argument("--watermark", help='such as "3 days": bound state, ignoring later rows')
 
     job_help = "Run one batch job on the stored tables."
     jobs = commands.add_parser("job", help=job_help, description=job_help)
@@ -133,8 +134,11 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, read = LIVE_JOBS[args.name]
+    options = {"watermark": args.watermark} if args.watermark else {}
+    if options and "watermark" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.name} takes no watermark")
     stream = read(spark, args.input, args.max_files)
-    job(spark, args.output).start(stream, args.every).awaitTermination()
+    job(spark, args.output, **options).start(stream, args.every).awaitTermination()
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:

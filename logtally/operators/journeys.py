@@ -130,7 +130,7 @@ def retry_chains(requests: DataFrame, max_delay: timedelta = MINUTE) -> DataFram
     """
     length = max_delay * _RETRY_DELAYS_PER_SLICE
     attempts = (
-        requests.dropna(subset=list(_CALL_KEYS))
+        _calls_near_failures(requests, max_delay)
         .groupBy(*_CALL_KEYS, F.col("ts").alias("first_ts"))
         .agg(F.max("status").alias("final_status"))
         .withColumns({"last_ts": F.col("first_ts"), "attempts": F.lit(1)})
@@ -162,21 +162,30 @@ def _previous_endpoint(order: WindowSpec, pause: timedelta) -> Column:
     return F.when(same_visit, F.lag("endpoint").over(order))
 
 
+def _calls_near_failures(requests: DataFrame, max_delay: timedelta) -> DataFrame:
+    """All failed calls and all that could retry one. Most calls are neither, and need no sorting.
+
+    Calls are matched by a hash of their key and time slot. A collision lets through a call that
+    is in no chain, which does no harm.
+    """
+    calls = requests.dropna(subset=list(_CALL_KEYS)).select(*_CALL_KEYS, "ts", "status")
+    slot = clock.window_index("ts", max_delay)
+    this_slot, next_slot = (F.xxhash64(*_CALL_KEYS, slot + step) for step in (0, 1))
+    failures = calls.where(measures.is_error_or_throttled(F.col("status")))
+    troubled = failures.select(F.explode(F.array(this_slot, next_slot)).alias("slot")).distinct()
+    return join_lookup(
+        calls.withColumn("slot", this_slot), materialize(troubled, "troubled"), ["slot"], "semi"
+    )
+
+
 def _chain(pieces: DataFrame, part: Column, max_delay: timedelta) -> DataFrame:
     """Within each ``part`` of a call's history, join every piece to the one that it retries."""
     in_time = Window.partitionBy(*_CALL_KEYS, "part").orderBy("first_ts")
-    failed = measures.is_error_or_throttled(F.col("final_status"))
-    linked = pieces.withColumn("part", part).withColumns(
-        {
-            "follows_failure": F.lag(failed).over(in_time),
-            "deadline": clock.shift(F.lag("last_ts").over(in_time), max_delay),
-        }
-    )
-    # A lone success after a success is in no chain and ends none, and that is nearly every row.
-    matters = failed | (F.col("attempts") > 1) | F.coalesce("follows_failure", F.lit(True))
-    is_retry = F.col("follows_failure") & (F.col("first_ts") <= F.col("deadline"))
+    follows_failure = measures.is_error_or_throttled(F.lag("final_status").over(in_time))
+    deadline = clock.shift(F.lag("last_ts").over(in_time), max_delay)
+    is_retry = follows_failure & (F.col("first_ts") <= deadline)
     return (
-        number_runs(linked.where(matters), in_time, is_retry)
+        number_runs(pieces.withColumn("part", part), in_time, is_retry)
         .groupBy(*_CALL_KEYS, "part", "run")
         .agg(
             F.min("first_ts").alias("first_ts"),

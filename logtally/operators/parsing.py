@@ -23,7 +23,7 @@ UNPARSED = "_unparsed"
 
 
 def use_all_cores(lines: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than there are cores; a larger one is left alone.
+    """Spread lines by ``line_id`` if they have fewer splits than there are cores, and only then.
 
     Splits go by compressed bytes, and a few megabytes of lines are seconds of parsing.
     """

@@ -34,8 +34,9 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions the session shuffles, before it merges any."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
