@@ -1,6 +1,9 @@
 """Event-time arithmetic on epoch microseconds, so that no result depends on the session zone."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,9 +73,13 @@ def midnight(day: Column | date) -> Column:
     return window_at(F.unix_date(F.lit(day)), DAY)
 
 
-def is_on(ts: str, day: date) -> Column:
-    """Whether a timestamp column lies on a UTC date, as a range that a Parquet scan can use."""
-    return (F.col(ts) >= midnight(day)) & (F.col(ts) < midnight(day + DAY))
+def is_on(ts: str, days: Sequence[date]) -> Column:
+    """Whether a timestamp column lies on one of these UTC dates; no dates stand for all.
+
+    It is written as ranges of time, which a Parquet scan can use to skip data.
+    """
+    ranges = [(F.col(ts) >= midnight(day)) & (F.col(ts) < midnight(day + DAY)) for day in days]
+    return reduce(or_, ranges) if ranges else F.lit(True)
 
 
 def _floor_micros(ts: Column | str, length: timedelta) -> Column:

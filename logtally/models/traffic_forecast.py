@@ -38,7 +38,7 @@ def forecast_traffic(requests: DataFrame, day: date) -> DataFrame:
     evidence = F.col("shared") * F.col("days")
     trust = evidence / (evidence + PRIOR_REQUESTS)
     actual = (
-        requests.where(clock.is_on("ts", day))
+        requests.where(clock.is_on("ts", [day]))
         .groupBy("service", clock.utc_hour("ts").alias("hour"))
         .agg(F.count("*").alias("actual"))
     )

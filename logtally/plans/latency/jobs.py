@@ -1,10 +1,13 @@
 """Jobs about how long requests take."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import latency, sketches
 from logtally.sources import tables
-from logtally.sources.parquet import publish
+from logtally.sources.parquet import publish_days
 
 
 def latency_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +51,12 @@ def percentile_accuracy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_latency_percentiles(
-    spark: SparkSession, data_dir: str, sketch_dir: str | None = None
+    spark: SparkSession, data_dir: str, sketch_dir: str | None = None, days: Sequence[date] = ()
 ) -> DataFrame:
-    """Month-to-date latency percentiles, from one stored sketch per service and day."""
-    summaries = sketches.daily_latency_summaries(tables.requests(spark, data_dir))
-    return sketches.month_to_date_percentiles(publish(summaries, "latency_summaries", sketch_dir))
+    """Month-to-date latency percentiles, from one stored sketch per service and day.
+
+    With ``days``, only their requests are read, and ``sketch_dir`` supplies all other days.
+    """
+    summaries = sketches.daily_latency_summaries(tables.requests(spark, data_dir, days))
+    stored = publish_days(summaries, "latency_summaries", sketch_dir)
+    return sketches.month_to_date_percentiles(stored)

@@ -45,7 +45,7 @@ class ParsedLogs:
         self._quarantine.create(parsing.rejected_lines(lines, "line_id", "shard_id"))
 
     def replay(self) -> DataFrame:
-        """Recover the lines whose only fault is numbers in quotes, and return them.
+        """Recover the lines whose only fault is numbers in quotes; return the requests added.
 
         Requests are added before the quarantine lets go of them, and only if their ``line_id``
         is not stored yet. So a stopped or repeated replay neither loses nor doubles a line.
@@ -60,4 +60,4 @@ class ParsedLogs:
         last = max(map(int, partition_names(self._spark, self._requests_path, "replay")), default=0)
         missing.write.parquet(files.child(self._requests_path, f"replay={last + 1}"))
         self._quarantine.replace_all(tried.where(~is_repaired))
-        return recovered
+        return self.requests().where(F.col("replay") > last).select(recovered.columns)

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +50,7 @@ class Archive:
                 "event_day": clock.utc_date("ts"),
             }
         )
-        if days:
-            detail = detail.where(reduce(or_, [clock.is_on("ts", day) for day in days]))
-        replace_partitions(detail, self._table.path, "event_day")
+        replace_partitions(detail.where(clock.is_on("ts", days)), self._table.path, "event_day")
 
     def apply_retention(self, cutoff: date) -> list[date]:
         """Replace the detail of each day before ``cutoff`` by hourly totals; return those days.

@@ -42,10 +42,11 @@ class LoadedTimeline:
 
 
 class ShardRuns:
-    """Numbered runs that each merge the shards into a table which no earlier run has taken.
+    """Numbered runs, each of which merges into a table the shards that no earlier run took.
 
     A run's list of shards is stored first, but counts only once its change is in the table. A
-    stopped run therefore leaves its shards to the next one.
+    stopped run therefore leaves its shards to the next one. Offer a shard only once all of its
+    lines are stored, because it is never looked at again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: MergeTable) -> None:

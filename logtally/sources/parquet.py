@@ -21,6 +21,14 @@ def publish(
     return spark.read.schema(table.schema).parquet(path).select(table.columns)
 
 
+def publish_days(table: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """``publish`` with a folder per ``event_day``, keeping stored days that ``table`` lacks."""
+    spark = table.sparkSession
+    path = files.child(output or scratch_folder(spark, name), name)
+    replace_partitions(table.hint("rebalance", "event_day"), path, "event_day")
+    return spark.read.schema(table.schema).parquet(path).select(table.columns)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Make ``rows`` the whole table."""
     writer = rows.write.option("partitionOverwriteMode", "static")

@@ -1,8 +1,12 @@
 """The stored input tables. Each is ``<name>.parquet``, a file or a folder, in ``data_dir``."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally import schema
+from logtally.functions import clock
 from logtally.operators import parsing
 from logtally.sources import files
 
@@ -12,9 +16,9 @@ def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "request_log", schema.RECORD_SCHEMA)
 
 
-def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of ``request_log`` that are valid requests."""
-    return parsing.valid_records(request_log(spark, data_dir))
+def requests(spark: SparkSession, data_dir: str, days: Sequence[date] = ()) -> DataFrame:
+    """The records of ``request_log`` that are valid requests: all, or those of some event days."""
+    return parsing.valid_records(request_log(spark, data_dir)).where(clock.is_on("ts", days))
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from logtally.plans.latency.jobs import merged_latency_percentiles
 from logtally.plans.storage.archive import Archive
 from logtally.plans.storage.incremental import CorrectableTimeline, LoadedTimeline, UserTotals
+from logtally.plans.users.jobs import rolling_distinct_users, user_daily_usage
 from logtally.sources import files, parquet, scratch
 from logtally.sources.merge_table import MergeTable
 from logtally.sources.staged_table import StagedTable
 from tests.support import (
     Crash,
+    as_records,
     assert_same_rows,
     at,
     crash_in,
@@ -21,6 +24,7 @@ from tests.support import (
     lines_frame,
     records_frame,
     request,
+    write_tables,
 )
 
 COUNTERS = "day int, n bigint"
@@ -189,6 +193,25 @@ def test_retention_can_be_stopped_and_repeated(archive, tmp_path, control_writes
     )
 
 
+@pytest.mark.parametrize(
+    "job", [merged_latency_percentiles, rolling_distinct_users, user_daily_usage]
+)
+def test_adding_a_day_needs_no_earlier_requests(spark, tmp_path, job):
+    rows = [
+        request(ts=at(hours=hour), user_id=f"u{hour % 5}", latency_ms=float(hour))
+        for hour in range(0, 48, 3)
+    ]
+    folders = {}
+    for name, part in {"both": rows, "first": rows[:8], "second": rows[7:]}.items():
+        (tmp_path / name).mkdir()
+        folders[name] = write_tables(tmp_path / name, request_log=as_records(part))
+
+    store = str(tmp_path / "store")
+    job(spark, folders["first"], store)
+    updated = job(spark, folders["second"], store, days=[date(2026, 5, 5)])
+    assert_same_rows(updated, job(spark, folders["both"]))
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (path, *_) = scratch.materialize(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
