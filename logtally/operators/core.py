@@ -102,14 +102,14 @@ def exact_service_health(requests: DataFrame) -> DataFrame:
 
 def user_totals(requests: DataFrame) -> DataFrame:
     """Requests, errors and MiB per user; those not signed in count as one. Accepts a stream."""
-    return requests.groupBy("user_id").agg(
-        *measures.request_counts(), F.round(measures.mebibytes_served(), 2).alias("mb")
-    )
+    served = measures.mebibytes_served().alias("mb")
+    return requests.groupBy("user_id").agg(*measures.request_counts(), served)
 
 
 def busiest(totals: DataFrame, limit: int = DEFAULT_TOP_USERS) -> DataFrame:
-    """The leading rows of ``user_totals``. Each task keeps its own best, so nothing is sorted."""
-    return totals.orderBy(F.desc("requests"), "user_id").limit(limit)
+    """The leading rows of ``user_totals``, rounded. Each task keeps only its own best."""
+    leaders = totals.orderBy(F.desc("requests"), "user_id").limit(limit)
+    return leaders.withColumn("mb", F.round("mb", 2))
 
 
 def top_users(requests: DataFrame, limit: int = DEFAULT_TOP_USERS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures
@@ -12,6 +12,7 @@ from logtally.operators.core import HEALTH_KEYS, TIMELINE_KEYS
 from logtally.operators.timelines import window_counts, with_event_day
 from logtally.schema import RECORD_SCHEMA, TIMELINE_SCHEMA, WINDOW_COUNTS_SCHEMA
 from logtally.sources.merge_table import MergeTable, replace_by_key
+from logtally.sources.scratch import cached
 from logtally.streaming.live_job import LiveJob, merge_updates
 
 
@@ -76,8 +77,8 @@ class ServiceHealth(WindowedJob):
 class IncidentAlerts(WindowedJob):
     """Alerts from typed records, in ``alerts``, which open on a spike and close on recovery.
 
-    A late row can move, merge or cancel alerts after it, so every batch derives them afresh from
-    the stored quarter-hour counts. Those are 96 rows per service and day.
+    A late row can move, merge or cancel the alerts after it. So those that had not closed before
+    a batch's earliest window are derived afresh from the stored quarter-hour counts.
     """
 
     schema = WINDOW_COUNTS_SCHEMA
@@ -93,13 +94,27 @@ class IncidentAlerts(WindowedJob):
         return window_counts(parsing.valid_records(stream), incidents.INCIDENT_WINDOW)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().write_batch(batch, batch_id)
-        alerts = incidents.incident_alerts(super().read())
-        self._alerts.merge(f"batch-{batch_id}", alerts, lambda stored, revised: revised)
+        with cached(batch):
+            changed_from = _earliest(batch, "window_start")
+            super().write_batch(batch, batch_id)
+        change = f"batch-{batch_id}"
+        if changed_from is not None and not self._alerts.has_applied(change):
+            self._revise(change, changed_from)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    def _revise(self, change: str, changed_from: Column) -> None:
+        is_settled = F.col("closed_at").isNotNull() & (F.col("closed_at") < changed_from)
+        opened = _earliest(self.read().where(~is_settled), "opened_at")
+        since = changed_from if opened is None else F.least(changed_from, opened)
+        recent = self._windows.read().where(F.col("event_day") >= clock.utc_date(since))
+        self._alerts.merge(
+            change,
+            incidents.incident_alerts(recent).where(~is_settled),
+            lambda stored, revised: stored.where(is_settled).unionByName(revised),
+        )
+
 
 class LateRequests(LiveJob):
     """A minute timeline whose windows close ``allowance`` after their end, from typed records.
@@ -143,3 +158,9 @@ class LateRequests(LiveJob):
     def _add(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
         both = stored.unionByName(counts)
         return both.groupBy("event_day", *TIMELINE_KEYS).agg(*measures.sums(*self._COUNTS))
+
+
+def _earliest(rows: DataFrame, column: str) -> Column | None:
+    """The least value of a timestamp column, as a literal; None if there are no rows."""
+    (instant,) = rows.agg(F.unix_micros(F.min(column))).first()
+    return None if instant is None else F.timestamp_micros(F.lit(instant))

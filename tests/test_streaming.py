@@ -139,6 +139,19 @@ def test_late_rows_revise_and_withdraw_alerts(spark, tmp_path):
     assert tuples(feed.deliver_records(window(1, 0, 28))) == []
 
 
+def test_alerts_from_earlier_days_are_kept_or_continued(spark, tmp_path):
+    def outage(service, day):
+        return [request(service=service, ts=at(days=day), status=500)] * 3
+
+    feed = Feed(spark, tmp_path, monitoring.IncidentAlerts)
+    recovered = [*outage("web", 0), *outage("web", 1), request(service="web", ts=at(days=2))]
+    feed.deliver_records(recovered + outage("api", 1))
+    assert_same_rows(
+        feed.deliver_records(outage("api", 5)),
+        [("web", at(), at(days=2), 6, 6), ("api", at(days=1), None, 6, 6)],
+    )
+
+
 def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     feed = Feed(spark, tmp_path, users.UserSessions)
     apart = [request(ts=at(minutes=-30)), request(ts=at(minutes=30)), request(ts=at(days=-9))]
