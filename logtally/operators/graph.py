@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.joins import lookup_joiner
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import materialize, release
 
 _ID_OVERHEAD_BYTES = 16
 
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not unsettled:
             return edges.withColumnRenamed("neighbour", "root")
         flatter = _small_star(_large_star(edges, node_table_bytes), node_table_bytes)
-        edges = materialize(flatter, "edges")
+        previous, edges = edges, materialize(flatter, "edges")
+        release(previous)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

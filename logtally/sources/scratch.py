@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from logtally.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -37,16 +40,43 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once, into a scratch Parquet table, and return that table.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, and lets each reader
     skip the columns and row groups it does not need.
     """
     spark = frame.sparkSession
-    path = files.child(scratch_folder(spark, label), "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    path = files.child(folder, "rows")
+    frame.write.parquet(path, compression=compression)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and nothing will read again; ignore any others."""
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            system, location = files.locate(table.sparkSession, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give a ``materialize`` for steps on the way: its tables are freed when the block ends."""
+    tables = []
+
+    def store(frame: DataFrame, label: str) -> DataFrame:
+        tables.append(materialize(frame, label))
+        return tables[-1]
+
+    try:
+        yield store
+    finally:
+        release(*tables)
 
 
 @contextmanager
