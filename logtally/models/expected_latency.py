@@ -2,54 +2,55 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures
 from logtally.functions.text import route_template
-from logtally.sources.scratch import cached
+from logtally.operators.joins import join_lookup
+from logtally.sources.scratch import materialize, workspace
 
-# The commonest traits get a factor each. Rarer and unseen ones leave the expectation as it is.
-MAX_TRAITS = 512
+# Each of these explains what those before it leave unexplained.
+FACTOR_KEYS = (("service",), ("route", "method"), ("status",), ("region",), ("route", "size"))
 
 _MAX_LOG_LATENCY = 700.0
 
 
-def predict_latency(records: DataFrame, cutoff: date, ridge: float = 1e-4) -> DataFrame:
+def predict_latency(records: DataFrame, cutoff: date, prior_requests: float = 10.0) -> DataFrame:
     """Train before ``cutoff``; from it on, give each record's ``latency_ms`` and ``expected_ms``.
 
-    Each trait of a request, such as its route, status or size class, multiplies the latency by
-    a factor. That is a linear model of the logarithm, solved in one pass over the distinct
-    combinations of traits. Only finite, positive latencies take part.
+    Each trait of a request, such as its route, status or size class, multiplies the latency by a
+    factor. Factors are tables that are joined, so there may be any number of routes. Each is drawn
+    toward 1 as if by ``prior_requests`` more requests, and is 1 for an unseen trait. Only finite,
+    positive latencies take part.
     """
     traits = {name: F.col(name) for name in ("service", "method", "region", "status")} | {
         "route": route_template(F.col("endpoint")),
         "size": F.floor(F.log2("bytes")),
     }
-    labels = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in traits]
 
     def described(period: Column) -> DataFrame:
         timed = records.where(period & measures.has_positive_latency())
         return timed.withColumns(traits).select("record_id", "latency_ms", *traits).distinct()
 
     in_training = F.col("ts") < clock.midnight(cutoff)
-    combinations = (
-        described(in_training)
-        .groupBy(*traits)
-        .agg(F.avg(F.log("latency_ms")).alias("label"), F.count("*").alias("weight"))
-        .select(F.array(*labels).alias("traits"), "label", "weight")
-    )
-    later = described(~in_training).withColumn("traits", F.array(*labels))
-    with cached(combinations):
-        lowest, highest = combinations.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            predicted = later.withColumn("prediction", F.lit(lowest or 0.0))
-        else:
-            encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
-            regression = LinearRegression(solver="normal", weightCol="weight", regParam=ridge)
-            predicted = Pipeline(stages=[encoder, regression]).fit(combinations).transform(later)
-    bounded = F.greatest(F.least("prediction", F.lit(_MAX_LOG_LATENCY)), F.lit(-_MAX_LOG_LATENCY))
-    return predicted.select("record_id", "latency_ms", F.exp(bounded).alias("expected_ms"))
+    sums = F.count("*").alias("requests"), F.sum(F.log("latency_ms")).alias("logs")
+    unexplained = F.sum(F.col("logs") - F.col("requests") * F.col("expected_log"))
+    effect = (unexplained / (F.sum("requests") + prior_requests)).alias("effect")
+    with workspace() as store:
+        fitted = store(described(in_training).groupBy(*traits).agg(*sums), "combinations")
+        overall = F.lit(fitted.agg(F.sum("logs") / F.sum("requests")).first()[0] or 0.0)
+        fitted = fitted.withColumn("expected_log", overall)
+        later = described(~in_training).withColumn("expected_log", overall)
+        for keys in FACTOR_KEYS:
+            effects = materialize(fitted.groupBy(*keys).agg(effect), "latency_effects")
+            fitted, later = (_add_effects(rows, effects, keys) for rows in (fitted, later))
+    limit = F.lit(_MAX_LOG_LATENCY)
+    expected = F.exp(F.greatest(F.least("expected_log", limit), -limit))
+    return later.select("record_id", "latency_ms", expected.alias("expected_ms"))
+
+
+def _add_effects(rows: DataFrame, effects: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    raised = F.col("expected_log") + F.coalesce("effect", F.lit(0.0))
+    joined = join_lookup(rows, effects, keys, "left")
+    return joined.withColumn("expected_log", raised).drop("effect")

@@ -2,28 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures
 from logtally.functions.clock import MINUTE
-from logtally.functions.text import route_template
+from logtally.functions.text import client_identity, route_template
 from logtally.models.logistic import fit_probability
-from logtally.operators.joins import join_lookup, join_on
-from logtally.operators.sequences import LookBack, with_look_backs
+from logtally.operators.joins import join_lookup
+from logtally.session import shuffle_partitions
 from logtally.sources.scratch import materialize
 
 LOOK_BACK_MINUTES = (3, 15, 60)
 
 # An incident may hit a whole service, or only one value of these within it.
-SLICES = ("region", "route", "user_agent")
+SLICES = ("region", "route", "client")
 
 # With little recent traffic, a service's rate is drawn toward the calm one, and a slice's
 # toward its service's, as if by this many more requests.
 CALM_ERROR_RATE = 0.01
 PRIOR_REQUESTS = 4
 
-_CELL_KEYS = ("window_start", "service", *SLICES)
+_BLOCK_MINUTES = 240
+_CELL_KEYS = ("minute", "service", *SLICES)
 _WHOLE_SERVICE = "all"
 
 
@@ -34,51 +35,57 @@ def predict_failure_risk(records: DataFrame, cutoff: date) -> DataFrame:
     own, so nothing about its outcome can leak in. Requests that share a minute, a service and
     all slices have the same evidence, and are trained on and scored as one weighted cell.
     """
-    cells = _calls(records).groupBy(*_CELL_KEYS).agg(*measures.request_counts())
-    evidence = materialize(_with_recent_counts(materialize(cells, "cells")), "evidence")
-    in_training = F.col("window_start") < clock.midnight(cutoff)
+    calls = materialize(_calls(records), "calls")
+    cells = calls.groupBy(*_CELL_KEYS).agg(*measures.request_counts())
+    evidence = materialize(_with_recent_counts(cells), "evidence")
+    in_training = F.col("minute") < clock.window_index(clock.midnight(cutoff), MINUTE)
     risk = fit_probability(
         evidence.where(in_training), _features(), F.col("errors"), F.col("requests")
     )
     risks = evidence.where(~in_training).select(*_CELL_KEYS, risk.alias("risk"))
-    later = _calls(records.where(F.col("ts") >= clock.midnight(cutoff)))
-    return join_lookup(later, risks, _CELL_KEYS).select(
+    return join_lookup(calls.where(~in_training), risks, _CELL_KEYS).select(
         "record_id", measures.is_error().cast("int").alias("is_error"), "risk"
     )
 
 
 def _calls(records: DataFrame) -> DataFrame:
     """Each record once, with its status and its cell."""
-    minute, route = clock.window_start("ts", MINUTE), route_template(F.col("endpoint"))
-    placed = records.withColumns({"window_start": minute, "route": route})
-    return placed.select("record_id", "status", *_CELL_KEYS).distinct()
+    cell = {
+        "minute": clock.window_index("ts", MINUTE),
+        "route": route_template(F.col("endpoint")),
+        "client": F.concat_ws("/", *client_identity(F.col("user_agent")).values()),
+    }
+    return records.withColumns(cell).select("record_id", "status", *_CELL_KEYS).distinct()
 
 
 def _with_recent_counts(cells: DataFrame) -> DataFrame:
-    """Add ``<scope>_requests_<minutes>`` and ``<scope>_errors_<minutes>`` to every cell."""
-    scopes = [_WHOLE_SERVICE, *SLICES]
-    cells = cells.withColumn(_WHOLE_SERVICE, F.lit(""))
-    timeline = (
-        cells.unpivot(["window_start", "service", "requests", "errors"], scopes, "scope", "value")
-        .groupBy("window_start", "service", "scope", "value")
-        .agg(*measures.sums("requests", "errors"))
-    )
-    trailing = {
-        f"{count}_{minutes}": LookBack(F.sum(count), since=minutes * MINUTE, until=MINUTE)
-        for minutes in LOOK_BACK_MINUTES
+    """Add ``<scope>_requests_<minutes>`` and ``<scope>_errors_<minutes>`` to every cell.
+
+    One shuffle deals out blocks of a service's time, each with a copy of the minutes before it.
+    Within a block, every scope is only another sort, and a count the difference of running sums.
+    """
+    own_block = F.floor(F.col("minute") / _BLOCK_MINUTES)
+    last_block = F.floor((F.col("minute") + max(LOOK_BACK_MINUTES)) / _BLOCK_MINUTES)
+
+    def until(count: str, scope: str, minutes_ago: int) -> Column:
+        keys = [] if scope == _WHOLE_SERVICE else [scope]
+        in_time = Window.partitionBy("service", "block", *keys).orderBy("minute")
+        so_far = F.sum(count).over(in_time.rangeBetween(Window.unboundedPreceding, -minutes_ago))
+        return F.coalesce(so_far, F.lit(0))
+
+    recent = {
+        f"{scope}_{count}_{minutes}": until(count, scope, 1) - until(count, scope, minutes + 1)
+        for scope in (_WHOLE_SERVICE, *SLICES)
         for count in ("requests", "errors")
+        for minutes in LOOK_BACK_MINUTES
     }
-    recent = with_look_backs(timeline, ["service", "scope", "value"], trailing).fillna(0)
-    recent = materialize(recent.drop("requests", "errors"), "recent_counts")
-    for scope in scopes:
-        lookup = recent.where(F.col("scope") == scope).select(
-            "window_start",
-            "service",
-            F.col("value").alias(scope),
-            *[F.col(name).alias(f"{scope}_{name}") for name in trailing],
-        )
-        cells = join_on(cells, lookup, ["window_start", "service", scope], "left")
-    return cells.drop(_WHOLE_SERVICE)
+    return (
+        cells.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .repartition(shuffle_partitions(cells.sparkSession), "service", "block")
+        .withColumns(recent)
+        .where(F.col("block") == own_block)
+        .drop("block")
+    )
 
 
 def _features() -> list[Column]:

@@ -11,9 +11,12 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from logtally.session import broadcast_bytes, task_rows
 from logtally.sources.scratch import materialize
 
-# A key outside the N most frequent holds less than 1/N of the rows, and needs no splitting.
-MAX_SPLIT_KEYS = 10_000
+# Frequent keys are listed by their hash, folded into so many slots, which bounds the broadcast
+# list. Another key in a listed slot is split needlessly, but no frequent key is ever left whole.
+KEY_SLOTS = 2**21
 
+# Frequencies are estimated from about this many rows for each task's worth of them.
+_PROBES_PER_TASK = 400
 _BYTES_PER_FIELD = 16
 
 
@@ -48,19 +51,22 @@ def lookup_joiner(
     if lookup_bytes <= broadcast_bytes(rows.sparkSession):
         return lambda lookup, how: join_on(rows, F.broadcast(lookup), keys, how)
 
-    frequent = _frequent_keys(rows, keys)
+    # Equal values of different types hash differently, so both sides use the rows' types.
+    typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    slot = F.pmod(F.xxhash64(*typed), F.lit(KEY_SLOTS))
+    frequent = _slot_splits(rows, keys, slot)
     splits = F.coalesce("_splits", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        listed = side.withColumn("_slot", slot).join(frequent, "_slot", "left")
+        return listed.withColumn("_salt", salt).drop("_slot", "_splits")
+
     # The partition number separates identical rows. Unlike a random number or a row counter,
     # it is the same when a lost task runs again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
-    salted = join_on(rows, frequent, keys, "left").withColumn("_salt", salt).drop("_splits")
+    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits))
 
     def join(lookup: DataFrame, how: str) -> DataFrame:
-        copies = (
-            join_on(lookup, frequent, keys, "left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), splits - 1)))
-            .drop("_splits")
-        )
+        copies = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), splits - 1)))
         return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
     return join
@@ -80,9 +86,15 @@ def _field_bytes(value: Column, kind: object) -> Column:
     return F.lit(_BYTES_PER_FIELD)
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and how many tasks each needs."""
-    needed = F.ceil(F.count("*") / task_rows(rows.sparkSession)).alias("_splits")
-    frequent = rows.groupBy(*keys).agg(needed).where(F.col("_splits") > 1)
-    largest = frequent.orderBy(F.desc("_splits")).limit(MAX_SPLIT_KEYS)
-    return F.broadcast(materialize(largest, "frequent_keys"))
+def _slot_splits(rows: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
+    """The slots of keys with too many rows for one task, and how many tasks each needs.
+
+    An estimate will do, since it only decides where rows meet. It spares a shuffle of every key.
+    """
+    per_task = task_rows(rows.sparkSession)
+    share = min(_PROBES_PER_TASK / per_task, 1.0)
+    at_most = (F.col("count") + 5 * F.sqrt(F.col("count") * (1 - share))) / share
+    probes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    needs = probes.where(at_most > per_task).groupBy(slot.alias("_slot"))
+    needs = needs.agg(F.max(F.ceil(at_most / per_task)).alias("_splits"))
+    return F.broadcast(materialize(needs, "frequent_keys"))

@@ -28,7 +28,7 @@ def latency_timeline(
     """Approximate p50, p95 and p99, and the exact maximum, per service and window."""
     percentiles = measures.latency_percentiles("latency_ms", accuracy)
     return (
-        for_sketching(timed(requests))
+        timed(requests)
         .groupBy(clock.window_start("ts", length).alias("window_start"), "service")
         .agg(
             F.count("*").alias("samples"),

@@ -12,22 +12,20 @@ from pyspark.sql import functions as F
 
 from logtally.functions.measures import is_finite
 from logtally.operators.joins import join_lookup
-from logtally.session import task_rows
-from logtally.sources.scratch import materialize
-
-# Every scan task sends one sketch per group to the task that merges them.
-MAX_SKETCH_TASKS = 8192
+from logtally.session import sketch_tasks, task_rows
+from logtally.sources.scratch import materialize, release
 
 _CELLS_PER_LOG_UNIT = 64
 _CELLS_PER_BRACKET = 4096
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Bound how many partial sketches one group's final task merges, whatever the input size.
+    """Bound how many partial sketches of ``percentile_approx`` a group's final task merges.
 
-    A huge scan is run as fewer, longer tasks. No row moves, and a smaller scan is unchanged.
+    Spark cannot merge those in two steps. So a scan with far more splits than the cluster has
+    cores is run as fewer, longer tasks. No row moves, and a smaller scan is unchanged.
     """
-    return rows.coalesce(MAX_SKETCH_TASKS)
+    return rows.coalesce(sketch_tasks(rows.sparkSession))
 
 
 def nearest_rank(percent: Column | int) -> Column:
@@ -79,7 +77,8 @@ def values_at_ranks(
     brackets = materialize(_first_brackets(values, keys, ranks), "brackets")
     while not brackets.where(is_crowded).isEmpty():
         narrower = subdivide(brackets, F.floor(place_in_bracket * _CELLS_PER_BRACKET))
-        brackets = materialize(narrower, "brackets")
+        previous, brackets = brackets, materialize(narrower, "brackets")
+        release(previous)
 
     found = [F.max(F.when(F.col("_target") == name, F.col("_low"))).alias(name) for name in ranks]
     return subdivide(brackets, F.col("_value")).groupBy(*keys, "samples").agg(*found)

@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logtally.functions import clock
 from logtally.session import shuffle_partitions
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import Store, materialize
 
 _LOOK_BACKS_PER_BLOCK = 24
 
@@ -85,20 +86,24 @@ def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_positions(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+def with_positions(
+    rows: DataFrame, order: Sequence[str], store: Store = materialize
+) -> tuple[DataFrame, int]:
     """Number all rows 0, 1, 2, ... in ``order`` as ``position``; also give how many there are.
 
     Each sorted partition counts its own rows, and is then offset by the sizes of those before
     it. Only these sizes, one row per shuffle partition, meet in one place.
     """
     placed = sort_evenly(rows, order).withColumn("_part", F.spark_partition_id())
-    placed = materialize(placed, "sorted")
+    placed = store(placed, "sorted")
     parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.min("place").alias("first"))
-    before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
-    offsets = parts.select("_part", (before - F.col("first")).alias("_offset"))
+    parts = parts.toArrow().sort_by("_part")
+    sizes = parts["size"].to_numpy()
+    shifts = sizes.cumsum() - sizes - parts["first"].to_numpy()
+    offsets = pa.table({"_part": parts["_part"], "_offset": shifts})
     numbered = (
-        placed.join(F.broadcast(offsets), "_part")
+        placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_part")
         .withColumn("position", F.col("place") + F.col("_offset"))
         .drop("_part", "_offset", "place")
     )
-    return numbered, placed.count()
+    return numbered, int(sizes.sum())

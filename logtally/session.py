@@ -1,11 +1,14 @@
 """Session defaults for the command line, and the settings that the library reads."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES_SETTING = "spark.logtally.broadcastBytes"
 TASK_ROWS_SETTING = "spark.logtally.taskRows"
+SKETCH_TASKS_SETTING = "spark.logtally.sketchTasks"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,3 +50,20 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """How many rows of a single key one task may take before that key is split."""
     return int(spark.conf.get(TASK_ROWS_SETTING, "1000000"))
+
+
+def sketch_tasks(spark: SparkSession) -> int:
+    """In how many tasks at most approximate percentiles are gathered. It follows the cluster."""
+    width = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return int(spark.conf.get(SKETCH_TASKS_SETTING, str(4 * width)))
+
+
+def reach_workers(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this library from a checkout in any folder.
+
+    On a cluster the library is installed on the executors, or sent with ``--py-files``.
+    """
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

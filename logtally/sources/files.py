@@ -1,7 +1,11 @@
 """Small control files and folder listings, through the session's Hadoop file systems."""
 
 import json
+from string import punctuation
+from typing import BinaryIO
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +20,23 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """``locate`` for Python workers, which have no JVM: the ``pyarrow`` file system and path."""
+    return FileSystem.from_uri(quote(uri, safe=punctuation).replace("s3a://", "s3://", 1))
+
+
+def open_uri(uri: str) -> BinaryIO:
+    """Open a file for reading in a Python worker, as it is stored."""
+    system, path = locate_in_task(uri)
+    return system.open_input_stream(path, compression=None, buffer_size=2**23)
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path as the full URI that it means to this session."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)
@@ -28,6 +49,12 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return system.exists(location) and system.listStatusIterator(location).hasNext()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     system, location = locate(spark, folder)

@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import atexit
+import gc
 import shutil
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from logtally.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -64,8 +67,17 @@ def release(*tables: DataFrame) -> None:
             system.cancelDeleteOnExit(location)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark drop the files of shuffles that no frame refers to any more.
+
+    It does so only after a garbage collection, which an idle application may put off for long.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
-def workspace() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def workspace() -> Iterator[Store]:
     """Give a ``materialize`` for steps on the way: its tables are freed when the block ends."""
     tables = []
 

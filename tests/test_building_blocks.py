@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import HOUR
-from logtally.operators import percentiles, sequences
+from logtally.operators import joins, percentiles, sequences, sketches
 from logtally.operators.graph import connected_components
 from logtally.operators.joins import join_lookup, measure_bytes
-from logtally.session import BROADCAST_BYTES_SETTING
-from tests.support import assert_same_rows, at, frame, settings, tuples
+from logtally.session import BROADCAST_BYTES_SETTING, SKETCH_TASKS_SETTING, TASK_ROWS_SETTING
+from tests.support import assert_same_rows, at, frame, records_frame, request, settings, tuples
 
 _CHANCE = random.Random(3)
 GROUPS = {
@@ -81,6 +81,48 @@ def test_salting_spreads_even_identical_rows(spark, as_if_huge):
     assert len(tasks) == 3 and tasks.total() == 3000
 
 
+def test_every_frequent_key_is_salted_however_few_slots_list_them(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_SLOTS", 4)
+    rows = spark.range(30_000).select((F.col("id") % 100).alias("key"), "id")
+    lookup = spark.range(100).select(F.col("id").cast("int").alias("key"))
+    tasks = join_lookup(rows, lookup, ["key"]).select("key", F.spark_partition_id())
+    assert len(tuples(tasks)) == 30_000 and len(set(tuples(tasks))) == 100 * 3
+
+
+def test_frequent_keys_are_found_from_a_few_rows(spark, as_if_huge):
+    rows = spark.range(300_000).select(F.greatest("id", F.lit(150_000)).alias("key"), "id")
+    with settings(spark, {TASK_ROWS_SETTING: 10_000}):
+        joined = join_lookup(rows, spark.range(150_000, 150_002).toDF("key"), ["key"])
+    assert len(set(tuples(joined.select("key", F.spark_partition_id())))) == 3 + 1
+
+
+def test_the_tasks_that_gather_sketches_follow_the_cluster(spark):
+    def tasks(splits):
+        return percentiles.for_sketching(spark.range(9, numPartitions=splits)).rdd.getNumPartitions()
+
+    assert (tasks(20), tasks(20_000)) == (20, 32)
+    with settings(spark, {"spark.sql.shuffle.partitions": 4000}):
+        assert tasks(20_000) == 16_000
+    with settings(spark, {SKETCH_TASKS_SETTING: 5}):
+        assert tasks(20) == 5
+
+
+@pytest.mark.parametrize(
+    "estimate",
+    [
+        sketches.approx_distinct_users,
+        lambda rows: sketches.rolling_distinct_users(sketches.hourly_user_summaries(rows)),
+        lambda rows: sketches.month_to_date_percentiles(sketches.daily_latency_summaries(rows)),
+    ],
+)
+def test_sketches_merged_in_branches_give_the_same_estimates(spark, monkeypatch, estimate):
+    rows = [request(user_id=f"u{n % 70}", latency_ms=float(n), status=n) for n in range(520)]
+    rows = records_frame(spark, rows).repartition(6)
+    in_one_branch = tuples(estimate(rows))
+    monkeypatch.setattr(sketches, "_TASKS_PER_BRANCH", 2)
+    assert_same_rows(estimate(rows), in_one_branch)
+
+
 def test_size_is_measured_uncompressed(spark):
     table = spark.range(100).select(F.repeat(F.lit("x"), 10_000).alias("text"))
     assert 1_000_000 <= measure_bytes(table) <= 1_100_000

@@ -176,6 +176,14 @@ def test_expected_latency_beats_the_service_average(spark, sample_dir, sample):
     assert math.sqrt((misses**2).mean()) <= 0.85 * math.sqrt((naive**2).mean())
 
 
+def test_rare_paths_do_not_crowd_out_busy_routes(spark):
+    busy = [request(endpoint="/slow", latency_ms=2000.0), request(endpoint="/fast", latency_ms=5.0)]
+    rare = [request(endpoint=f"/probe{n}", status=404, latency_ms=1.0) for n in range(5000)]
+    later = [row | {"ts": CUTOFF} for row in busy]
+    result = table(predict_latency(records_frame(spark, busy * 5000 + rare + later), CUTOFF.date()))
+    assert sorted(result.expected_ms) == pytest.approx([5, 2000], rel=0.05)
+
+
 def test_expected_latency_ignores_later_latencies(sample):
     timed = sample.where(F.col("latency_ms").between(0.001, 1e9))
     altered = changed_from(timed, CUTOFF, latency_ms=1.0)
