@@ -1,6 +1,6 @@
 """The delivered log files: what is in them, how late they come, and how they overlap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures
@@ -27,52 +27,73 @@ def shard_accounting(classified: DataFrame, shards: DataFrame) -> DataFrame:
     )
 
 
+def file_accounting(classified: DataFrame) -> DataFrame:
+    """Line counts per ``source_file``, whether it is ``damaged``, and any ``fragment`` it ends in."""
+    broke_off = F.col("outcome") == parsing.BROKEN_OFF
+    fragment = F.first(F.when(broke_off & (F.col("raw_line") != ""), F.col("raw_line")), True)
+    counts = classified.groupBy("source_file").agg(
+        F.bool_or(broke_off).alias("damaged"), *parsing.line_counts()
+    )
+    fragments = classified.where(broke_off).groupBy("source_file").agg(fragment.alias("fragment"))
+    return counts.join(fragments, "source_file", "left")
+
+
 def collector_freshness(requests: DataFrame, shards: DataFrame) -> DataFrame:
-    """Per collector and day of delivery, how old requests were when their file arrived.
+    """Per event day and collector, how old requests were on delivery, and when the last arrived.
 
-    Requests are summed up per file first, so the join sees one row per file on either side.
+    A file that was sent again counts only by its replacement. Files that ``shards`` does not list
+    count under a null collector, without an age. Requests are summed up per file and day first.
     """
     minute = clock.micros(MINUTE)
-    files = requests.groupBy("shard_id").agg(
+    files = requests.groupBy("shard_id", clock.utc_date("ts").alias("event_day")).agg(
         F.count("*").alias("requests"),
         F.avg(F.unix_micros("ts").cast("decimal(19, 0)")).alias("mean_instant"),
         F.min("ts").alias("oldest"),
     )
+    replaced = shards.select(F.col("replaces_shard_id").alias("shard_id"))
     mean_age = (F.unix_micros("delivered_at") - F.col("mean_instant")).cast("double") / minute
+    dated = F.when(F.col("delivered_at").isNotNull(), F.col("requests"))
     return (
-        files.join(shards, "shard_id")
-        .groupBy(clock.utc_date("delivered_at").alias("delivered_day"), "collector")
+        files.join(replaced, "shard_id", "anti")
+        .join(shards, "shard_id", "left")
+        .groupBy("event_day", "collector")
         .agg(
             F.count("*").alias("shards"),
             *measures.sums("requests"),
-            (F.sum(mean_age * F.col("requests")) / F.sum("requests")).alias("mean_age_minutes"),
+            (F.sum(mean_age * dated) / F.sum(dated)).alias("mean_age_minutes"),
             F.max(clock.micros_between("oldest", "delivered_at") / minute).alias("max_age_minutes"),
+            F.max("delivered_at").alias("last_delivered_at"),
         )
     )
 
 
-def shard_overlap(classified: DataFrame) -> DataFrame:
-    """How many of a file's distinct valid lines first came in each other file.
+def shard_overlap(classified: DataFrame, shards: DataFrame) -> DataFrame:
+    """How many of a file's distinct valid lines, and what share, first came in each other file.
 
-    A large overlap shows a re-sent file, whether or not it was declared as one. A line is
-    credited to the lowest ``shard_id`` that has it, so files are never compared pair by pair,
-    and only a digest of each line is shuffled.
+    A large share shows a re-sent file, and ``declared`` says whether it was announced as the
+    replacement of that file. A line is credited to the earliest delivery that has it, unlisted files
+    last, so files are never compared pair by pair, and only a digest of each line is shuffled.
     """
-    sightings = materialize(
-        classified.where(F.col("outcome") == parsing.OK)
-        .select("shard_id", F.unhex(F.sha2("raw_line", 256)).alias("digest"))
-        .distinct(),
-        "line_digests",
+    digests = classified.where(F.col("outcome") == parsing.OK).select(
+        "shard_id", F.unhex(F.sha2("raw_line", 256)).alias("digest")
     )
+    sightings = materialize(digests.distinct(), "line_digests")
+    arrival = F.struct(F.isnull("delivered_at"), "delivered_at", "shard_id")
     repeated = materialize(
-        sightings.groupBy("digest")
-        .agg(F.min("shard_id").alias("first_shard_id"), F.count("*").alias("shards"))
+        join_lookup(sightings, shards.select("shard_id", "delivered_at"), ["shard_id"], "left")
+        .groupBy("digest")
+        .agg(F.min(arrival)["shard_id"].alias("first_shard_id"), F.count("*").alias("shards"))
         .where(F.col("shards") > 1),
         "repeated_lines",
     )
     return (
-        join_lookup(sightings, repeated.drop("shards"), ["digest"])
-        .where(F.col("shard_id") != F.col("first_shard_id"))
+        join_lookup(sightings, repeated.drop("shards"), ["digest"], "left")
         .groupBy("shard_id", "first_shard_id")
         .agg(F.count("*").alias("shared_lines"))
+        .withColumn("valid_lines", F.sum("shared_lines").over(Window.partitionBy("shard_id")))
+        .where(F.col("shard_id") != F.col("first_shard_id"))
+        .withColumn("shared_pct", measures.percent(F.col("shared_lines"), F.col("valid_lines")))
+        .join(shards.select("shard_id", "replaces_shard_id"), "shard_id", "left")
+        .withColumn("declared", F.col("replaces_shard_id").eqNullSafe(F.col("first_shard_id")))
+        .drop("replaces_shard_id")
     )

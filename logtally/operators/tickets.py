@@ -23,9 +23,7 @@ def covered_by_tickets(rows: DataFrame, tickets: DataFrame, time: str = "ts") ->
     days after the last ticket's start share one entry, which gives open tickets a finite list.
     """
     not_ended = F.col("ended_at").isNull()
-    usable = tickets.dropna(subset=["service", "started_at"]).where(
-        not_ended | (F.col("started_at") < F.col("ended_at"))
-    )
+    usable = _usable(tickets)
     start_day = clock.window_index("started_at", DAY)
     bounds = usable.agg(F.min(start_day), F.max(start_day)).first()
     first_day, last_day = (F.lit(day or 0) for day in bounds)
@@ -92,19 +90,19 @@ def incident_suspects(
 
 
 def detection_delays(requests: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Per ticket, when a bad window first ended while it ran, which is when an alert could fire.
+    """Per ticket, the end of the first bad window that overlaps it, when an alert could fire.
 
     ``detected_at`` is null for what error rates miss: slowdowns, silences and false alarms.
     """
-    alarms = (
-        window_counts(requests, INCIDENT_WINDOW)
-        .where(is_bad_window())
-        .select("service", clock.shift("window_start", INCIDENT_WINDOW).alias("ts"))
-    )
+    alarms = window_counts(requests, INCIDENT_WINDOW).where(is_bad_window())
+    # A window overlaps a ticket if it starts before its end, and no earlier than its first window.
+    first_window = clock.window_start("started_at", INCIDENT_WINDOW)
+    widened = _usable(tickets).withColumn("started_at", first_window)
+    detected_at = clock.shift(F.min("window_start"), INCIDENT_WINDOW)
     detections = (
-        covered_by_tickets(alarms, tickets)
+        covered_by_tickets(alarms, widened, "window_start")
         .groupBy("ticket_id")
-        .agg(F.count("*").alias("bad_windows"), F.min("ts").alias("detected_at"))
+        .agg(F.count("*").alias("bad_windows"), detected_at.alias("detected_at"))
     )
     delay = clock.micros_between("started_at", "detected_at") / clock.micros(MINUTE)
     return (
@@ -113,3 +111,9 @@ def detection_delays(requests: DataFrame, tickets: DataFrame) -> DataFrame:
         .fillna({"bad_windows": 0})
         .withColumn("minutes_to_detect", delay)
     )
+
+
+def _usable(tickets: DataFrame) -> DataFrame:
+    """The tickets that name a service and a stretch of time, which may be open."""
+    lasts = F.col("ended_at").isNull() | (F.col("started_at") < F.col("ended_at"))
+    return tickets.dropna(subset=["service", "started_at"]).where(lasts)

@@ -85,14 +85,15 @@ def rate_limit_impact(requests: DataFrame, limits: Sequence[int] = RATE_LIMITS)
     """Per candidate limit on a user's requests in a clock minute, what it would have refused.
 
     Minutes that are under every limit, which is nearly all, are dropped before the second shuffle.
-    A limit that refuses nothing has no row.
+    A limit that refuses nothing has a row of zeros.
     """
     refused = F.col("requests") - F.col("limit_per_minute")
-    return (
+    candidates = F.explode(F.lit(sorted(set(limits))).cast("array<int>")).alias("limit_per_minute")
+    impact = (
         signed_in(requests)
         .groupBy("user_id", clock.window_index("ts", MINUTE))
         .agg(F.count("*").alias("requests"))
-        .withColumn("limit_per_minute", F.explode(F.lit(sorted(set(limits)))))
+        .select("user_id", "requests", candidates)
         .where(refused > 0)
         .groupBy("limit_per_minute")
         .agg(
@@ -101,3 +102,5 @@ def rate_limit_impact(requests: DataFrame, limits: Sequence[int] = RATE_LIMITS)
             F.count_distinct("user_id").alias("users"),
         )
     )
+    every_limit = requests.sparkSession.range(1).select(candidates)
+    return every_limit.join(impact, "limit_per_minute", "left").fillna(0)

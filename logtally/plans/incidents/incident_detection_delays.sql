@@ -11,6 +11,7 @@ tickets AS (
 SELECT ticket_id, t.service, started_at, count(raised_at) AS bad_windows,
     min(raised_at) AS detected_at, epoch(detected_at - started_at) / 60 AS minutes_to_detect
 FROM tickets t LEFT JOIN alarms a
-    ON a.service = t.service AND raised_at >= started_at
-        AND (ended_at IS NULL OR raised_at < ended_at)
+    ON a.service = t.service
+        AND greatest(raised_at - INTERVAL 15 MINUTE, started_at) < least(raised_at, ended_at)
+        AND started_at IS NOT NULL
 GROUP BY 1, 2, 3

@@ -39,6 +39,8 @@ def as_if_huge(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A week of sample logs, about 36,000 records and 15,000 raw lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
