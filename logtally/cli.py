@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 
 from logtally.plans.catalog import all_jobs
 from logtally.plans.core.batch_run import RunSettings, run_on_files
+from logtally.plans.core.comparison import compare_runs
+from logtally.plans.storage.archive import FILE_ROWS, Archive
+from logtally.plans.storage.erasure import erase_accounts
+from logtally.plans.storage.importing import import_folder
 from logtally.session import build_session
-from logtally.sources import synthetic
 from logtally.sources.parquet import publish
 from logtally.sources.scratch import CHECKPOINT_SETTING
 from logtally.streaming import ingest, monitoring, users
@@ -54,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="logtally", description=__doc__)
+    parser = argparse.ArgumentParser("logtally", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True)
     defaults = RunSettings()
 
@@ -65,14 +68,22 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--accuracy", type=int, default=defaults.accuracy, help="1 / rank error")
     run.add_argument("--exact", action="store_true", help="exact, unrounded percentiles")
 
-    generate = _add_command(commands, "generate", "Write a synthetic corpus.", _generate)
-    generate.add_argument("--count", type=int, default=1_000_000, help="number of lines")
-    generate.add_argument("--parts", type=int, default=synthetic.DEFAULT_SHARDS, help="shards")
-    generate.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
-    generate.add_argument(
-        "--malformed", type=float, default=synthetic.DEFAULT_MALFORMED, help="share of broken lines"
-    )
-    generate.add_argument("--gzip", action="store_true", help="compress the shards")
+    load = _add_command(commands, "import", "Add JSON-lines files to the stored tables.", _import)
+    load.add_argument("--input", required=True, help="folder of plain or gzipped shards")
+
+    compare = _add_command(commands, "compare", "List what differs between two runs.", _compare)
+    compare.add_argument("--old", required=True, help="output folder of one run")
+    compare.add_argument("--new", required=True, help="output folder of another")
+
+    archive_help = "Maintain the archive that lies in --output."
+    archive = commands.add_parser("archive", help=archive_help, description=archive_help)
+    tasks = archive.add_subparsers(dest="task", required=True)
+    retain = _add_command(tasks, "retain", "Shrink old days to hourly totals.", _retain)
+    retain.add_argument("--cutoff", required=True, type=date.fromisoformat, help="first day to keep")
+    compact = _add_command(tasks, "compact", "Merge small files, in order of time.", _compact)
+    compact.add_argument("--file-rows", type=int, default=FILE_ROWS, help="most rows in a file")
+    erase = _add_command(tasks, "erase", "Erase accounts, also from the quarantine.", _erase)
+    erase.add_argument("accounts", nargs="+", help="user ids, or @FILE with one on each line")
 
     stream = _add_command(commands, "stream", "Keep a table current as files arrive.", _stream)
     stream.add_argument("name", choices=LIVE_JOBS)
@@ -126,10 +137,24 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(run_on_files(spark, args.input, args.output, settings), indent=2))
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    synthetic.write_corpus(
-        spark, args.output, args.count, args.parts, args.seed, args.malformed, args.gzip
-    )
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"imported {import_folder(spark, args.input, args.output)} new files")
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish(compare_runs(spark, args.old, args.new), "run_comparison", args.output).show()
+
+
+def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    print("shrunk:", *Archive(spark, args.output).apply_retention(args.cutoff))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    print("compacted:", *Archive(spark, args.output).compact(args.file_rows))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    erase_accounts(spark, args.output, args.accounts).show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

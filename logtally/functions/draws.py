@@ -4,10 +4,8 @@
 a task is retried. A hash of the key does neither.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +23,6 @@ class Draws:
         bits = F.xxhash64(F.lit(f"{self.seed}/{name}"), F.xxhash64(self.key))
         return F.shiftrightunsigned(F.xxhash64(bits), 11) / float(2**53)
 
-    def normal(self, name: str) -> Column:
-        """A standard normal value, by the Box-Muller transform."""
-        radius = F.sqrt(-2 * F.log(1 - self.uniform(f"{name}/radius")))
-        return radius * F.cos(2 * math.pi * self.uniform(f"{name}/angle"))
-
     def integer(self, name: str, low: int, high: int) -> Column:
         """A whole number from ``low`` to ``high``, both included."""
         return F.floor(self.uniform(name) * (high - low + 1)) + low
@@ -37,13 +30,3 @@ class Draws:
     def choice(self, name: str, values: Sequence[object]) -> Column:
         """One of ``values``, each as likely as the others."""
         return F.lit(list(values))[self.integer(name, 0, len(values) - 1).cast("int")]
-
-    def weighted_index(self, name: str, weights: Sequence[float]) -> Column:
-        """A zero-based position in ``weights``, as likely as its share of their sum."""
-        draw = self.uniform(name) * sum(weights)
-        passed = [(draw >= bound).cast("int") for bound in accumulate(weights[:-1])]
-        return sum(passed, F.lit(0))
-
-    def weighted_choice(self, name: str, weights: dict[object, float]) -> Column:
-        """One of the keys of ``weights``, as likely as its share of their sum."""
-        return F.lit(list(weights))[self.weighted_index(name, list(weights.values()))]

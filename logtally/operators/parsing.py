@@ -18,6 +18,8 @@ MISSING_TS = "missing_ts"
 MISSING_STATUS = "missing_status"
 BAD_TS = "bad_ts"
 REJECT_REASONS = (CORRUPT, MISSING_TS, MISSING_STATUS, BAD_TS)
+# Not a line, but the fragment at which a damaged file ends. It is quarantined even if it parses.
+BROKEN_OFF = "broken_off"
 
 UNPARSED = "_unparsed"
 
@@ -47,6 +49,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     A line that is not ``ok`` gets the first that applies of ``blank``, ``corrupt`` (no JSON
     object, or a wrongly typed number field), ``missing_ts``, ``missing_status`` and ``bad_ts``.
+    If the lines come from files, a row with ``broke_off`` set is ``broken_off`` whatever it holds.
     """
     # A generator runs once per row. As plain columns, both parses would be copied into every
     # filter that is later pushed down past them.
@@ -62,8 +65,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("status").isNull(), MISSING_STATUS)
         .otherwise(BAD_TS)
     )
+    if "broke_off" in lines.columns:
+        outcome = F.when(F.col("broke_off"), BROKEN_OFF).otherwise(outcome)
     return parsed.withColumns({"outcome": outcome, "ts": F.col("event_time")}).drop(
-        UNPARSED, "event_time"
+        UNPARSED, "event_time", "broke_off"
     )
 
 
@@ -85,8 +90,8 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 
 def is_rejected() -> Column:
-    """True for a classified line that is neither valid nor blank."""
-    return F.col("outcome").isin(*REJECT_REASONS)
+    """True for a classified line that is neither valid nor blank, and for a fragment."""
+    return F.col("outcome").isin(*REJECT_REASONS, BROKEN_OFF)
 
 
 def rejected_lines(classified: DataFrame, *origin: Column | str) -> DataFrame:
@@ -104,9 +109,9 @@ def without_valid_text(classified: DataFrame) -> DataFrame:
 def line_counts() -> list[Column]:
     """Aggregates that count classified lines. Each class is counted, none is a remainder."""
     return [
-        F.count("*").alias("physical_lines"),
+        F.count_if(F.col("outcome") != BROKEN_OFF).alias("physical_lines"),
         F.count_if(F.col("outcome") == OK).alias("rows_parsed"),
-        F.count_if(is_rejected()).alias("rows_rejected"),
+        F.count_if(F.col("outcome").isin(*REJECT_REASONS)).alias("rows_rejected"),
         F.count_if(F.col("outcome") == BLANK).alias("skipped_by_reader"),
     ]
 
@@ -117,9 +122,9 @@ def reject_rate_pct() -> Column:
     return F.round(percent(unusable, F.greatest("physical_lines", F.lit(1))), 3)
 
 
-def account_for_lines(classified: DataFrame) -> DataFrame:
+def account_for_lines(classified: DataFrame, *extra: Column) -> DataFrame:
     """One row that reconciles the physical lines with the parsed, rejected and blank ones."""
     accounted = F.col("rows_parsed") + F.col("rows_rejected") + F.col("skipped_by_reader")
-    return classified.agg(*line_counts()).withColumns(
+    return classified.agg(*line_counts(), *extra).withColumns(
         {"unaccounted": F.col("physical_lines") - accounted, "reject_rate_pct": reject_rate_pct()}
     )

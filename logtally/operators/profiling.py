@@ -1,7 +1,6 @@
-"""The health of the feeds themselves: fields, delays, hot keys and overall shape."""
+"""The health of the feeds themselves: fields, delays and hot keys."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,32 +131,3 @@ def key_skew_profile(requests: DataFrame) -> DataFrame:
             F.sum(F.when(size == 1, groups).otherwise(0)).alias("single_request_groups"),
         )
     )
-
-
-def traffic_shapes(corpora: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named set of requests, with the traits that decide how hard it is to process."""
-    named = [
-        requests.select(F.lit(name).alias("corpus"), "endpoint", "status", "latency_ms")
-        for name, requests in corpora.items()
-    ]
-    log_latency = F.when(measures.has_positive_latency(), F.log("latency_ms"))
-    mean, mean_square = (F.try_divide(F.sum(name), F.sum("timed")) for name in ("logs", "squares"))
-    return (
-        reduce(DataFrame.unionByName, named)
-        .groupBy("corpus", "endpoint")
-        .agg(
-            *measures.request_counts(),
-            F.count(log_latency).alias("timed"),
-            F.sum(log_latency).alias("logs"),
-            F.sum(log_latency * log_latency).alias("squares"),
-        )
-        .groupBy("corpus")
-        .agg(
-            *measures.sums("requests"),
-            F.count("*").alias("endpoints"),
-            measures.percent(F.max("requests"), F.sum("requests")).alias("top_endpoint_pct"),
-            measures.percent(F.sum("errors"), F.sum("requests")).alias("error_rate_pct"),
-            F.exp(mean).alias("geometric_mean_ms"),
-            F.sqrt(F.abs(mean_square - mean * mean)).alias("log_latency_sigma"),
-        )
-    )

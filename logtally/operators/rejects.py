@@ -7,7 +7,7 @@ from logtally.functions import measures
 from logtally.functions.clock import parse_event_time
 from logtally.functions.text import DOUBLE_QUOTED, json_members
 from logtally.operators.joins import join_lookup
-from logtally.operators.parsing import CORRUPT, UNPARSED, parse_object
+from logtally.operators.parsing import BAD_TS, CORRUPT, UNPARSED, parse_object
 from logtally.schema import LOG_FIELD_TYPES, LOG_FIELDS
 from logtally.sources.scratch import materialize
 
@@ -17,22 +17,21 @@ QUOTED_NUMBERS = {"status": r"-?\d++", "latency_ms": r"-?\d++(?:\.\d++)?", "byte
 _NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:?\d\d)?"
 _TEXT_FIELDS = "|".join(name for name, kind in LOG_FIELD_TYPES.items() if kind == "string")
+_SOUND_TIME = rf'"ts"\s*+:\s*+"{_TIME}"'
 _SOUND_MEMBER = "|".join(
     [
-        rf'"ts"\s*+:\s*+"{_TIME}"',
         rf'"(?:{_TEXT_FIELDS})"\s*+:\s*+(?:{DOUBLE_QUOTED}|{_NUMBER}|null)',
         r'"status"\s*+:\s*+-?\d{1,9}+',
         r'"bytes"\s*+:\s*+(?:-?\d{1,18}+|null)',
         rf'"latency_ms"\s*+:\s*+(?:{_NUMBER}|"NaN"|null)',
     ]
 )
-_SOUND_MEMBERS = rf"(?:(?:{_SOUND_MEMBER})\s*+(?:,\s*+|(?=\}})))++"
 _UNFINISHED_OBJECT = r"\{[^{}]*+(?=\{|\z)"
 
 # Parts of a line that vary by nature, in the order in which they are masked.
 _MASKS = {
     _TIME: "<time>",
-    r"\b[0-9a-fA-F]{12,}+\b": "<hex>",
+    r"\b(?!\d++\b)[0-9a-fA-F]{12,}+\b": "<hex>",
     r"\d++": "<n>",
     r"\s++": " ",
 }
@@ -102,7 +101,13 @@ def rejected_line_patterns(
 
 
 def _shape(line: Column) -> Column:
-    folded = F.regexp_replace(line, _SOUND_MEMBERS, " <fields> ")
+    def fold(member: str) -> Column:
+        return F.regexp_replace(line, rf"(?:(?:{member})\s*+(?:,\s*+|(?=\}})))++", " <fields> ")
+
+    # A time can look sound and still not exist, like the 30th of February.
+    folded = F.when(F.col("reason") == BAD_TS, fold(_SOUND_MEMBER)).otherwise(
+        fold(f"{_SOUND_TIME}|{_SOUND_MEMBER}")
+    )
     is_broken = json_members(line).isNull()
     shape = F.when(is_broken, F.regexp_replace(folded, _UNFINISHED_OBJECT, "{ <cut> ")).otherwise(
         folded

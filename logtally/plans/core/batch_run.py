@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.measures import DEFAULT_ACCURACY
-from logtally.operators import core, parsing
+from logtally.operators import core, deliveries, parsing
 from logtally.schema import LOG_FIELDS
 from logtally.session import shuffle_partitions
 from logtally.sources import files, jsonl
 from logtally.sources.parquet import publish
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import materialize, release
 
 SUMMARY_FILE = "run_summary.json"
 TABLES = ("endpoint_stats", "error_timeline", "service_health", "top_users", "quarantine")
+# Published as well when the lines come from files: each one's line counts and any damage.
+FILES_TABLE = "files"
 
 _AGGREGATED_FIELDS = [name for name in LOG_FIELDS if name != "user_agent"]
 
@@ -67,10 +69,13 @@ class BatchRun:
         The tables are written side by side, so that one's last tasks leave no cores idle.
         """
         parsed = self.parse(lines, origin)
-        steps = [partial(self.publish, parsed, name) for name in TABLES]
-        steps.append(parsing.account_for_lines(parsed).first)
+        names = [*TABLES, FILES_TABLE] if "source_file" in parsed.columns else TABLES
+        damaged = F.count_if(F.col("outcome") == parsing.BROKEN_OFF).alias("damaged_files")
+        steps = [partial(self.publish, parsed, name) for name in names]
+        steps.append(parsing.account_for_lines(parsed, damaged).first)
         with ThreadPoolExecutor(len(steps)) as pool:
             running = [pool.submit(inheritable_thread_target(self._spark)(step)) for step in steps]
+        release(parsed)
         *_, counts = [step.result() for step in running]
         return self._finish(counts.asDict())
 
@@ -80,8 +85,9 @@ class BatchRun:
         ``origin`` are the columns that tell, in the quarantine, where a line came from.
         """
         rejected = F.when(parsing.is_rejected(), F.struct(*origin))
+        file = {"source_file"} & set(lines.columns)
         compact = parsing.without_valid_text(parsing.classify_lines(lines)).select(
-            *_AGGREGATED_FIELDS, "outcome", "raw_line", rejected.alias("origin")
+            *_AGGREGATED_FIELDS, *file, "outcome", "raw_line", rejected.alias("origin")
         )
         self._check_settings(compact)
         self._write_summary({"status": "running", **asdict(self._settings)})
@@ -118,6 +124,8 @@ class BatchRun:
                 return core.top_users(requests, settings.top_users)
             case "quarantine":
                 return parsing.rejected_lines(parsed, "origin.*")
+            case "files":
+                return deliveries.file_accounting(parsed)
         raise ValueError(f"{name} is not one of {TABLES}")
 
     def _finish(self, counts: dict) -> dict:

@@ -58,5 +58,5 @@ def merged_latency_percentiles(
     With ``days``, only their requests are read, and ``sketch_dir`` supplies all other days.
     """
     summaries = sketches.daily_latency_summaries(tables.requests(spark, data_dir, days))
-    stored = publish_days(summaries, "latency_summaries", sketch_dir)
+    stored = publish_days(summaries, "latency_summaries", sketch_dir, days)
     return sketches.month_to_date_percentiles(stored)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import cleaning, deliveries, parsing, profiling, rejects
 from logtally.plans.quality.replay import ParsedLogs
-from logtally.sources import synthetic, tables
+from logtally.sources import tables
 from logtally.sources.parquet import publish
 from logtally.sources.scratch import scratch_folder
 
@@ -23,7 +23,8 @@ def collector_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat the lines of another, to find re-sent deliveries nobody declared."""
-    return deliveries.shard_overlap(tables.classified_lines(spark, data_dir))
+    classified = tables.classified_lines(spark, data_dir)
+    return deliveries.shard_overlap(classified, tables.log_shards(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +47,6 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.key_skew_profile(tables.requests(spark, data_dir))
 
 
-def load_test_realism(
-    spark: SparkSession, data_dir: str, seed: int = synthetic.DEFAULT_SEED
-) -> DataFrame:
-    """The shape of the real traffic beside that of as many synthetic requests.
-
-    It shows how far timings from a synthetic corpus can be trusted for sizing a real run.
-    """
-    real = tables.requests(spark, data_dir)
-    imitation = synthetic.synthetic_requests(spark, real.count(), seed)
-    return profiling.traffic_shapes({"real": real, "synthetic": imitation})
-
-
 def dedupe_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each request once, however often it was sent or stored."""
     unique = cleaning.dedupe_requests(tables.requests(spark, data_dir))
@@ -65,9 +54,13 @@ def dedupe_requests(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store requests and quarantine, then recover and return the lines with quoted numbers."""
+    """Recover the quarantined lines with quoted numbers, and return those newly recovered.
+
+    Requests and quarantine are stored first, unless ``output`` already holds them.
+    """
     logs = ParsedLogs(spark, output or scratch_folder(spark, "parsed_logs"))
-    logs.store(tables.classified_lines(spark, data_dir))
+    if not logs.is_stored():
+        logs.store(tables.classified_lines(spark, data_dir))
     return logs.replay()
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from logtally.operators import parsing
 from logtally.operators.joins import join_lookup
 from logtally.operators.rejects import repair_quoted_numbers
-from logtally.schema import log_schema
+from logtally.schema import QUARANTINE_SCHEMA, log_schema
 from logtally.sources import files
 from logtally.sources.parquet import partition_names, replace_table
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import materialize, release
 from logtally.sources.staged_table import StagedTable
 
 _REQUEST_SCHEMA = f"line_id bigint, {log_schema()}, is_error int, is_client_error int, replay int"
-_QUARANTINE_SCHEMA = "line_id bigint, shard_id bigint, reason string, raw_line string"
 
 
 class ParsedLogs:
@@ -26,7 +25,8 @@ class ParsedLogs:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._requests_path = files.child(folder, "valid_requests")
-        self._quarantine = StagedTable(spark, files.child(folder, "quarantine"), _QUARANTINE_SCHEMA)
+        self._quarantine = StagedTable(spark, files.child(folder, "quarantine"), QUARANTINE_SCHEMA)
+        self._marker = files.child(folder, "stored.json")
 
     def requests(self) -> DataFrame:
         """The stored valid requests."""
@@ -36,13 +36,20 @@ class ParsedLogs:
         """The stored rejected lines."""
         return self._quarantine.read()
 
+    def is_stored(self) -> bool:
+        """Whether a ``store`` has run to its end."""
+        return bool(files.read_json(self._spark, self._marker))
+
     def store(self, classified: DataFrame) -> None:
         """Replace both tables from one pass over classified lines."""
         self._quarantine.recover()
+        files.write_json(self._spark, self._marker, {})
         lines = materialize(parsing.without_valid_text(classified), "parsed_lines")
         requests = parsing.valid_requests(lines).drop("shard_id").withColumn("replay", F.lit(0))
         replace_table(requests, self._requests_path, "replay")
         self._quarantine.create(parsing.rejected_lines(lines, "line_id", "shard_id"))
+        files.write_json(self._spark, self._marker, {"complete": True})
+        release(lines)
 
     def replay(self) -> DataFrame:
         """Recover the lines whose only fault is numbers in quotes; return the requests added.
@@ -60,4 +67,5 @@ class ParsedLogs:
         last = max(map(int, partition_names(self._spark, self._requests_path, "replay")), default=0)
         missing.write.parquet(files.child(self._requests_path, f"replay={last + 1}"))
         self._quarantine.replace_all(tried.where(~is_repaired))
+        release(tried)
         return self.requests().where(F.col("replay") > last).select(recovered.columns)

@@ -8,27 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures
-from logtally.schema import LOG_FIELDS, log_schema
-from logtally.sources import files
-from logtally.sources.parquet import replace_partitions
+from logtally.operators.joins import join_lookup
+from logtally.schema import RECORD_SCHEMA
+from logtally.sources import files, parquet
+from logtally.sources.ordered_files import FileLayout, describe_files
+from logtally.sources.scratch import materialize
 from logtally.sources.staged_table import StagedTable
 
 DETAIL = "detail"
 HOURLY = "hourly"
+FILE_ROWS = 1_000_000
 
-_SCHEMA = log_schema(
-    feed="string", tier="string", requests="bigint", errors="bigint", event_day="date"
+_SCHEMA = (
+    f"{RECORD_SCHEMA}, feed string, tier string, requests bigint, errors bigint, event_day date"
 )
 
 
 class Archive:
     """Parquet in ``<folder>/requests``, with one folder per ``event_day``.
 
-    A row is one request (``tier`` "detail") or the totals of an hour, service and region
+    A row is one request (``tier`` "detail") or the totals of a feed, hour, service and region
     ("hourly"). Both carry ``requests`` and ``errors``, so sums work across the two tiers.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         self._table = StagedTable(spark, files.child(folder, "requests"), _SCHEMA, "event_day")
 
     def read(self) -> DataFrame:
@@ -38,19 +42,61 @@ class Archive:
     def load(self, feeds: Mapping[str, DataFrame], days: Sequence[date] = ()) -> None:
         """Store the requests of the named feeds, or only those of ``days``, without a shuffle.
 
-        Each day that has requests is replaced as a whole, so pass all feeds that it should hold.
+        Each day that is named or has requests is replaced as a whole, so pass all feeds that it
+        should hold.
         """
         self._table.recover()
-        named = [feeds[name].select(*LOG_FIELDS, F.lit(name).alias("feed")) for name in feeds]
-        detail = reduce(DataFrame.unionByName, named).withColumns(
-            {
-                "tier": F.lit(DETAIL),
-                "requests": F.lit(1).cast("bigint"),
-                "errors": measures.is_error().cast("bigint"),
-                "event_day": clock.utc_date("ts"),
-            }
-        )
-        replace_partitions(detail.where(clock.is_on("ts", days)), self._table.path, "event_day")
+        detail = self._as_detail(feeds).where(clock.is_on("ts", days))
+        parquet.replace_days(detail, self._table.path, days)
+
+    def load_missing(self, feeds: Mapping[str, DataFrame]) -> None:
+        """Store only the days that the archive does not have yet."""
+        self._table.recover()
+        held = parquet.partition_names(self._spark, self._table.path, "event_day")
+        is_held = F.col("event_day").cast("string").isin(held)
+        parquet.replace_days(self._as_detail(feeds).where(~is_held), self._table.path, ())
+
+    def append(self, feeds: Mapping[str, DataFrame]) -> None:
+        """Add requests, such as late ones, to their days as new files. See ``compact``."""
+        self._table.recover()
+        self._as_detail(feeds).write.parquet(self._table.path, "append", "event_day")
+
+    def compact(self, file_rows: int = FILE_ROWS) -> list[date]:
+        """Rewrite scattered days as few files of successive times; return those days.
+
+        No row changes, days that are compact stay as they are, and a stopped run can be repeated.
+        """
+        if file_rows < 1:
+            raise ValueError(f"a file must be able to hold a row, not {file_rows}")
+        self._table.recover()
+        if days := _days_of(self.files_per_day(file_rows).where(~F.col("is_compact"))):
+            scattered = self.read().where(F.col("event_day").isin(days))
+            self._table.replace_partitions(scattered, days, layout=FileLayout("ts", file_rows))
+            self._table.discard_staged()
+        return days
+
+    def files_per_day(self, file_rows: int = FILE_ROWS) -> DataFrame:
+        """Per ``event_day``, its ``files``, the ``largest_file_rows`` and ``is_compact``."""
+        return describe_files(self.read(), "event_day", FileLayout("ts", file_rows))
+
+    def erase(self, accounts: DataFrame) -> DataFrame:
+        """Null ``user_id`` and ``user_agent`` in the requests of a table of distinct ``user_id``.
+
+        Returns ``erased_rows`` per ``feed`` and ``event_day``. Only those days are rewritten.
+        """
+        self._table.recover()
+        accounts = accounts.select("user_id", F.lit(True).alias("goes"))
+        theirs = join_lookup(self.read(), accounts, ["user_id"], "semi")
+        counts = theirs.groupBy("feed", "event_day").agg(F.count("*").alias("erased_rows"))
+        counts = materialize(counts, "erased_requests")
+        if days := _days_of(counts):
+            touched = self.read().where(F.col("event_day").isin(days))
+            blanked = join_lookup(touched, accounts, ["user_id"], "left").withColumns(
+                {name: F.when(F.isnull("goes"), F.col(name)) for name in ("user_id", "user_agent")}
+            )
+            self._table.replace_partitions(blanked, days)
+        self._table.discard_staged()
+        return counts
 
     def apply_retention(self, cutoff: date) -> list[date]:
         """Replace the detail of each day before ``cutoff`` by hourly totals; return those days.
@@ -60,14 +106,27 @@ class Archive:
         """
         self._table.recover()
         old = self.read().where(F.col("event_day") < cutoff)
-        days = old.where(F.col("tier") == DETAIL).agg(F.collect_set("event_day")).first()[0]
-        if days:
+        if days := _days_of(old.where(F.col("tier") == DETAIL)):
             hour = clock.window_start("ts", clock.HOUR).alias("ts")
             totals = (
                 old.where(F.col("event_day").isin(days))
-                .groupBy("event_day", hour, "service", "region")
+                .groupBy("event_day", "feed", hour, "service", "region")
                 .agg(*measures.sums("requests", "errors"))
                 .withColumn("tier", F.lit(HOURLY))
             )
             self._table.replace_partitions(totals.to(self._table.schema), days)
-        return sorted(days)
+        return days
+
+    def _as_detail(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
+        marks = {
+            "tier": F.lit(DETAIL),
+            "requests": F.lit(1),
+            "errors": measures.is_error().cast("int"),
+            "event_day": clock.utc_date("ts"),
+        }
+        named = [rows.withColumns(marks | {"feed": F.lit(name)}) for name, rows in feeds.items()]
+        return reduce(DataFrame.union, [rows.to(self._table.schema) for rows in named])
+
+
+def _days_of(rows: DataFrame) -> list[date]:
+    return sorted(rows.agg(F.collect_set("event_day")).first()[0])

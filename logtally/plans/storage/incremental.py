@@ -1,7 +1,5 @@
 """Tables that are kept current from new input alone, and count each input exactly once."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,8 @@ from logtally.operators.joins import join_lookup
 from logtally.operators.timelines import window_counts, with_error_rate, with_event_day
 from logtally.schema import TIMELINE_SCHEMA
 from logtally.sources import files
-from logtally.sources.merge_table import Combine, MergeTable
+from logtally.sources.layered_table import LayeredTable
+from logtally.sources.merge_table import MergeTable
 
 
 class LoadedTimeline:
@@ -41,36 +40,28 @@ class LoadedTimeline:
         )
 
 
-class ShardRuns:
-    """Numbered runs, each of which merges into a table the shards that no earlier run took.
+class ShardLedger:
+    """Which shards each numbered run has taken.
 
-    A run's list of shards is stored first, but counts only once its change is in the table. A
-    stopped run therefore leaves its shards to the next one. Offer a shard only once all of its
-    lines are stored, because it is never looked at again.
+    A run's list is stored first, but counts only once a run with a higher number follows. A stopped
+    run therefore leaves its shards to the next one, which has the same number. Offer a shard only
+    once all of its lines are stored, because it is never looked at again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: MergeTable) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._ledger = files.child(folder, "shards")
-        self._table = table
-
-    def run(
-        self, shards: DataFrame, changes: Callable[[int, DataFrame], DataFrame], combine: Combine
-    ) -> bool:
-        """Merge ``changes(run number, new shard ids)``; tell whether any shard was new."""
-        number = len(self._table.applied_changes()) + 1
+        self._path = files.child(folder, "shards")
+
+    def take_new(self, run: int, shards: DataFrame) -> DataFrame:
+        """List for this run, counted from 1, the ``shard_id`` that no earlier run took."""
         new = shards.select("shard_id").distinct()
-        if number > 1:
-            new = new.join(self._listed().where(F.col("run") < number), "shard_id", "anti")
-        new.write.parquet(files.child(self._ledger, f"run={number}"), mode="overwrite")
-        new = self._listed().where(F.col("run") == number).drop("run")
-        if new.isEmpty():
-            self._table.skip(f"run-{number}")
-            return False
-        return self._table.merge(f"run-{number}", changes(number, new), combine)
+        if run > 1:
+            new = new.join(self._listed().where(F.col("run") < run), "shard_id", "anti")
+        new.write.parquet(files.child(self._path, f"run={run}"), mode="overwrite")
+        return self._listed().where(F.col("run") == run).drop("run")
 
     def _listed(self) -> DataFrame:
-        return self._spark.read.schema("shard_id bigint, run int").parquet(self._ledger)
+        return self._spark.read.schema("shard_id bigint, run int").parquet(self._path)
 
 
 def requests_of_shards(lines: DataFrame, shards: DataFrame) -> DataFrame:
@@ -82,7 +73,7 @@ def requests_of_shards(lines: DataFrame, shards: DataFrame) -> DataFrame:
 
 
 class UserTotals:
-    """Running totals per user over all shards delivered so far."""
+    """Running totals per user over all shards delivered so far. A run writes only its users."""
 
     _SCHEMA = (
         "user_id string, requests bigint, errors bigint, total_bytes bigint, "
@@ -90,8 +81,8 @@ class UserTotals:
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = MergeTable(spark, folder, self._SCHEMA)
-        self._runs = ShardRuns(spark, folder, self._table)
+        self._table = LayeredTable(spark, files.child(folder, "totals"), self._SCHEMA, self._add_up)
+        self._ledger = ShardLedger(spark, folder)
 
     def read(self) -> DataFrame:
         """The totals. ``last_run`` is the last run that added a request of that user."""
@@ -99,33 +90,31 @@ class UserTotals:
 
     def update(self, lines: DataFrame, shards: DataFrame) -> bool:
         """Add the lines of those ``shards`` that are new; tell whether there were any."""
-
-        def totals(run: int, new_shards: DataFrame) -> DataFrame:
-            return (
-                requests_of_shards(lines, new_shards)
-                .groupBy("user_id")
-                .agg(
-                    *measures.request_counts(),
-                    F.sum("bytes").alias("total_bytes"),
-                    F.min("ts").alias("first_ts"),
-                    F.max("ts").alias("last_ts"),
-                    F.lit(run).alias("last_run"),
-                )
-            )
-
-        return self._runs.run(shards, totals, self._add)
+        run = (self._table.last_change() or 0) + 1
+        new = self._ledger.take_new(run, shards)
+        if new.isEmpty():
+            self._table.add(run, None)
+            return False
+        singles = requests_of_shards(lines, new).withColumns(
+            {
+                "requests": F.lit(1),
+                "errors": F.col("is_error"),
+                "total_bytes": F.col("bytes"),
+                "first_ts": F.col("ts"),
+                "last_ts": F.col("ts"),
+                "last_run": F.lit(run),
+            }
+        )
+        self._table.add(run, self._add_up(singles))
+        return True
 
     @staticmethod
-    def _add(stored: DataFrame, totals: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(totals)
-            .groupBy("user_id")
-            .agg(
-                *measures.sums("requests", "errors", "total_bytes"),
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.max("last_run").alias("last_run"),
-            )
+    def _add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("user_id").agg(
+            *measures.sums("requests", "errors", "total_bytes"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max("last_run").alias("last_run"),
         )
 
 
@@ -145,7 +134,7 @@ class CorrectableTimeline:
         self._journal_path = files.child(folder, "journal")
         schema = f"{TIMELINE_SCHEMA}, requests_before bigint, event_day date"
         self._table = MergeTable(spark, folder, schema, "event_day")
-        self._runs = ShardRuns(spark, folder, self._table)
+        self._ledger = ShardLedger(spark, folder)
 
     def read(self) -> DataFrame:
         """The timeline. ``requests_before`` is what the row held after the very first run."""
@@ -156,19 +145,20 @@ class CorrectableTimeline:
 
         ``shards`` lists all deliveries so far, with ``shard_id`` and ``replaces_shard_id``.
         """
+        run = len(self._table.applied_changes()) + 1
+        new = self._ledger.take_new(run, shards)
+        if new.isEmpty():
+            self._table.skip(f"run-{run}")
+            return False
         replaced = shards.select(F.col("replaces_shard_id").alias("shard_id"))
-
-        def corrections(run: int, new_shards: DataFrame) -> DataFrame:
-            arrived = requests_of_shards(lines, new_shards.join(replaced, "shard_id", "anti"))
-            entries = window_counts(arrived, clock.HOUR, "shard_id")
-            if files.exists(self._spark, self._journal_path):
-                entries = entries.unionByName(self._withdrawals(replaced, run))
-            entries.write.parquet(files.child(self._journal_path, f"run={run}"), mode="overwrite")
-            original = F.col("requests") if run == 1 else F.lit(0)
-            entries = self._journal().where(F.col("run") == run).drop("shard_id", "run")
-            return with_event_day(entries.withColumn("requests_before", original))
-
-        return self._runs.run(shards, corrections, self._add)
+        arrived = requests_of_shards(lines, new.join(replaced, "shard_id", "anti"))
+        entries = window_counts(arrived, clock.HOUR, "shard_id")
+        if files.exists(self._spark, self._journal_path):
+            entries = entries.unionByName(self._withdrawals(replaced, run))
+        entries.write.parquet(files.child(self._journal_path, f"run={run}"), mode="overwrite")
+        entries = self._journal().where(F.col("run") == run).drop("shard_id", "run")
+        entries = entries.withColumn("requests_before", F.col("requests") if run == 1 else F.lit(0))
+        return self._table.merge(f"run-{run}", with_event_day(entries), self._add)
 
     def _journal(self) -> DataFrame:
         return self._spark.read.schema(self._JOURNAL_SCHEMA).parquet(self._journal_path)

@@ -59,9 +59,12 @@ def daily_archive(
 def archive_retention(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = date(2026, 5, 8)
 ) -> DataFrame:
-    """Archive the records, shrink the days before ``cutoff``, and return what each day holds."""
+    """Shrink the archive's days before ``cutoff`` to hourly totals; return what each day holds.
+
+    Days of records that the archive lacks are stored first. Days that it has are never reloaded.
+    """
     archive = Archive(spark, output or scratch_folder(spark, "archive"))
-    archive.load({"records": tables.requests(spark, data_dir)})
+    archive.load_missing({"records": tables.requests(spark, data_dir)})
     archive.apply_retention(cutoff)
     return (
         archive.read()

@@ -23,6 +23,7 @@ def log_schema(**overrides: str) -> str:
 
 RECORD_SCHEMA = f"record_id bigint, received_at timestamp, {log_schema()}"
 LINE_SCHEMA = "line_id bigint, shard_id bigint, raw_line string"
+QUARANTINE_SCHEMA = "line_id bigint, shard_id bigint, reason string, raw_line string"
 SHARD_SCHEMA = (
     "shard_id bigint, file_name string, collector string, delivered_at timestamp, "
     "replaces_shard_id bigint"

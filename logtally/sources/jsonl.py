@@ -1,15 +1,26 @@
 """JSON-lines shards, plain or gzipped."""
 
+import re
 from collections.abc import Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.operators.joins import join_lookup
 from logtally.schema import LOG_FIELDS
-from logtally.sources import files
+from logtally.sources import files, gzip_lines
 
 # Only a line feed ends a line, so a stray carriage return cannot turn one entry into two.
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+PLAIN_OPTIONS = {
+    "lineSep": "\n",
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "{*[!z],*[!g]z,*[!.]gz,z,gz}",
+}
+GZIP_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz"}
+LINE_COLUMNS = ("source_file", "raw_line", "broke_off")
 
 # About how many times larger log text is than its gzip file.
 GZIP_RATIO = 10
@@ -20,35 +31,85 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone
 def read_lines(
     spark: SparkSession, source: str | Sequence[str], small_gzip_bytes: int = 2**20
 ) -> DataFrame:
-    """Every physical line, blank ones too, as ``source_file`` and ``raw_line``.
+    """Every physical line, blank ones too, as ``source_file``, ``raw_line`` and ``broke_off``.
 
-    ``source`` is a folder, file or glob, or a list of them. Gzip cannot be split, so a file far
-    above one core's share of the input, and above ``small_gzip_bytes``, would hold up the whole
-    run. Its task only unpacks it and deals the lines out. No other file is shuffled.
+    ``source`` is a folder, file or glob, or a list of them. A gzip file that breaks off gives its
+    complete lines, and then one row with ``broke_off`` set and the text after them, if any.
+
+    Gzip cannot be split, so a file far above one core's share of the input, and above
+    ``small_gzip_bytes``, would hold up the whole run. Its task only unpacks it and deals the lines
+    out. No other file is shuffled.
     """
+    return read_placed_lines(spark, source, small_gzip_bytes).select(*LINE_COLUMNS)
+
+
+def read_placed_lines(
+    spark: SparkSession, source: str | Sequence[str], small_gzip_bytes: int = 2**20
+) -> DataFrame:
+    """``read_lines`` with the ``block`` of its file and a ``place`` that counts up within that."""
     paths = [source] if isinstance(source, str) else list(source)
-    text = spark.read.options(**TEXT_OPTIONS).text(paths)
-    text_bytes, largest_gzip = _measure_files(spark, paths)
-    core_share = text_bytes // spark.sparkContext.defaultParallelism
-    limit = max(2 * core_share // GZIP_RATIO, small_gzip_bytes)
-    if largest_gzip <= limit:
-        return name_lines(text)
-
-    file = F.col("_metadata")
-    is_oversized = file["file_name"].endswith(".gz") & (file["file_size"] > limit)
-    dealt_out = (
-        name_lines(text.where(is_oversized))
-        .withColumn("line_number", F.monotonically_increasing_id())
-        .repartition("line_number")
-        .drop("line_number")
-    )
-    return name_lines(text.where(~is_oversized)).unionByName(dealt_out)
+    text = spark.read.options(**PLAIN_OPTIONS).text(paths)
+    parts = [
+        name_lines(text).withColumns(
+            {"place": F.monotonically_increasing_id(), "block": F.col("_metadata.file_block_start")}
+        )
+    ]
+    packed = spark.read.format("binaryFile").options(**GZIP_OPTIONS).load(paths)
+    if packed.inputFiles():
+        listing = _describe_files(spark, paths)
+        gzip_bytes = F.when(F.col("source_file").endswith(".gz"), F.col("bytes"))
+        text_bytes, smallest, largest = listing.agg(
+            F.sum(F.coalesce(gzip_bytes * GZIP_RATIO, "bytes")), F.min(gzip_bytes), F.max(gzip_bytes)
+        ).first()
+        core_share = text_bytes // spark.sparkContext.defaultParallelism
+        limit = max(2 * core_share // GZIP_RATIO, small_gzip_bytes)
+        parts.append(gzip_lines.unpack(packed.where(F.col("length") <= limit)))
+        if largest > limit:
+            oversized = gzip_lines.unpack(packed.where(F.col("length") > limit))
+            parts.append(oversized.repartition("place"))
+        if smallest == 0:
+            # Scans skip files without a byte, but as gzip they are damaged.
+            cut = listing.where(gzip_bytes == 0).select("source_file")
+            parts.append(cut.withColumns({"raw_line": F.lit(""), "broke_off": F.lit(True)}))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Add ``line_number``, from 1 in each file, to a stored copy of ``read_placed_lines``.
+
+    Only the blocks of a file are put in order, so a huge file is numbered by many tasks.
+    """
+    keys = ["source_file", "block"]
+    blocks = placed.groupBy(*keys).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    before = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block")) - F.col("lines")
+    shifts = blocks.select(*keys, (before - F.col("first") + 1).alias("shift"))
+    number = (F.col("place") + F.col("shift")).alias("line_number")
+    return join_lookup(placed, shifts, keys).select(*LINE_COLUMNS, number)
+
+
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """``source_file``, ``bytes`` and ``modified_at`` of each file, empty ones too.
+
+    If ``source`` is a folder, ``file_name`` is the path within it, and otherwise just the name.
+    """
+    path = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+    folder = unquote(_short_uri(files.as_uri(spark, source))).rstrip("/") + "/"
+    name = F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1)))
+    name = name.otherwise(F.substring_index(path, "/", -1))
+    return _describe_files(spark, [source]).withColumn("file_name", name)
+
+
+def literal_path(source_file: str) -> str:
+    """A ``source_file`` as a path that a reader takes for that one file, and not for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(source_file))
 
 
 def name_lines(text: DataFrame) -> DataFrame:
-    """Turn a batch or streaming text scan into ``source_file`` and ``raw_line``."""
+    """Turn a batch or streaming scan of plain text into the columns of ``read_lines``."""
     return text.select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("raw_line")
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("raw_line"),
+        F.lit(False).alias("broke_off"),
     )
 
 
@@ -92,10 +153,22 @@ def write_shards(lines: DataFrame, output: str, rows: int, shards: int, gzip: bo
     return folder
 
 
-def _measure_files(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
-    """About how many bytes of text the files hold, and the size of the largest gzip file."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    gzip_bytes = F.when(F.col("path").endswith(".gz"), F.col("length"))
-    text_bytes = F.coalesce(gzip_bytes * GZIP_RATIO, "length")
-    total, largest = listing.agg(F.sum(text_bytes), F.max(gzip_bytes)).first()
-    return total or 0, largest or 0
+def _describe_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A scan has no row for an empty file, so those count as modified when they are listed."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    names = pa.array(map(_short_uri, scan.inputFiles()), pa.string())
+    filled = scan.select(F.col("_metadata.file_path").alias("source_file"), "*").drop("content")
+    return (
+        spark.createDataFrame(pa.table({"source_file": names}))
+        .join(filled, "source_file", "left")
+        .select(
+            "source_file",
+            F.coalesce("length", F.lit(0)).alias("bytes"),
+            F.coalesce("modificationTime", F.current_timestamp()).alias("modified_at"),
+        )
+    )
+
+
+def _short_uri(uri: str) -> str:
+    """A URI as scans spell it, without the slashes of an empty authority."""
+    return uri.replace(":///", ":/", 1)

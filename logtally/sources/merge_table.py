@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.joins import join_on
-from logtally.sources import files
+from logtally.sources import files, parquet
 from logtally.sources.scratch import cached
 from logtally.sources.staged_table import StagedTable
 
@@ -31,8 +31,7 @@ class MergeTable:
     def read(self) -> DataFrame:
         """The stored rows; none before the first change."""
         if self._is_new():
-            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._table.schema]
-            return self._spark.range(1).select(*columns).limit(0)
+            return parquet.no_rows(self._spark, self._table.schema)
         return self._table.read()
 
     def applied_changes(self) -> list[str]:

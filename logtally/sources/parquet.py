@@ -1,6 +1,11 @@
 """Writing tables as Parquet folders. How much an overwrite covers is never left to the session."""
 
+from collections.abc import Iterable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logtally.sources import files
 from logtally.sources.scratch import scratch_folder
@@ -21,11 +26,16 @@ def publish(
     return spark.read.schema(table.schema).parquet(path).select(table.columns)
 
 
-def publish_days(table: DataFrame, name: str, output: str | None = None) -> DataFrame:
-    """``publish`` with a folder per ``event_day``, keeping stored days that ``table`` lacks."""
+def publish_days(
+    table: DataFrame, name: str, output: str | None = None, days: Sequence[date] = ()
+) -> DataFrame:
+    """``publish`` with a folder per ``event_day``, keeping stored days that ``table`` lacks.
+
+    The named ``days`` are replaced in any case, if need be by nothing.
+    """
     spark = table.sparkSession
     path = files.child(output or scratch_folder(spark, name), name)
-    replace_partitions(table.hint("rebalance", "event_day"), path, "event_day")
+    replace_days(table.hint("rebalance", "event_day"), path, days)
     return spark.read.schema(table.schema).parquet(path).select(table.columns)
 
 
@@ -41,6 +51,32 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str | list[str]
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
+def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> None:
+    """``replace_partitions`` by ``event_day``, and empty those of ``days`` that ``rows`` lacks."""
+
+    def contents(day: date) -> list[str]:
+        return files.list_names(rows.sparkSession, files.child(path, f"event_day={day}"))
+
+    # Every write names its files anew, so a day whose files are the same has got no rows.
+    before = {day: contents(day) for day in days}
+    replace_partitions(rows, path, "event_day")
+    empty_partitions(rows, path, "event_day", [day for day in days if contents(day) == before[day]])
+
+
+def empty_partitions(like: DataFrame, path: str, column: str, values: Iterable[object]) -> None:
+    """Overwrite these partitions, where they exist, with no rows of the columns of ``like``."""
+    spark = like.sparkSession
+    for value in values:
+        if files.exists(spark, folder := files.child(path, f"{column}={value}")):
+            replace_table(no_rows(spark, like.drop(column).schema), folder)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+
+
 def partition_names(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a table's first partition column, as its folder names spell them."""
     names = files.list_names(spark, path)

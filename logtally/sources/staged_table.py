@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.sources import files, parquet
+from logtally.sources.ordered_files import FileLayout, write_in_order
 
 
 class StagedTable:
@@ -45,36 +46,46 @@ class StagedTable:
         self._commit(whole_table=True, receipt=receipt)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: list, receipt: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: list,
+        receipt: str | None = None,
+        layout: FileLayout | None = None,
     ) -> None:
         """Make ``rows`` the contents of these partitions, and keep all other partitions."""
         self._stage(rows)
         filled = parquet.partition_names(self._spark, self._staged, self.partition_by)
-        # An overwrite by partition cannot leave one empty, so that rare case rewrites the table.
-        empties_one = len(filled) < len(partitions)
-        if empties_one:
-            others = self.read().where(~F.col(self.partition_by).isin(partitions))
-            others.write.parquet(self._staged, mode="append", partitionBy=self.partition_by)
-        self._commit(whole_table=empties_one, receipt=receipt)
+        emptied = sorted(set(map(str, partitions)) - set(filled))
+        self._commit(whole_table=False, receipt=receipt, emptied=emptied, layout=layout)
 
     def recover(self) -> None:
         """Complete a rewrite that was committed but interrupted. Call it before reading."""
         intent = files.read_json(self._spark, self._intent)
         if not intent:
             return
-        overwrite = parquet.replace_table if intent["whole_table"] else parquet.replace_partitions
-        overwrite(self._load(self._staged), self.path, self.partition_by)
+        rows = self._load(self._staged)
+        if intent["whole_table"]:
+            parquet.replace_table(rows, self.path, self.partition_by)
+        elif layout := intent.get("layout"):
+            write_in_order(rows, self.path, self.partition_by, FileLayout(*layout))
+        else:
+            parquet.replace_partitions(rows, self.path, self.partition_by)
+        parquet.empty_partitions(rows, self.path, self.partition_by, intent.get("emptied", []))
         if intent["receipt"]:
             files.write_json(self._spark, intent["receipt"], {})
         files.write_json(self._spark, self._intent, {})
 
+    def discard_staged(self) -> None:
+        """Empty the staged copy, which otherwise keeps the rows of the last rewrite."""
+        if files.exists(self._spark, self._staged):
+            self._stage(parquet.no_rows(self._spark, self.schema))
+
     def _stage(self, rows: DataFrame) -> None:
         if files.read_json(self._spark, self._intent):
             raise RuntimeError(f"{self.path} has an interrupted rewrite; call recover() first")
         parquet.replace_table(self._tidy(rows), self._staged, self.partition_by)
 
-    def _commit(self, whole_table: bool, receipt: str | None) -> None:
-        intent = {"whole_table": whole_table, "receipt": receipt}
+    def _commit(self, **intent: object) -> None:
         files.write_json(self._spark, self._intent, intent)
         self.recover()
 

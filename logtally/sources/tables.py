@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from logtally import schema
 from logtally.functions import clock
@@ -53,4 +54,6 @@ def incident_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
-    return spark.read.schema(columns).parquet(files.child(data_dir, f"{name}.parquet"))
+    declared = StructType.fromDDL(columns)
+    stored = spark.read.schema(declared).parquet(files.child(data_dir, f"{name}.parquet"))
+    return stored.select(declared.names)

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from logtally.schema import RECORD_SCHEMA
-from logtally.sources import jsonl
+from logtally.sources import gzip_lines, jsonl
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arriving_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """``source_file`` and ``raw_line`` of plain and gzipped JSON-lines files."""
-    return jsonl.name_lines(_reader(spark, max_files).options(**jsonl.TEXT_OPTIONS).text(folder))
+    """The lines of plain and gzipped files as in ``jsonl.read_lines``, also of damaged ones.
+
+    ``max_files`` holds for each of the two kinds.
+    """
+    plain = _reader(spark, max_files).options(**jsonl.PLAIN_OPTIONS).text(folder)
+    packed = _reader(spark, max_files).load(folder, "binaryFile", _FILE_SCHEMA, **jsonl.GZIP_OPTIONS)
+    return jsonl.name_lines(plain).union(gzip_lines.unpack(packed).select(*jsonl.LINE_COLUMNS))
 
 
 def arriving_parquet(

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions import clock
+from logtally.functions import clock, measures
 from logtally.operators import core, journeys, parsing
+from logtally.sources.layered_table import LayeredTable
 from logtally.sources.merge_table import MergeTable
 from logtally.sources.scratch import cached
 from logtally.streaming.live_job import LiveJob, merge_updates
@@ -48,68 +49,64 @@ class UserSessions(LiveJob):
     """Sessions in ``sessions``, which new and late requests extend and join.
 
     Spark's session windows emit a session only once a watermark has closed it, and give each
-    user to one task. So the stored table serves as the state. It is split by the ``period`` in
-    which a session ends, and a batch rewrites only periods in which a session changes: choose a
-    shorter one for heavier traffic, and keep it for the life of the table.
+    user to one task. So the stored table serves as the state. A batch reads only the stretches of
+    time that it touches, and writes only the sessions that change: each new one, and a row that
+    cancels each that it supersedes.
     """
 
+    # Times are stored in microseconds, so that files can be skipped whatever the session's format.
     _SCHEMA = (
-        "user_id string, session_start timestamp, session_end timestamp, requests bigint, "
-        "errors bigint, period bigint"
+        "user_id string, session_start bigint, session_end bigint, requests bigint, errors bigint, "
+        "sign bigint"
     )
+    _TIMES = ("session_start", "session_end")
+    _MOST_STRETCHES = 32
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        pause: timedelta = journeys.SESSION_PAUSE,
-        period: timedelta = clock.DAY,
+        self, spark: SparkSession, folder: str, pause: timedelta = journeys.SESSION_PAUSE
     ) -> None:
         super().__init__(spark, folder)
         self._pause = pause
-        self._period = period
-        self._sessions = MergeTable(spark, self.path("sessions"), self._SCHEMA, "period")
+        self._sessions = LayeredTable(
+            spark, self.path("sessions"), self._SCHEMA, self._cancel, order="session_end"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parsing.valid_records(stream).select("user_id", "ts", "status")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        change = f"batch-{batch_id}"
-        if self._sessions.has_applied(change):
+        if self._sessions.has_applied(batch_id):
             return
         with cached(journeys.session_pieces(batch, self._pause)) as pieces:
-            superseded = self._within_reach(pieces)
-            merged = journeys.merge_sessions(
-                superseded.drop("period").unionByName(pieces), self._pause
-            ).withColumn("period", self._period_of(F.col("session_end")))
-            changes = merged.withColumn("is_current", F.lit(True)).unionByName(
-                superseded.withColumn("is_current", F.lit(False))
+            near = self._within_reach(pieces)
+            merged = journeys.merge_sessions(near.unionByName(pieces), self._pause)
+            changes = merged.withColumn("sign", F.lit(1)).unionByName(
+                near.withColumn("sign", F.lit(-1))
             )
-            self._sessions.merge(change, changes, self._supersede)
-
-    def read(self) -> DataFrame:
-        return self._sessions.read().drop("period")
+            in_micros = {name: F.unix_micros(name) for name in self._TIMES}
+            self._sessions.add(batch_id, self._cancel(changes).withColumns(in_micros))
 
-    def _period_of(self, instant: Column) -> Column:
-        return clock.window_index(instant, self._period)
+    def read(self, where: Column | None = None) -> DataFrame:
+        as_times = {name: F.timestamp_micros(name) for name in self._TIMES}
+        return self._sessions.read(where).drop("sign").withColumns(as_times)
 
     def _within_reach(self, pieces: DataFrame) -> DataFrame:
-        """The stored sessions near enough to their user's new requests to be joined with them."""
-        reach = pieces.groupBy(F.col("user_id").alias("active_user")).agg(
-            clock.shift(F.min("session_start"), -self._pause).alias("earliest"),
-            clock.shift(F.max("session_end"), self._pause).alias("latest"),
-        )
-        earliest = clock.shift(F.min("session_start"), -self._pause)
-        first_period = pieces.agg(self._period_of(earliest)).first()[0]
-        is_near = (
-            (F.col("user_id") == F.col("active_user"))
-            & (F.col("session_end") >= F.col("earliest"))
-            & (F.col("session_start") <= F.col("latest"))
-        )
-        recent = self._sessions.read().where(F.col("period") >= F.lit(first_period))
-        return recent.join(reach, is_near, "semi")
+        """The stored sessions that may be near enough to new requests to be joined with them.
+
+        Each day with new requests is a stretch of its own, so that one late row does not cause all
+        days since then to be read. Only if there are very many are neighbours taken together.
+        """
+        first, last = F.unix_micros(F.min("session_start")), F.unix_micros(F.max("session_end"))
+        days = sorted(pieces.groupBy(clock.utc_date("session_start")).agg(first, last).collect())
+        pause, step = clock.micros(self._pause), len(days) // self._MOST_STRETCHES + 1
+        is_near = F.lit(False)
+        for place in range(0, len(days), step):
+            _, starts, ends = zip(*days[place : place + step])
+            reaches = F.col("session_end") >= min(starts) - pause
+            is_near |= reaches & (F.col("session_start") <= max(ends) + pause)
+        return self.read(is_near).join(pieces, "user_id", "semi")
 
     @staticmethod
-    def _supersede(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        current = changes.where("is_current").drop("is_current")
-        return stored.join(changes, ["user_id", "session_start"], "anti").unionByName(current)
+    def _cancel(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*rows.drop("sign").columns).agg(*measures.sums("sign"))
+        return sums.where(F.col("sign") != 0)

@@ -105,6 +105,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path) -> list[Path]:
+    """All Parquet files under a folder."""
+    return sorted(path for path in folder.rglob("*.parquet") if path.is_file())
+
+
+def rows_written_since(folder: Path, before: list[Path]) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in set(data_files(folder)) - set(before))
+
+
 def dicts(result: DataFrame | pa.Table) -> list[dict]:
     """A result's rows in its own order, with timestamps as UTC instants."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

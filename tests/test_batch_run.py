@@ -42,7 +42,7 @@ def test_plain_and_gzipped_shards_are_one_input(spark, source, tmp_path):
     assert summary == stored_summary(tmp_path / "out")
     assert [summary[name] for name in COUNTS] == [9, 4, 3, 2, 0]
     assert (summary["status"], summary["reject_rate_pct"]) == ("succeeded", 55.556)
-    assert set(summary["stage_seconds"]) == set(TABLES)
+    assert set(summary["stage_seconds"]) == {*TABLES, "files"}
     assert 0 < summary["read_seconds"] < summary["total_seconds"]
 
     stored = stored_tables(tmp_path / "out")

@@ -11,19 +11,21 @@ from logtally.plans.storage.archive import Archive
 from logtally.plans.storage.incremental import CorrectableTimeline, LoadedTimeline, UserTotals
 from logtally.plans.users.jobs import rolling_distinct_users, user_daily_usage
 from logtally.sources import files, parquet, scratch
+from logtally.sources.layered_table import LayeredTable
 from logtally.sources.merge_table import MergeTable
-from logtally.sources.staged_table import StagedTable
 from tests.support import (
     Crash,
     as_records,
     assert_same_rows,
     at,
     crash_in,
+    data_files,
     frame,
     line,
     lines_frame,
     records_frame,
     request,
+    rows_written_since,
     write_tables,
 )
 
@@ -38,10 +40,6 @@ def add_up(stored, changes):
     return stored.unionByName(changes).groupBy("day").agg(F.sum("n").alias("n")).where("n != 0")
 
 
-def data_files(folder):
-    return sorted(folder.rglob("*.parquet"))
-
-
 def shard_list(spark, replaces):
     rows = [{"shard_id": shard, "replaces_shard_id": old} for shard, old in replaces.items()]
     return frame(spark, rows, "shard_id bigint, replaces_shard_id bigint")
@@ -60,6 +58,7 @@ def test_merge_rewrites_only_the_touched_partitions(spark, tmp_path):
 
     assert table.merge("emptying", counters(spark, d2=-7), add_up)
     assert_same_rows(table.read(), [(1, 1), (3, 3)])
+    assert data_files(tmp_path / "rows" / "day=1") == untouched
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
@@ -121,7 +120,7 @@ def test_a_stopped_run_leaves_its_shards_to_the_next(spark, tmp_path):
         return totals.update(lines, shard_list(spark, dict.fromkeys(delivered)))
 
     assert update(1)
-    with crash_in(StagedTable, "replace_all"), pytest.raises(Crash):
+    with crash_in(files, "write_json"), pytest.raises(Crash):
         update(1, 2)
     assert update(1, 2, 3)
     assert not update(1, 2, 3)
@@ -130,6 +129,33 @@ def test_a_stopped_run_leaves_its_shards_to_the_next(spark, tmp_path):
     )
 
 
+def test_one_new_request_writes_one_row_of_many_users(spark, tmp_path):
+    text = F.format_string(line(user_id="u%d"), "id").alias("raw_line")
+    many = spark.range(100_000).select(F.col("id").alias("line_id"), F.lit(1).alias("shard_id"), text)
+    totals = UserTotals(spark, str(tmp_path))
+    totals.update(many, shard_list(spark, {1: None}))
+    before = data_files(tmp_path / "totals")
+
+    totals.update(lines_frame(spark, {2: [line()]}), shard_list(spark, {1: None, 2: None}))
+    assert rows_written_since(tmp_path / "totals", before) == 1
+    assert_same_rows(totals.read().groupBy("requests").count(), [(1, 99_999), (2, 1)])
+
+
+@pytest.mark.parametrize("control_writes", [0, 3, 4, 5])
+def test_layers_are_merged_and_count_once_wherever_stopped(spark, tmp_path, control_writes):
+    def add_all():
+        table = LayeredTable(spark, str(tmp_path), COUNTERS, lambda rows: add_up(rows, rows.limit(0)))
+        for change in range(8):
+            table.add(change, counters(spark, d1=1, d2=(-1) ** change).coalesce(1))
+        return table
+
+    with crash_in(files, "write_json", after=control_writes), pytest.raises(Crash):
+        add_all()
+    assert_same_rows(add_all().read(), [(1, 8)])
+    # Folders are used again. A merge that was stopped waits for the next change, and needs one more.
+    assert len(list(tmp_path.glob("layer-*"))) == (6 if control_writes == 4 else 5)
+
+
 def test_replaced_shards_are_withdrawn_without_their_lines(spark, tmp_path):
     timeline = CorrectableTimeline(spark, str(tmp_path))
     deliveries = [
@@ -217,6 +243,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_only_finished_scratch_tables_are_freed(spark, tmp_path):
+    def exists(table):
+        return files.exists(spark, table.inputFiles()[0])
+
+    published = parquet.publish(spark.range(3), "numbers", str(tmp_path))
+    with scratch.workspace() as store:
+        step = store(published, "step")
+        result = scratch.materialize(step, "result")
+    scratch.release(published)
+    assert list(map(exists, (published, step, result))) == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -19,9 +19,11 @@ from tests.support import (
     as_records,
     assert_same_rows,
     at,
+    data_files,
     frame,
     line,
     request,
+    rows_written_since,
     tuples,
 )
 
@@ -162,6 +164,15 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     )
 
 
+def test_one_new_request_rewrites_one_session_of_many(spark, tmp_path):
+    feed = Feed(spark, tmp_path, users.UserSessions)
+    feed.deliver_records(request(user_id=f"u{number}") for number in range(100_000))
+    before = data_files(tmp_path / "job")
+    sessions = feed.deliver_records([request(ts=at(minutes=1))])
+    assert rows_written_since(tmp_path / "job", before) == 2
+    assert_same_rows(sessions.groupBy("requests").count(), [(1, 99_999), (2, 1)])
+
+
 BATCH_EQUIVALENTS = {
     ingest.RecordDedupe: lambda requests: requests.distinct(),
     users.TopUsers: core.top_users,
