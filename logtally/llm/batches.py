@@ -1,18 +1,16 @@
 """Running array code over the partitions of a table, a bounded amount of text at a time."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import logtally
 from logtally.llm.kernels.arrays import slices
+from logtally.session import reach_workers
 
 # Working arrays take tens of bytes per byte of text; at this size they stay in the CPU's cache.
 CHUNK_BYTES = 2**18
@@ -46,15 +44,24 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this package in the Python workers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow's own allocator would hold on to freed memory, which numpy then cannot use.
+        pa.set_memory_pool(pa.system_memory_pool())
+        return function(batches)
+
     reach_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_chunks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    budget: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply a function to each of the ``chunks`` of every partition."""
-    return map_batches(rows, lambda batches: map(function, chunks(batches)), schema)
+    return map_batches(rows, lambda batches: map(function, chunks(batches, budget)), schema)
 
 
 def filter_texts(documents: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -67,15 +74,3 @@ def filter_texts(documents: DataFrame, keeps: Callable[[pa.Array], np.ndarray])
 
     reach_workers(documents.sparkSession)
     return documents.where(is_kept(F.col("text").cast("string")))
-
-
-def reach_workers(spark: SparkSession) -> None:
-    """Let a local session's workers import this package from a checkout in any folder.
-
-    On a cluster the package is installed on the executors, or sent with ``--py-files``.
-    """
-    context = spark.sparkContext
-    root = str(Path(logtally.__file__).resolve().parent.parent)
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

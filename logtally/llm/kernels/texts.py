@@ -84,7 +84,8 @@ def as_binary(texts: Texts) -> pa.Array:
 
 def decoded(column: pa.Array) -> list[str]:
     """A string or binary column as strings, with U+FFFD for bytes that are not UTF-8."""
-    contents = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    texts = utf8(column)
+    contents = texts.cut(texts.offsets[:-1], texts.offsets[1:])
     return [content.decode(errors="replace") for content in contents]
 
 

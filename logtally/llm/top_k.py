@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from logtally.llm.batches import reach_workers
 from logtally.llm.kernels.arrays import owners, ranges
-from logtally.session import shuffle_partitions
+from logtally.session import reach_workers, shuffle_partitions
 
 # The components of one block or shard, and the scores of one tile.
 BLOCK_VALUES = 2**22

@@ -8,7 +8,6 @@ path or a URI that it knows, such as ``s3://``, ``gs://`` or ``hdfs://``.
 
 import base64
 import hashlib
-import io
 import struct
 import uuid
 from collections.abc import Iterator
@@ -21,7 +20,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +111,7 @@ def write_archives(
     )
     write = partial(
         _write_partition,
-        folder=system.makeQualified(location).toUri().toASCIIString(),
+        folder=files.as_uri(spark, folder),
         dictionary=_train_dictionary(captures, settings),
         settings=settings,
     )
@@ -201,7 +199,7 @@ def _write_partition(
     compressor = zstandard.ZstdCompressor(
         settings.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
     )
-    system, directory = FileSystem.from_uri(folder)
+    system, directory = files.locate_in_task(folder)
     rows = (row for batch in batches for row in batch.to_pylist())
 
     def write_archive(number: int, first_row: dict) -> Iterator[dict]:
@@ -222,8 +220,7 @@ def _write_partition(
 
 
 def _read_archive(uri: str) -> Iterator[dict]:
-    system, path = FileSystem.from_uri(quote(uri, safe=_URL_PUNCTUATION))
-    with system.open_input_file(path) as archive:
+    with files.open_uri(uri) as archive:
         magic, size = _FRAME_HEADER.unpack(archive.read(_FRAME_HEADER.size))
         if magic != DICTIONARY_FRAME:
             raise ValueError(f"{uri} does not open with a dictionary")
@@ -234,7 +231,7 @@ def _read_archive(uri: str) -> Iterator[dict]:
 
 def _frames(archive: BinaryIO, decompressor: zstandard.ZstdDecompressor, uri: str) -> Iterator[bytes]:
     """The content of each frame. Unlike a stream reader, this notices a frame that breaks off."""
-    archive, pending = io.BufferedReader(archive, 2**20), b""
+    pending = b""
     while pending := pending or archive.read(2**13):
         frame = decompressor.decompressobj()
         parts = [frame.decompress(pending)]
