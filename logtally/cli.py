@@ -79,7 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     archive = commands.add_parser("archive", help=archive_help, description=archive_help)
     tasks = archive.add_subparsers(dest="task", required=True)
     retain = _add_command(tasks, "retain", "Shrink old days to hourly totals.", _retain)
-    retain.add_argument("--cutoff", required=True, type=date.fromisoformat, help="first day to keep")
+    retain.add_argument(
+        "--cutoff", required=True, type=date.fromisoformat, help="first day to keep"
+    )
     compact = _add_command(tasks, "compact", "Merge small files, in order of time.", _compact)
     compact.add_argument("--file-rows", type=int, default=FILE_ROWS, help="most rows in a file")
     erase = _add_command(tasks, "erase", "Erase accounts, also from the quarantine.", _erase)

@@ -28,13 +28,13 @@ def shard_accounting(classified: DataFrame, shards: DataFrame) -> DataFrame:
 
 
 def file_accounting(classified: DataFrame) -> DataFrame:
-    """Line counts per ``source_file``, whether it is ``damaged``, and any ``fragment`` it ends in."""
+    """Line counts per ``source_file``, whether it is ``damaged``, and any last ``fragment``."""
     broke_off = F.col("outcome") == parsing.BROKEN_OFF
-    fragment = F.first(F.when(broke_off & (F.col("raw_line") != ""), F.col("raw_line")), True)
+    fragment = F.nullif("raw_line", F.lit("")).alias("fragment")
     counts = classified.groupBy("source_file").agg(
         F.bool_or(broke_off).alias("damaged"), *parsing.line_counts()
     )
-    fragments = classified.where(broke_off).groupBy("source_file").agg(fragment.alias("fragment"))
+    fragments = classified.where(broke_off).select("source_file", fragment)
     return counts.join(fragments, "source_file", "left")
 
 
@@ -71,8 +71,9 @@ def shard_overlap(classified: DataFrame, shards: DataFrame) -> DataFrame:
     """How many of a file's distinct valid lines, and what share, first came in each other file.
 
     A large share shows a re-sent file, and ``declared`` says whether it was announced as the
-    replacement of that file. A line is credited to the earliest delivery that has it, unlisted files
-    last, so files are never compared pair by pair, and only a digest of each line is shuffled.
+    replacement of that file. A line is credited to the earliest delivery that has it, unlisted
+    files last, so files are never compared pair by pair, and only a digest of each line is
+    shuffled.
     """
     digests = classified.where(F.col("outcome") == parsing.OK).select(
         "shard_id", F.unhex(F.sha2("raw_line", 256)).alias("digest")

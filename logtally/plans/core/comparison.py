@@ -29,7 +29,9 @@ def compare_runs(spark: SparkSession, old: str, new: str) -> DataFrame:
     """
     differences = [_compare_table(spark, old, new, name) for name in _COMPARED]
     everything = reduce(lambda one, other: one.unionByName(other, True), differences)
-    return everything.select("table_name", *_KEY_TYPES, "measure", "change", "old_value", "new_value")
+    return everything.select(
+        "table_name", *_KEY_TYPES, "measure", "change", "old_value", "new_value"
+    )
 
 
 def _compare_table(spark: SparkSession, old: str, new: str, name: str) -> DataFrame:

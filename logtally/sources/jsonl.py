@@ -59,7 +59,9 @@ def read_placed_lines(
         listing = _describe_files(spark, paths)
         gzip_bytes = F.when(F.col("source_file").endswith(".gz"), F.col("bytes"))
         text_bytes, smallest, largest = listing.agg(
-            F.sum(F.coalesce(gzip_bytes * GZIP_RATIO, "bytes")), F.min(gzip_bytes), F.max(gzip_bytes)
+            F.sum(
+                F.coalesce(gzip_bytes * GZIP_RATIO, "bytes")
+            ), F.min(gzip_bytes), F.max(gzip_bytes)
         ).first()
         core_share = text_bytes // spark.sparkContext.defaultParallelism
         limit = max(2 * core_share // GZIP_RATIO, small_gzip_bytes)
@@ -81,7 +83,8 @@ def number_lines(placed: DataFrame) -> DataFrame:
     """
     keys = ["source_file", "block"]
     blocks = placed.groupBy(*keys).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
-    before = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block")) - F.col("lines")
+    in_file = Window.partitionBy("source_file").orderBy("block")
+    before = F.sum("lines").over(in_file) - F.col("lines")
     shifts = blocks.select(*keys, (before - F.col("first") + 1).alias("shift"))
     number = (F.col("place") + F.col("shift")).alias("line_number")
     return join_lookup(placed, shifts, keys).select(*LINE_COLUMNS, number)

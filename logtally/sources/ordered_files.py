@@ -20,8 +20,8 @@ class FileLayout(NamedTuple):
 def write_in_order(rows: DataFrame, path: str, partition_by: str, layout: FileLayout) -> None:
     """Replace the partitions that ``rows`` has data for. All files of each but its last are full.
 
-    Rows are numbered across the cluster first, so a huge partition is written by many tasks, even if
-    most of its rows are equal.
+    Rows are numbered across the cluster first, so a huge partition is written by many tasks, even
+    if most of its rows are equal.
     """
     with workspace() as store:
         numbered, _ = with_positions(rows, [partition_by, layout.order], store)

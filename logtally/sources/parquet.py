@@ -74,7 +74,8 @@ def empty_partitions(like: DataFrame, path: str, column: str, values: Iterable[o
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(nulls).limit(0)
 
 
 def partition_names(spark: SparkSession, path: str, column: str) -> list[str]:

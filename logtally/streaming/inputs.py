@@ -15,7 +15,9 @@ def arriving_lines(spark: SparkSession, folder: str, max_files: int | None = Non
     ``max_files`` holds for each of the two kinds.
     """
     plain = _reader(spark, max_files).options(**jsonl.PLAIN_OPTIONS).text(folder)
-    packed = _reader(spark, max_files).load(folder, "binaryFile", _FILE_SCHEMA, **jsonl.GZIP_OPTIONS)
+    packed = _reader(spark, max_files).load(
+        folder, "binaryFile", _FILE_SCHEMA, **jsonl.GZIP_OPTIONS
+    )
     return jsonl.name_lines(plain).union(gzip_lines.unpack(packed).select(*jsonl.LINE_COLUMNS))
 
 

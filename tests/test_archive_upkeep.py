@@ -68,7 +68,9 @@ def test_compaction_orders_the_files_and_changes_no_row(spark, as_if_huge, store
     for _ in range(2):
         late = [request(ts=at(minutes=minute % 3 * minute), service=None) for minute in range(11)]
         archive.append({"records": records_frame(spark, late)})
-    rows, compact_day = tuples(archive.read()), data_files(store / "requests" / f"event_day={DAY_2}")
+    rows, compact_day = tuples(archive.read()), data_files(
+        store / "requests" / f"event_day={DAY_2}"
+    )
 
     with crash_in(files, "write_json", after=control_writes), pytest.raises(Crash):
         archive.compact(file_rows=4)

@@ -98,7 +98,9 @@ def test_frequent_keys_are_found_from_a_few_rows(spark, as_if_huge):
 
 def test_the_tasks_that_gather_sketches_follow_the_cluster(spark):
     def tasks(splits):
-        return percentiles.for_sketching(spark.range(9, numPartitions=splits)).rdd.getNumPartitions()
+        return percentiles.for_sketching(
+            spark.range(9, numPartitions=splits)
+        ).rdd.getNumPartitions()
 
     assert (tasks(20), tasks(20_000)) == (20, 32)
     with settings(spark, {"spark.sql.shuffle.partitions": 4000}):

@@ -42,7 +42,9 @@ def test_a_file_may_break_off_at_any_byte(monkeypatch):
     for size in range(len(packed) + 1):
         blocks = list(gzip_lines.line_blocks(io.BytesIO(packed[:size])))
         is_sound = size in (len(gzip.compress(first)), len(packed))
-        assert [broke_off for _, broke_off in blocks] == [False] * (len(blocks) - 1) + [not is_sound]
+        assert [
+            broke_off for _, broke_off in blocks
+        ] == [False] * (len(blocks) - 1) + [not is_sound]
         member = zlib.decompressobj(31)
         readable = member.decompress(packed[:size])
         readable += zlib.decompressobj(31).decompress(member.unused_data)
@@ -96,7 +98,9 @@ def test_an_import_numbers_lines_across_splits_and_keeps_its_ids(spark, inbox, t
     data_dir, many = str(tmp_path / "tables"), [line(bytes=n) if n % 9 else "" for n in range(300)]
 
     def stored_lines():
-        named = tables.log_lines(spark, data_dir).join(tables.log_shards(spark, data_dir), "shard_id")
+        named = tables.log_lines(spark, data_dir).join(
+            tables.log_shards(spark, data_dir), "shard_id"
+        )
         return named.select("file_name", F.col("line_id") % LINES_PER_SHARD, "raw_line", "line_id")
 
     (inbox / "é [1]+%41").mkdir()
@@ -118,7 +122,9 @@ def test_an_import_numbers_lines_across_splits_and_keeps_its_ids(spark, inbox, t
     assert tables.log_shards(spark, data_dir).count() == 4
     assert tables.requests(spark, data_dir).count() == sum(map(bool, many)) + 1
     assert incident_impact(spark, data_dir).count() == 0
-    replays = [quarantine_replay(spark, data_dir, str(tmp_path / "parsed")).count() for _ in range(2)]
+    replays = [
+        quarantine_replay(spark, data_dir, str(tmp_path / "parsed")).count() for _ in range(2)
+    ]
     assert replays == [1, 0]
 
 

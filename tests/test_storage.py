@@ -131,7 +131,9 @@ def test_a_stopped_run_leaves_its_shards_to_the_next(spark, tmp_path):
 
 def test_one_new_request_writes_one_row_of_many_users(spark, tmp_path):
     text = F.format_string(line(user_id="u%d"), "id").alias("raw_line")
-    many = spark.range(100_000).select(F.col("id").alias("line_id"), F.lit(1).alias("shard_id"), text)
+    many = spark.range(100_000).select(
+        F.col("id").alias("line_id"), F.lit(1).alias("shard_id"), text
+    )
     totals = UserTotals(spark, str(tmp_path))
     totals.update(many, shard_list(spark, {1: None}))
     before = data_files(tmp_path / "totals")
@@ -144,7 +146,9 @@ def test_one_new_request_writes_one_row_of_many_users(spark, tmp_path):
 @pytest.mark.parametrize("control_writes", [0, 3, 4, 5])
 def test_layers_are_merged_and_count_once_wherever_stopped(spark, tmp_path, control_writes):
     def add_all():
-        table = LayeredTable(spark, str(tmp_path), COUNTERS, lambda rows: add_up(rows, rows.limit(0)))
+        table = LayeredTable(
+            spark, str(tmp_path), COUNTERS, lambda rows: add_up(rows, rows.limit(0))
+        )
         for change in range(8):
             table.add(change, counters(spark, d1=1, d2=(-1) ** change).coalesce(1))
         return table
@@ -152,7 +156,7 @@ def test_layers_are_merged_and_count_once_wherever_stopped(spark, tmp_path, cont
     with crash_in(files, "write_json", after=control_writes), pytest.raises(Crash):
         add_all()
     assert_same_rows(add_all().read(), [(1, 8)])
-    # Folders are used again. A merge that was stopped waits for the next change, and needs one more.
+    # Folders are reused. A merge that was stopped waits for the next change, and needs one more.
     assert len(list(tmp_path.glob("layer-*"))) == (6 if control_writes == 4 else 5)
 
 
