@@ -58,7 +58,8 @@ def find_contamination(
     an item listed twice counts once.
 
     Returns per document ``doc_id``, ``contaminated``, the best ``similarity`` (0 if clean), and
-    ``matches``: each item's id, similarity and first word at its best place, the earliest of equals.
+    ``matches``: each item's id, similarity and first word at its best place, the earliest of
+    equals.
     """
     texts = id_and_text(documents)
     scans = [
@@ -214,13 +215,16 @@ def _is_alphanumeric() -> np.ndarray:
 
 
 def _folded_words(texts: pa.Array) -> text_arrays.Words:
-    spaced = text_arrays.spaced_code_points([text.casefold() for text in text_arrays.decoded(texts)])
+    spaced = text_arrays.spaced_code_points(
+        [text.casefold() for text in text_arrays.decoded(texts)]
+    )
     return text_arrays.words_where(spaced, _is_alphanumeric().take(spaced.symbols))
 
 
 def _spell(words: text_arrays.Words, first: int, end: int) -> list[str]:
     bounds = words.spellings.offsets
-    return words.spellings.symbols[bounds[first] : bounds[end]].tobytes().decode("utf-32-le").split()
+    code_points = words.spellings.symbols[bounds[first] : bounds[end]]
+    return code_points.tobytes().decode("utf-32-le").split()
 
 
 def _shingles(words: list[str], size: int) -> set[str]:

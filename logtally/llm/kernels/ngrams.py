@@ -64,7 +64,9 @@ def count_grams(texts: pa.Array, groups: np.ndarray) -> GramCounts:
 def _lowered_letters() -> np.ndarray:
     """For every code point, its lower case if it is a letter, and otherwise the space."""
     characters = all_characters()
-    table = np.where(np.strings.isalpha(characters), np.arange(len(characters), dtype=np.int32), SPACE)
+    table = np.where(
+        np.strings.isalpha(characters), np.arange(len(characters), dtype=np.int32), SPACE
+    )
     capitals = np.flatnonzero(np.strings.istitle(characters) & (table != SPACE))
     table[capitals] = [ord(chr(capital).lower()[0]) for capital in capitals.tolist()]
     return table

@@ -51,7 +51,9 @@ class HammingIndex:
     @staticmethod
     def keys_per_entry(radius: int) -> int:
         """Under how many keys the tables list one fingerprint."""
-        return sum(len(_flips(high - low, radius // _BLOCKS)) for low, high in pairwise(_BLOCK_EDGES))
+        return sum(
+            len(_flips(high - low, radius // _BLOCKS)) for low, high in pairwise(_BLOCK_EDGES)
+        )
 
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Query and entry numbers of all pairs within the radius, once for each block that hits."""

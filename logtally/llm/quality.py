@@ -175,7 +175,8 @@ def _fit(labelled: DataFrame, limit: int) -> _Classifier:
 
     def loss(weights: np.ndarray) -> float:
         log_odds = prior + design @ weights
-        return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + _RIDGE * weights @ weights / 2
+        misfit = np.logaddexp(0, log_odds) - labels * log_odds
+        return misfit.sum() + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(50):
@@ -202,7 +203,7 @@ def _log_odds(chance: Column) -> Column:
 
 @cache
 def _character_classes() -> np.ndarray:
-    """For every code point, its place in ``_CHARACTER_CLASSES``. Caseless letters count as lower."""
+    """For every code point, its place in ``_CHARACTER_CLASSES``. Caseless letters are lower."""
     characters, strings = text_arrays.all_characters(), np.strings
     tests = [strings.isspace, strings.isupper, strings.isalpha, strings.isdigit]
     return np.select([test(characters) for test in tests], [0, 2, 1, 3], 4).astype(np.uint8)

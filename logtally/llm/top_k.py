@@ -41,10 +41,10 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all if fewer.
 
-    Both tables need a unique ``vec_id`` and an ``embedding``; other columns are ignored. A row takes
-    no part if its id or vector is null, or a component is null or not finite. A shorter vector is
-    padded with zeros. If both tables hold integers the scores are exact integers, which stop at
-    the ends of the 64-bit range; otherwise they are doubles.
+    Both tables need a unique ``vec_id`` and an ``embedding``; other columns are ignored. A row
+    takes no part if its id or vector is null, or a component is null or not finite. A shorter
+    vector is padded with zeros. If both tables hold integers the scores are exact integers, which
+    stop at the ends of the 64-bit range; otherwise they are doubles.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
     """

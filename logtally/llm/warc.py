@@ -86,8 +86,8 @@ def write_archives(
 
     The payload is the html in UTF-8, empty for null. Of equal payloads the one with the largest
     ``page_id`` is the response, and the others revisit it. A null url is replaced by the record's
-    id, and characters that a URI may not have are percent-encoded. A row without ``page_id`` is left
-    out, other columns are ignored, and an empty table writes no archive.
+    id, and characters that a URI may not have are percent-encoded. A row without ``page_id`` is
+    left out, other columns are ignored, and an empty table writes no archive.
 
     Returns the index: ``page_id``, ``record_type``, ``archive``, ``offset`` and ``length``.
     """
@@ -229,7 +229,9 @@ def _read_archive(uri: str) -> Iterator[dict]:
             yield _parse_record(record, uri)
 
 
-def _frames(archive: BinaryIO, decompressor: zstandard.ZstdDecompressor, uri: str) -> Iterator[bytes]:
+def _frames(
+    archive: BinaryIO, decompressor: zstandard.ZstdDecompressor, uri: str
+) -> Iterator[bytes]:
     """The content of each frame. Unlike a stream reader, this notices a frame that breaks off."""
     pending = b""
     while pending := pending or archive.read(2**13):

@@ -33,7 +33,9 @@ def near_duplicate_groups(texts: Texts, percent: int) -> list[tuple]:
 def removed_bytes(texts: Texts, size: int) -> dict[int, list[bool]]:
     """For each byte, whether it lies in a string of ``size`` that starts in two places."""
     contents = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    counts = Counter(c[at : at + size] for c in contents.values() for at in range(len(c) - size + 1))
+    counts = Counter(
+        c[at : at + size] for c in contents.values() for at in range(len(c) - size + 1)
+    )
     removed = {doc_id: [False] * len(content) for doc_id, content in contents.items()}
     for doc_id, content in contents.items():
         for at in range(len(content) - size + 1):

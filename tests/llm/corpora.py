@@ -38,7 +38,9 @@ CLASHING = (
 def prose(seed: object, words: int) -> str:
     """Random words, with no run of three likely to recur."""
     draws = random.Random(str(seed))
-    return " ".join("".join(draws.choices("abcdefghé", k=draws.randint(2, 7))) for _ in range(words))
+    return " ".join(
+        "".join(draws.choices("abcdefghé", k=draws.randint(2, 7))) for _ in range(words)
+    )
 
 
 def edited(text: str, changes: int, seed: object) -> str:

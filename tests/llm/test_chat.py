@@ -9,8 +9,9 @@ from logtally.llm import chat
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_same_rows, dicts, frame
 
-EVENTS = "conv_id bigint, turn bigint, message_id int, seq int, kind string, role string, text string"
-MESSAGES = "conv_id bigint, turn bigint, message_id int, role string, text string"
+KEYS = "conv_id bigint, turn bigint, message_id int"
+EVENTS = f"{KEYS}, seq int, kind string, role string, text string"
+MESSAGES = f"{KEYS}, role string, text string"
 
 
 def table(spark, rows, columns):
@@ -34,7 +35,10 @@ def test_events_fold_into_final_messages(spark):
         ),
         ([(1, "message", "user", "x"), (2, "delete", None, None), (3, "delta", None, "y")], None),
         ([(1, "delete", "user", None), (2, "edit", "system", "back")], ("system", "back")),
-        ([(1, "delta", None, "b"), (1, "message", "bot", "a"), (1, "delta", None, "c")], ("bot", "abc")),
+        (
+            [(1, "delta", None, "b"), (1, "message", "bot", "a"), (1, "delta", None, "c")],
+            ("bot", "abc"),
+        ),
         ([(None, "delta", None, "a"), (1, "delta", None, "a"), (2, "ping", "x", "!")], ("", "aa")),
         ([(1, None, "user", "ignored")], None),
     ]

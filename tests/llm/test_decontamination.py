@@ -36,9 +36,9 @@ def items_found(result):
 def test_exact_copies_of_every_length_at_every_alignment(spark, index_keys):
     items = {length: prose(length, length).replace("a", "ß") for length in [*range(3, 70), 400]}
     texts = {
-        1000 * length + before: f"{prose(-before, before)} «{item.upper()}» {prose(0.5, before % 3)}"
+        1000 * length + lead: f"{prose(-lead, lead)} «{item.upper()}» {prose(0.5, lead % 3)}"
         for length, item in items.items()
-        for before in range(12)
+        for lead in range(12)
     }
     found = find_contamination(
         documents(spark, texts), benchmark(spark, items.items()), Matching(index_keys=index_keys)
@@ -49,10 +49,14 @@ def test_exact_copies_of_every_length_at_every_alignment(spark, index_keys):
 
 def test_near_copies_are_found_and_fragments_are_not(spark):
     items = {n: prose(n, 32 + n % 40) for n in range(300)}
-    texts = {n: f"{prose(-n, n % 17)} {edited(item, 1, n)} {prose('z', 9)}" for n, item in items.items()}
+    texts = {
+        n: f"{prose(-n, n % 17)} {edited(item, 1, n)} {prose('z', 9)}" for n, item in items.items()
+    }
     for n, item in items.items():
         texts[-1 - n] = f"{prose(-n, 20)} {item[: len(item) * 6 // 10]} {prose('z', 40)}"
-    found = items_found(find_contamination(documents(spark, texts), benchmark(spark, items.items())))
+    found = items_found(
+        find_contamination(documents(spark, texts), benchmark(spark, items.items()))
+    )
     assert not any(found[-1 - n] for n in items if n)
     assert sum(found[n] == [n] for n in items) >= 0.97 * len(items)
 

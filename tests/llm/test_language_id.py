@@ -30,7 +30,9 @@ def labelled(spark, examples=EXAMPLES):
 def ranked_grams(text, limit):
     words = "".join(c.lower()[0] if c.isalpha() else " " for c in text or "").split()
     counts = Counter(
-        f" {word} "[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) + 3 - n)
+        f" {word} "[at : at + n] for word in words for n in (1, 2, 3) for at in range(
+            len(word) + 3 - n
+        )
     )
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:limit]
@@ -40,7 +42,9 @@ def nearest_language(text, size):
     own, scores = ranked_grams(text, min(size, language_id.DOCUMENT_GRAMS)), {}
     for lang in ("de", "el", "en", "twin") if own else ():
         profile = ranked_grams(" ".join(t for name, t in EXAMPLES if name == lang), size)
-        distance = sum(abs(profile.index(g) - r) if g in profile else size for r, g in enumerate(own))
+        distance = sum(
+            abs(profile.index(g) - r) if g in profile else size for r, g in enumerate(own)
+        )
         scores[lang] = 1 - distance / (size * len(own))
     return max(scores.items(), key=lambda entry: entry[1], default=("und", 0.0))
 

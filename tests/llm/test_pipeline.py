@@ -44,7 +44,9 @@ def test_each_stage_takes_out_what_it_should(spark, as_if_huge, tmp_path):
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, [{8, 9, 10}, {2, 3}, {6}, {7}]):
         docs = materialize(stage(spark, docs, data_dir), name)
         left -= dropped
-        assert (docs.dtypes, sorted(row["doc_id"] for row in dicts(docs))) == (columns, sorted(left))
+        assert (
+            docs.dtypes, sorted(row["doc_id"] for row in dicts(docs))
+        ) == (columns, sorted(left))
     assert all(row["n_chars"] == len(row["text"]) for row in dicts(docs))
 
 

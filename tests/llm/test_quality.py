@@ -43,7 +43,9 @@ def test_sites_decide_where_the_text_cannot(spark, as_if_huge):
         ("unseen", "news", 0, 0),
     ]
     urls = [f"https://{host}.example/{path}/page" for host, path, _, _ in sites]
-    labelled = [(url, q) for url, (*_, good, bad) in zip(urls, sites) for q in [1] * good + [0] * bad]
+    labelled = [
+        (url, q) for url, (*_, good, bad) in zip(urls, sites) for q in [1] * good + [0] * bad
+    ]
     rows = [(url, "the same words") for url in [*urls, *(url for url, _ in labelled)]]
     found = scores(spark, rows, [(n, q) for n, (_, q) in enumerate(labelled, len(urls))])
     good, bad, news, ads, sparse, new_path, new_host = (row["score"] for row in found[: len(urls)])
@@ -68,5 +70,7 @@ def test_odd_rows_get_a_score(spark, labels):
     texts = [*ODD_TEXTS, prose("long", 60_000)]
     found = scores(spark, zip([None, "not a url", "HTTP://Example.org/a/b"] * 5, texts), labels)
     assert len(found) == len(texts) and all(0 < row["score"] < 1 for row in found)
-    assert [(row["host"], row["path"]) for row in found[1:3]] == [(None, None), ("example.org", "a")]
+    assert [
+        (row["host"], row["path"]) for row in found[1:3]
+    ] == [(None, None), ("example.org", "a")]
     assert not any(row["keep"] for row in found[:5])

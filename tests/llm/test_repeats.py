@@ -81,6 +81,12 @@ def test_tables_without_a_window(spark, assert_matches, size, texts):
     assert_matches(spark, numbered(texts), size)
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
+def test_a_repeated_row_is_no_repeat_of_itself(spark, remove):
+    once = documents(spark, {1: prose("once", 200)})
+    assert tuples(remove(once.union(once)).select("doc_id", "spans")) == [(1, [])] * 2
+
+
 def test_one_byte_short_of_a_match_and_no_match_across_documents(spark):
     shared = prose("edge", 99).replace("é", "e")
     texts = [f"<{shared[:199]}>", f"[{shared[:199]}]", shared[200:300], shared[300:400]]
@@ -114,7 +120,9 @@ def test_suffix_sort_orders_each_group(symbols, draw):
     # With base 1 the hash is a plain sum, so collisions abound and the verification must act.
     base = draw.draw(st.sampled_from([1, 0x9E3779B97F4A7C15]))
     sizes = np.array([split, len(suffixes) - split])
-    ordered, same = sort_suffixes(np.array(symbols, np.uint8), np.array(suffixes), sizes, depth, base)
+    ordered, same = sort_suffixes(
+        np.array(symbols, np.uint8), np.array(suffixes), sizes, depth, base
+    )
 
     def heads(starts):
         return [(place >= split, data[at : at + depth]) for place, at in enumerate(starts)]

@@ -28,7 +28,9 @@ def vectors(spark, by_id, kind="bigint"):
 @pytest.mark.parametrize("skip_own_id", [True, False])
 def test_many_tiles_a_deep_tree_and_ties(spark, skip_own_id):
     draws = random.Random(5)
-    rows = {i: [draws.randint(-2, 2) for _ in range(4)] if i % 3 else [2] * 4 for i in range(-9, 300)}
+    rows = {
+        i: [draws.randint(-2, 2) for _ in range(4)] if i % 3 else [2] * 4 for i in range(-9, 300)
+    }
     queries = {i: vector for i, vector in rows.items() if i % 5 == 0}
     found = top_inner_products(
         vectors(spark, queries), vectors(spark, rows), 7, skip_own_id, block_values=200, fan_in=2
@@ -55,7 +57,9 @@ def test_doubles(spark):
 
 
 def test_job_rounds_down_and_leaves_out_unusable_vectors(spark, tmp_path):
-    rows = {0: [1, -0.001], 1: [0.5, 0.5], 2: None, 50: [None, 1], 100: [math.nan, 1], 3: [math.inf]}
+    rows = {
+        0: [1, -0.001], 1: [0.5, 0.5], 2: None, 50: [None, 1], 100: [math.nan, 1], 3: [math.inf]
+    }
     rows = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in rows.items()]
     found = jobs.nearest_vectors(spark, write_tables(tmp_path, embeddings=rows))
     assert tuples(found) == [(0, 1, 1, 256 * 128 - 128)]

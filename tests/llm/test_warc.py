@@ -14,7 +14,11 @@ from tests.support import assert_same_rows, dicts, frame
 
 # Made-up pages; the last two try to forge records through their payload and their url.
 PAGES = [
-    {"page_id": number - 2, "url": f"https://example.org/{number}" if number else None, "html": html}
+    {
+        "page_id": number - 2,
+        "url": f"https://example.org/{number}" if number else None,
+        "html": html,
+    }
     for number, html in enumerate([*ODD_TEXTS, *["<p>same</p>"] * 30, prose("long", 200_000)])
 ] + [
     {"page_id": 2**40, "url": "", "html": "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\n\r\n"},
