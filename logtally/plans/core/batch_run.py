@@ -135,7 +135,7 @@ class BatchRun:
             **counts,
             "read_seconds": round(self._read_seconds, 2),
             "total_seconds": round(elapsed, 2),
-            "stage_seconds": {name: self._stage_seconds[name] for name in TABLES},
+            "stage_seconds": dict(sorted(self._stage_seconds.items())),
             "rows_per_second": int(counts["rows_parsed"] / elapsed),
             "shuffle_partitions": shuffle_partitions(self._spark),
             "cores": self._spark.sparkContext.defaultParallelism,
