@@ -2,21 +2,20 @@
 
 1. Documents with the same words are folded into their first copy.
 2. Each remaining sketch is cut into bands. Documents that agree in a band share a bucket.
-3. Every member of a bucket is verified against its first member. For a family of near copies
-   this takes a few comparisons per document, however large the family is.
+3. Every member of a bucket is verified against its most central member. For a family of near
+   copies this takes a few comparisons per document, however large the family is.
 4. That leaves buckets whose members still lie in different components. Their outsiders meet all
    other members in bounded tiles, where a bound that never rejects a true link picks the pairs to
    verify. So the components are those of all verified candidates, though few are ever listed.
 """
 
 import hashlib
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.batches import id_and_text, map_chunks
@@ -24,13 +23,17 @@ from logtally.llm.kernels import similarity_sketch as sketching
 from logtally.llm.kernels.arrays import owners
 from logtally.llm.kernels.texts import Words, split_words
 from logtally.operators.graph import connected_components
-from logtally.sources.scratch import materialize, workspace
+from logtally.operators.joins import join_lookup
+from logtally.sources.scratch import Store, materialize, workspace
 
 # A tile compares about this many outsiders with as many members.
 TILE_DOCUMENTS = 256
 
+_PROPOSAL = (
+    "bucket bigint, node bigint, root bigint, other bigint, other_root bigint, has_more boolean"
+)
 _FIRST_PROPOSALS = 16
-_Store = Callable[[DataFrame, str], DataFrame]
+_SKETCH_CHUNK_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -66,16 +69,16 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     sketch = partial(_sketch, similarity=similarity)
     columns = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
     with workspace() as store:
-        sketches = store(map_chunks(texts, sketch, columns), "sketches")
+        sketches = store(map_chunks(texts, sketch, columns, _SKETCH_CHUNK_BYTES), "sketches")
         originals = store(
             sketches.where(F.col("n_shingles") > 0)
-            .groupBy("digest")
+            .groupBy("digest", "n_shingles")
             .agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")),
             "originals",
         )
         roots = _link_originals(_shared_buckets(originals, store), texts, similarity, store)
-        copies = sketches.join(originals.select("digest", "node"), "digest", "left")
-        groups = copies.join(roots, "node", "left").select(
+        places = join_lookup(originals.select("digest", "node"), roots, ["node"], "left")
+        groups = join_lookup(sketches.drop("buckets"), places, ["digest"], "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id")
         )
         groups = materialize(groups, "near_duplicates")
@@ -117,43 +120,48 @@ def _sketch(chunk: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     )
 
 
-def _shared_buckets(originals: DataFrame, store: _Store) -> DataFrame:
-    """``bucket``, ``node`` and ``pivot``, the bucket's first node, for all its other nodes."""
-    members = originals.select(F.explode("buckets").alias("bucket"), "node")
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    pivots = store(pivots.where(F.col("size") > 1).drop("size"), "pivots")
-    return store(members.join(pivots, "bucket").where(F.col("node") != F.col("pivot")), "members")
+def _shared_buckets(originals: DataFrame, store: Store) -> DataFrame:
+    """The members of buckets with more than one, each with the ``company`` it has in all of them.
+
+    A text from which many others were derived agrees with them in most bands, and so has the most.
+    """
+    members = originals.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
+    sizes = store(members.groupBy("bucket").count().where(F.col("count") > 1), "bucket_sizes")
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = join_lookup(members, sizes, ["bucket"]).withColumn("company", company)
+    return store(members.drop("count"), "members")
 
 
 def _link_originals(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, store: _Store
+    members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """``node`` and ``root`` for every original that is linked to a smaller one."""
-    pairs = store(members.select("node", F.col("pivot").alias("other")).distinct(), "pairs")
-    involved = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    texts = store(texts.withColumnRenamed("doc_id", "node").join(involved, "node", "semi"), "texts")
-    roots = connected_components(_verified(pairs, texts, similarity))
-
-    # An outsider proposes only its best partners, since one true link moves it for good. Whoever
-    # had more and is still outside proposes again, with a larger allowance, until none is left.
+    involved = members.select("node").distinct()
+    texts = store(join_lookup(texts.toDF("node", "text"), involved, ["node"], "semi"), "texts")
+    pivot = F.max(F.struct("company", "node"))["node"].alias("other")
+    pivots = store(members.groupBy("bucket").agg(pivot), "pivots")
+    members = join_lookup(members, pivots, ["bucket"]).where(F.col("node") != F.col("other"))
+    roots = connected_components(_verified(members.select("node", "other"), texts, similarity))
+
+    # An outsider proposes only its best partners, since one true link moves it for good. Buckets in
+    # which any had more are gone through again, with a larger allowance, until none is left.
     allowance = _FIRST_PROPOSALS
-    while True:
-        members = _unsettled_members(members, roots, texts, similarity, store)
-        if members.isEmpty():
-            return roots
+    while not (members := _unsettled_members(members, roots, texts, similarity, store)).isEmpty():
         proposals = store(_proposals(members, texts, similarity, allowance, store), "proposals")
-        if proposals.isEmpty():
-            return roots
-        links = _verified(proposals.select("node", "other").distinct(), texts, similarity)
-        if not (links := store(links, "links")).isEmpty():
-            roots = connected_components(roots.union(links))
-        if proposals.where("has_more").isEmpty():
-            return roots
+        pairs = proposals.select("node", "other", "root", "other_root")
+        links = _verified(pairs, texts, similarity).select("root", "other_root")
+        merges = connected_components(links)
+        moved = join_lookup(roots, merges.toDF("root", "new_root"), ["root"], "left")
+        roots = store(merges.union(moved.select("node", F.coalesce("new_root", "root"))), "roots")
+        if (unfinished := proposals.where("has_more").select("bucket")).isEmpty():
+            break
+        members = join_lookup(members, store(unfinished.distinct(), "buckets"), ["bucket"], "semi")
         allowance *= _FIRST_PROPOSALS
+    return roots
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are linked, judged on the full sets of their shingles' own words."""
+    """The distinct pairs that are linked, judged on the full sets of their shingles' own words."""
 
     def verify(chunk: pa.RecordBatch) -> pa.RecordBatch:
         @lru_cache(maxsize=4)
@@ -167,78 +175,81 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             one, other = map(shingles, both)
             shared = len(one & other)
             linked.append(similarity.links(shared, len(one) + len(other) - shared))
-        return chunk.select(["node", "other"]).filter(pa.array(linked))
+        return chunk.select(names).filter(pa.array(linked))
 
-    both_texts = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    return map_chunks(both_texts, verify, "node bigint, other bigint")
+    # A pivot can be the other of most pairs; Spark splits such a partition of a plain join.
+    names, others = pairs.columns, texts.toDF("other", "other_text")
+    return map_chunks(
+        pairs.distinct().join(texts, "node").join(others, "other"), verify, pairs.schema
+    )
 
 
 def _unsettled_members(
-    members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity, store: _Store
+    members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """The members of buckets that span components, less those that provably have no new link."""
-    labelled = members.select("bucket", "node").join(roots, "node", "left")
+    labelled = join_lookup(members.select("bucket", "node", "n_shingles"), roots, ["node"], "left")
     members = _mixed_buckets(labelled.withColumn("root", F.coalesce("root", "node")), store)
-    crowd = members.where(F.col("outsiders") > TILE_DOCUMENTS)
-    if crowd.isEmpty():
+    is_crowded = F.col("outsiders") > TILE_DOCUMENTS
+    if members.where(is_crowded).isEmpty():
         return members
-    crowd = crowd.select("node", "root").distinct().join(texts, "node")
-    loners = _loners(crowd, similarity, store).withColumn("is_loner", F.lit(True))
-    stays = F.col("is_loner").isNull() | (F.col("outsiders") <= TILE_DOCUMENTS)
-    return _mixed_buckets(members.join(loners, "node", "left").where(stays), store)
+    crowd = store(members.where(is_crowded).select("node", "root").distinct(), "crowd")
+    counts = _shared_shingles(join_lookup(texts, crowd, ["node"]), similarity, store)
+    # The best partner a member could have holds all its shared shingles, and as few more as can be.
+    shared = F.col("shared")
+    may_link = similarity.links(
+        shared, F.col("n_shingles") + F.greatest("smallest", shared) - shared
+    )
+    hopeful = join_lookup(members, counts, ["node"], "left").where(~is_crowded | may_link)
+    return _mixed_buckets(hopeful, store)
 
 
-def _mixed_buckets(labelled: DataFrame, store: _Store) -> DataFrame:
-    """Add each bucket's ``size``, ``main`` component and ``outsiders``; keep those with any."""
-    labelled = store(labelled.select("bucket", "node", "root"), "labelled")
+def _mixed_buckets(labelled: DataFrame, store: Store) -> DataFrame:
+    """Describe each member's bucket, and keep buckets with ``outsiders`` to their ``main`` root."""
+    labelled = labelled.select("bucket", "node", "n_shingles", "root")
     buckets = (
         labelled.groupBy("bucket", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
         .groupBy("bucket")
         .agg(
             F.sum("count").alias("size"),
+            F.min("smallest").alias("smallest"),
             F.max_by("root", "count").alias("main"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
     mixed = store(buckets.where(F.col("outsiders") > 0), "mixed_buckets")
-    return store(labelled.join(mixed, "bucket"), "unsettled")
+    return store(join_lookup(labelled, mixed, ["bucket"]), "unsettled")
 
 
-def _loners(crowd: DataFrame, similarity: Similarity, store: _Store) -> DataFrame:
-    """The nodes that share too few shingles with all other components of the crowd together.
+def _shared_shingles(crowd: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """How many shingles each node has ``shared`` with all other components of the crowd together.
 
-    Unrelated documents crowd a bucket when they carry the same boilerplate. This finds them in
-    linear time, where comparing them would take quadratic time.
+    Unrelated documents crowd a bucket when they carry the same boilerplate. This count rules them
+    out in linear time, where comparing them would take quadratic time.
     """
 
     def shingles_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
         shingles, sizes = _shingle_sets(_lowered_words(chunk["text"]), similarity)
         rows = chunk.select(["node", "root"]).take(owners(sizes))
-        rows = rows.append_column("n_shingles", pa.array(np.repeat(sizes, sizes)))
         return rows.append_column("shingle", pa.array(shingles.view(np.int64)))
 
-    columns = "node bigint, root bigint, n_shingles bigint, shingle bigint"
-    shingles = map_chunks(crowd, shingles_of, columns)
+    shingles = map_chunks(crowd, shingles_of, "node bigint, root bigint, shingle bigint")
     spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
-    hopeful = (
-        shingles.join(store(spread.where("is_shared"), "shared_shingles"), "shingle", "semi")
-        .groupBy("node", "n_shingles")
-        .count()
-        .where(similarity.links(F.col("count"), F.col("n_shingles")))
-    )
-    return crowd.select("node").join(hopeful, "node", "anti")
+    shared = store(spread.where("is_shared").select("shingle"), "shared_shingles")
+    counts = join_lookup(shingles, shared, ["shingle"], "semi").groupBy("node").count()
+    return store(counts.toDF("node", "shared"), "shared_counts")
 
 
 def _proposals(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, allowance: int, store: _Store
+    members: DataFrame, texts: DataFrame, similarity: Similarity, allowance: int, store: Store
 ) -> DataFrame:
     """Lay each bucket out as a grid of outsiders by members, and let every tile propose pairs."""
 
     def outline(chunk: pa.RecordBatch) -> pa.RecordBatch:
         shingles, sizes = _shingle_sets(_lowered_words(chunk["text"]), similarity)
         parities = [bitmap.tobytes() for bitmap in sketching.parity_maps(shingles, sizes)]
-        return pa.record_batch({"node": chunk["node"], "n_shingles": sizes, "parity": parities})
+        return pa.record_batch({"node": chunk["node"], "parity": parities})
 
     def own_line(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / TILE_DOCUMENTS))
@@ -246,9 +257,8 @@ def _proposals(
     def every_line(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_DOCUMENTS) - 1))
 
-    needed = texts.join(members.select("node").distinct(), "node", "semi")
-    outlines = map_chunks(needed, outline, "node bigint, n_shingles bigint, parity binary")
-    members = members.join(store(outlines, "outlines"), "node")
+    outlines = store(map_chunks(texts, outline, "node bigint, parity binary"), "outlines")
+    members = join_lookup(members, outlines, ["node"])
     askers = members.where(F.col("root") != F.col("main")).withColumns(
         {"asks": F.lit(True), "row": own_line("outsiders"), "column": every_line("size")}
     )
@@ -258,10 +268,7 @@ def _proposals(
     return (
         askers.unionByName(asked)
         .groupBy("bucket", "row", "column")
-        .applyInArrow(
-            lambda tile: _propose(tile, similarity, allowance),
-            "node bigint, other bigint, has_more boolean",
-        )
+        .applyInArrow(lambda tile: _propose(tile, similarity, allowance), _PROPOSAL)
     )
 
 
@@ -277,11 +284,15 @@ def _propose(tile: pa.Table, similarity: Similarity, allowance: int) -> pa.Table
 
     best = np.argsort(np.where(possible, differ / both, np.inf), axis=1)[:, :allowance]
     asker, choice = np.nonzero(np.take_along_axis(possible, best, axis=1))
-    one, other = nodes[asks][asker], nodes[~asks][best[asker, choice]]
+    ends = np.flatnonzero(asks)[asker], np.flatnonzero(~asks)[best[asker, choice]]
+    one, other = np.where(nodes[ends[0]] > nodes[ends[1]], ends, ends[::-1])
     return pa.table(
         {
-            "node": np.maximum(one, other),
-            "other": np.minimum(one, other),
+            "bucket": tile["bucket"].take(one),
+            "node": nodes[one],
+            "root": roots[one],
+            "other": nodes[other],
+            "other_root": roots[other],
             "has_more": possible.sum(axis=1)[asker] > allowance,
         }
     )
