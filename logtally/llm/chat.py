@@ -23,6 +23,7 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
 _MESSAGE = ("conv_id", "turn", "message_id")
+_BLOCK = 4096
 _RESTARTS = ("message", "edit", "regenerate", "delete")
 
 
@@ -118,10 +119,21 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
-    """The original texts under a loss mask, in order."""
+    """The original texts under a loss mask, in order.
+
+    Finding a code point takes a scan from the start of a string. So the conversation is cut into
+    blocks once, and each span is sought only in its own blocks.
+    """
+
+    def text_of(span: Column, blocks: Column) -> Column:
+        first, within = F.floor(span["start"] / _BLOCK), span["start"] % _BLOCK
+        nearby = F.slice(blocks, first + 1, F.ceil((within + span["length"]) / _BLOCK))
+        return unescape(F.substring(F.array_join(nearby, ""), within + 1, span["length"]))
+
+    cut = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
     return F.transform(
-        loss_mask, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"]))
-    )
+        F.array(cut), lambda blocks: F.transform(loss_mask, lambda span: text_of(span, blocks))
+    )[0]
 
 
 def _or_empty(name: str) -> Column:
