@@ -44,7 +44,9 @@ def predict_latency(records: DataFrame, cutoff: date, prior_requests: float = 10
         later = described(~in_training).withColumn("expected_log", overall)
         for keys in FACTOR_KEYS:
             effects = materialize(fitted.groupBy(*keys).agg(effect), "latency_effects")
-            fitted, later = (_add_effects(rows, effects, keys) for rows in (fitted, later))
+            later = _add_effects(later, effects, keys)
+            if keys != FACTOR_KEYS[-1]:
+                fitted = store(_add_effects(fitted, effects, keys), "combinations")
     limit = F.lit(_MAX_LOG_LATENCY)
     expected = F.exp(F.greatest(F.least("expected_log", limit), -limit))
     return later.select("record_id", "latency_ms", expected.alias("expected_ms"))

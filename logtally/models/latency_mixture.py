@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import measures
 from logtally.operators.joins import lookup_joiner, measure_bytes
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import materialize, release
 
 # Keeps a mode from collapsing onto one much repeated value.
 MIN_VARIANCE = 0.01
@@ -33,11 +33,14 @@ def fit_latency_mixture(requests: DataFrame, passes: int = 20, min_samples: int
     models = materialize(_first_guess(values).where(F.col("samples") >= min_samples), "mixtures")
     join_values = lookup_joiner(values, ["service"], measure_bytes(models))
     odds, shares, estimates = _log_odds_terms(), _shares(), _estimates()
+    stored = models
     for done in range(1, passes + 1):
         shared = join_values(models.select("service", *odds), "inner").withColumns(shares)
         models = shared.groupBy("service").agg(*estimates)
         if done % _PASSES_PER_CHECKPOINT == 0:
             models = materialize(models, "mixtures")
+            release(stored)
+            stored = models
     modes = [
         F.struct(
             F.lit(k).alias("component"),

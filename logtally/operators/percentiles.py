@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.measures import is_finite
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import lookup_joiner, measure_bytes
 from logtally.session import sketch_tasks, task_rows
 from logtally.sources.scratch import materialize, release
 
@@ -67,14 +67,17 @@ def values_at_ranks(
     is_crowded = is_open & (F.col("_count") > task_rows(rows.sparkSession))
     place_in_bracket = (F.col("_value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
 
+    brackets = materialize(_first_brackets(values, keys, ranks), "brackets")
+    # Open brackets only get fewer, so the way of joining them is decided once.
+    join = lookup_joiner(values, keys, measure_bytes(brackets.where(is_open)))
+
     def subdivide(brackets: DataFrame, cell: Column) -> DataFrame:
-        inside = join_lookup(values, brackets.where(is_open), keys).where(
+        inside = join(brackets.where(is_open), "inner").where(
             F.col("_value").between(F.col("_low"), F.col("_high"))
         )
         cells = _histogram(inside, [*keys, "samples", "_target", "_rank"], cell)
         return _bracket_ranks(cells).unionByName(brackets.where(~is_open))
 
-    brackets = materialize(_first_brackets(values, keys, ranks), "brackets")
     while not brackets.where(is_crowded).isEmpty():
         narrower = subdivide(brackets, F.floor(place_in_bracket * _CELLS_PER_BRACKET))
         previous, brackets = brackets, materialize(narrower, "brackets")
