@@ -72,6 +72,12 @@ def lookup_joiner(
     return join
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure one side of a join whose keys are even, and mark it for broadcast if it is small."""
+    is_small = measure_bytes(table) <= broadcast_bytes(table.sparkSession)
+    return F.broadcast(table) if is_small else table
+
+
 def measure_bytes(table: DataFrame) -> int:
     """About how many bytes a table takes in memory. Its compressed files can be far smaller."""
     row_bytes = sum(_field_bytes(F.col(field.name), field.dataType) for field in table.schema)
