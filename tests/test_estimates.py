@@ -13,7 +13,7 @@ from logtally.plans.latency.jobs import merged_latency_percentiles, percentile_a
 from logtally.plans.storage.jobs import error_preserving_sample
 from logtally.plans.timelines.jobs import service_health_subtotals
 from logtally.plans.users import jobs as user_jobs
-from logtally.sources import synthetic, tables
+from logtally.sources import tables
 from tests.support import assert_same_rows, dicts, tuples
 
 
@@ -58,7 +58,13 @@ def assert_close_count(estimate, exact):
 
 
 def test_published_percentiles_keep_their_rank_error_in_large_groups(spark):
-    requests = synthetic.synthetic_requests(spark, 400_000, partitions=11)
+    skewed = F.floor(F.log2(F.col("id") % 1000 + 1)).cast("string")
+    requests = spark.range(400_000, numPartitions=11).select(
+        *[skewed.alias(name) for name in ("endpoint", "service")],
+        *[(F.col("id") % 3).cast("string").alias(name) for name in ("method", "region")],
+        *[F.lit(200).alias(name) for name in ("status", "bytes")],
+        F.round(F.exp(3 + F.randn(seed=1)), 2).alias("latency_ms"),
+    )
     columns = requests.select("endpoint", "method", "service", "region", "latency_ms")
     everything = columns.toArrow().to_pandas().sort_values("latency_ms")
     published = [
