@@ -1,7 +1,6 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import atexit
-import gc
 import shutil
 import tempfile
 import uuid
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -67,13 +67,18 @@ def release(*tables: DataFrame) -> None:
             system.cancelDeleteOnExit(location)
 
 
-def free_shuffle_files(spark: SparkSession) -> None:
-    """Have Spark drop the files of shuffles that no frame refers to any more.
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, for the length of a block.
 
-    It does so only after a garbage collection, which an idle application may put off for long.
+    Otherwise they stay until a garbage collection, which an idle application may put off for long.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
