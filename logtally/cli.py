@@ -94,6 +94,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, help="most files in one batch")
     stream.add_argument("--watermark", help='such as "3 days": bound state, ignoring later rows')
 
+    export = _add_command(commands, "export", "Copy a live table as plain Parquet.", _export)
+    export.add_argument("name", choices=LIVE_JOBS)
+    export.add_argument("--input", required=True, help="the streaming job's output folder")
+
     job_help = "Run one batch job on the stored tables."
     jobs = commands.add_parser("job", help=job_help, description=job_help)
     names = jobs.add_subparsers(dest="name", required=True, metavar="NAME")
@@ -168,6 +172,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.output, **options).start(stream, args.every).awaitTermination()
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    job, _ = LIVE_JOBS[args.name]
+    publish(job(spark, args.input).read(), args.name, args.output)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.name]
     options = {option.name: getattr(args, option.name) for option in _job_options(job)}

@@ -29,7 +29,7 @@ class LayeredTable:
         spark: SparkSession,
         folder: str,
         schema: str,
-        resolve: Callable[[DataFrame], DataFrame],
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         order: str | None = None,
     ) -> None:
         self._spark = spark
@@ -65,6 +65,11 @@ class LayeredTable:
                 self._commit(change, [*layers[:first], merged])
                 return
 
+    def replace(self, change: int, rows: DataFrame) -> None:
+        """Make ``rows``, which may be computed from the table, its only layer. For small tables."""
+        if not self.has_applied(change):
+            self._commit(change, [self._write(rows, self._manifest()["layers"])])
+
     def _write(self, rows: DataFrame, listed: list[dict]) -> dict:
         taken = {layer["name"] for layer in listed}
         name = next(name for name in map("layer-{}".format, count()) if name not in taken)

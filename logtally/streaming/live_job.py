@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.sources import files
-from logtally.sources.merge_table import Combine, MergeTable
 
 
 class LiveJob(ABC):
@@ -65,7 +64,6 @@ class LiveJob(ABC):
         return self.spark.read.schema(schema).parquet(self.path(table)).drop("batch")
 
 
-def merge_updates(table: MergeTable, updates: DataFrame, batch_id: int, combine: Combine) -> None:
-    """Merge the output of a stateful query, which must run to save its state even on a repeat."""
-    if not table.merge(f"batch-{batch_id}", updates, combine):
-        updates.write.format("noop").mode("append").save()
+def consume(updates: DataFrame) -> None:
+    """Run a stateful query's batch that is already stored, because only that saves its state."""
+    updates.write.format("noop").mode("append").save()

@@ -1,4 +1,4 @@
-"""Live timelines and alerts. Each stored timeline is split by day; a batch rewrites its days."""
+"""Live timelines and alerts. A batch writes only the windows that it changes."""
 
 from datetime import timedelta
 
@@ -9,11 +9,11 @@ from logtally.functions import clock, measures
 from logtally.functions.clock import MINUTE
 from logtally.operators import core, incidents, parsing
 from logtally.operators.core import HEALTH_KEYS, TIMELINE_KEYS
-from logtally.operators.timelines import window_counts, with_event_day
+from logtally.operators.timelines import window_counts
 from logtally.schema import RECORD_SCHEMA, TIMELINE_SCHEMA, WINDOW_COUNTS_SCHEMA
-from logtally.sources.merge_table import MergeTable, replace_by_key
+from logtally.sources.layered_table import LayeredTable
 from logtally.sources.scratch import cached
-from logtally.streaming.live_job import LiveJob, merge_updates
+from logtally.streaming.live_job import LiveJob, consume
 
 
 class WindowedJob(LiveJob):
@@ -30,18 +30,25 @@ class WindowedJob(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, watermark: str | None = None) -> None:
         super().__init__(spark, folder)
         self._watermark = watermark
-        schema = f"{self.schema}, event_day date"
-        self._windows = MergeTable(spark, self.path("windows"), schema, "event_day")
+        schema = f"{self.schema}, batch bigint"
+        self._windows = LayeredTable(spark, self.path("windows"), schema, self._latest)
 
     def watermarked(self, requests: DataFrame) -> DataFrame:
         """The requests with the job's watermark, if it has one."""
         return requests.withWatermark("ts", self._watermark) if self._watermark else requests
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merge_updates(self._windows, with_event_day(batch), batch_id, replace_by_key(self.keys))
+        if self._windows.has_applied(batch_id):
+            consume(batch)
+        else:
+            self._windows.add(batch_id, batch.withColumn("batch", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self._windows.read().drop("event_day")
+        return self._windows.read().drop("batch")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("*"), "batch").alias("newest")
+        return versions.groupBy(*self.keys).agg(newest).select("newest.*")
 
 
 class ErrorTimeline(WindowedJob):
@@ -88,7 +95,7 @@ class IncidentAlerts(WindowedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._alerts = MergeTable(spark, self.path("alerts"), self._ALERT_SCHEMA)
+        self._alerts = LayeredTable(spark, self.path("alerts"), self._ALERT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return window_counts(parsing.valid_records(stream), incidents.INCIDENT_WINDOW)
@@ -97,23 +104,19 @@ class IncidentAlerts(WindowedJob):
         with cached(batch):
             changed_from = _earliest(batch, "window_start")
             super().write_batch(batch, batch_id)
-        change = f"batch-{batch_id}"
-        if changed_from is not None and not self._alerts.has_applied(change):
-            self._revise(change, changed_from)
+        if changed_from is not None and not self._alerts.has_applied(batch_id):
+            self._revise(batch_id, changed_from)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _revise(self, change: str, changed_from: Column) -> None:
+    def _revise(self, batch_id: int, changed_from: Column) -> None:
         is_settled = F.col("closed_at").isNotNull() & (F.col("closed_at") < changed_from)
         opened = _earliest(self.read().where(~is_settled), "opened_at")
         since = changed_from if opened is None else F.least(changed_from, opened)
-        recent = self._windows.read().where(F.col("event_day") >= clock.utc_date(since))
-        self._alerts.merge(
-            change,
-            incidents.incident_alerts(recent).where(~is_settled),
-            lambda stored, revised: stored.where(is_settled).unionByName(revised),
-        )
+        recent = self._windows.read(F.col("window_start") >= since)
+        revised = incidents.incident_alerts(recent).where(~is_settled)
+        self._alerts.replace(batch_id, self.read().where(is_settled).unionByName(revised))
 
 
 class LateRequests(LiveJob):
@@ -130,8 +133,8 @@ class LateRequests(LiveJob):
     ) -> None:
         super().__init__(spark, folder)
         self._allowance = allowance
-        schema = f"{WINDOW_COUNTS_SCHEMA}, late_requests bigint, late_errors bigint, event_day date"
-        self._windows = MergeTable(spark, self.path("windows"), schema, "event_day")
+        schema = f"{WINDOW_COUNTS_SCHEMA}, late_requests bigint, late_errors bigint"
+        self._windows = LayeredTable(spark, self.path("windows"), schema, self._add_up)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parsing.valid_records(stream)
@@ -146,18 +149,17 @@ class LateRequests(LiveJob):
             F.count_if(is_late).alias("late_requests"),
             F.count_if(is_late & measures.is_error()).alias("late_errors"),
         )
-        self._windows.merge(f"batch-{batch_id}", with_event_day(counts), self._add)
+        self._windows.add(batch_id, counts)
 
     def late_requests(self) -> DataFrame:
         """The records that came after their window had closed."""
         return self.appended("late_requests", RECORD_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._windows.read().drop("event_day")
+        return self._windows.read()
 
-    def _add(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
-        both = stored.unionByName(counts)
-        return both.groupBy("event_day", *TIMELINE_KEYS).agg(*measures.sums(*self._COUNTS))
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*TIMELINE_KEYS).agg(*measures.sums(*self._COUNTS))
 
 
 def _earliest(rows: DataFrame, column: str) -> Column | None:

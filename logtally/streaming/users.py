@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from logtally.functions import clock, measures
 from logtally.operators import core, journeys, parsing
 from logtally.sources.layered_table import LayeredTable
-from logtally.sources.merge_table import MergeTable
 from logtally.sources.scratch import cached
-from logtally.streaming.live_job import LiveJob, merge_updates
+from logtally.streaming.live_job import LiveJob, consume
 
 
 class TopUsers(LiveJob):
@@ -28,13 +27,16 @@ class TopUsers(LiveJob):
         super().__init__(spark, folder)
         self._limit = limit
         schema = "user_id string, requests bigint, errors bigint, mb double"
-        self._leaders = MergeTable(spark, self.path("top_users"), schema)
+        self._leaders = LayeredTable(spark, self.path("top_users"), schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return core.user_totals(parsing.valid_records(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merge_updates(self._leaders, batch, batch_id, self._rank)
+        if self._leaders.has_applied(batch_id):
+            consume(batch)
+        else:
+            self._leaders.replace(batch_id, self._rank(self._leaders.read(), batch))
 
     def read(self) -> DataFrame:
         return core.busiest(self._leaders.read(), self._limit)
