@@ -5,6 +5,9 @@ works on all that the stage before it kept. All but the last return the columns
 whatever they are. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from logtally.llm import (
     substring_dedup,
     tables,
 )
+from logtally.session import build_session
 from logtally.sources.scratch import materialize, release
 
 
@@ -63,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
         release(previous)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write whole sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--cores", help='run on this machine, with so many cores or "*"')
+    args = parser.parse_args(argv)
+    pieces = run(build_session("corpus pipeline", args.cores), args.input)
+    packing.assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
