@@ -8,6 +8,8 @@ import numpy as np
 GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_KEPT_POWERS = 2**20
+
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one. Each seed gives an unrelated function."""
@@ -27,7 +29,10 @@ class PrefixHashes:
     """
 
     def __init__(self, values: np.ndarray, base: int = GOLDEN):
-        powers, self._inverse_powers = _power_tables(base, max(len(values).bit_length(), 19))
+        if len(values) < _KEPT_POWERS:
+            powers, self._inverse_powers = _kept_power_tables(base, _KEPT_POWERS)
+        else:
+            powers, self._inverse_powers = _power_tables(base, len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.multiply(values, powers[: len(values)], out=self._sums[1:])
         np.cumsum(self._sums, out=self._sums)
@@ -43,8 +48,10 @@ class PrefixHashes:
         return hashes
 
 
-@lru_cache(maxsize=3)
-def _power_tables(base: int, size_bits: int) -> np.ndarray:
-    tables = np.empty((2, 2**size_bits), np.uint64)
+def _power_tables(base: int, size: int) -> np.ndarray:
+    tables = np.empty((2, size), np.uint64)
     tables[0], tables[1], tables[:, 0] = base, pow(base, -1, 2**64), 1
     return np.cumprod(tables, axis=1, out=tables)
+
+
+_kept_power_tables = lru_cache(maxsize=1)(_power_tables)

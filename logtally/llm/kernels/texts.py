@@ -26,8 +26,10 @@ class Texts:
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The bytes from each start to its end."""
-        content = self.symbols.tobytes()
-        return [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        first = starts.min(initial=len(self.symbols))
+        content = self.symbols[first : ends.max(initial=0)].tobytes()
+        spans = zip((starts - first).tolist(), (ends - first).tolist())
+        return [content[start:end] for start, end in spans]
 
     def closed_by(self, symbol: int) -> "Texts":
         """The texts with one more symbol at the end of each."""

@@ -20,22 +20,22 @@ Which seeds count as common decides only where a window is compared, never the r
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.batches import chunks, map_batches, map_chunks
-from logtally.llm.kernels import arrays
+from logtally.llm.kernels import arrays, parcels
 from logtally.llm.kernels.hashing import PrefixHashes, mix
 from logtally.llm.kernels.texts import Texts, Words
 from logtally.session import shuffle_partitions
-from logtally.sources.scratch import materialize, workspace
+from logtally.sources.scratch import dropping_shuffle_files, materialize, workspace
 
 # The pieces that a task holds at once: while it fills parcels, and in an average bucket.
 BUCKET_BYTES = 16 * 2**20
@@ -44,20 +44,16 @@ PROBE_SPACING = 512
 COMMON_HITS = 4
 # The table of common seeds is broadcast, and never has more than 2**29 bits (64 MiB).
 _MAX_TABLE_BITS = 29
+_STRETCH_WINDOWS = 2**18
+_SORTED_WINDOWS = 2**16
 
 _FINDINGS = "doc_id bigint, start int, end int, text binary"
-# ``anchor`` is where the minimiser lies in the piece, or -1 if it is common. A piece without
-# ``text`` is settled: all its windows are known to repeat.
+# ``anchor`` is where the minimiser lies in a piece, or -1 if it is common. A piece that arrives
+# without ``text`` is settled: all its windows are known to repeat.
 _PIECE = pa.schema(
-    {
-        "bucket": pa.int32(),
-        "minimiser": pa.uint32(),
-        "anchor": pa.int32(),
-        "doc_id": pa.int64(),
-        "start": pa.int32(),
-        "windows": pa.int32(),
-        "text": pa.large_binary(),
-    }
+    {"bucket": pa.int32()}
+    | {name: pa.from_numpy_dtype(kind) for name, kind in parcels.HEADER_FIELDS.items()}
+    | {"text": pa.large_binary()}
 )
 
 
@@ -85,7 +81,9 @@ def with_repeated_spans(texts: DataFrame, search: WindowSearch) -> DataFrame:
         raise ValueError("a window needs at least one unit, and a seed that fits into it")
     whole = texts.select("doc_id", "text", F.lit(0).alias("start"))
     size = _text_bytes(whole)
-    found = materialize(_search(whole, size, search, _common_seeds(whole, size, search)), "repeats")
+    common = _common_seeds(whole, size, search)
+    with dropping_shuffle_files(texts.sparkSession):
+        found = materialize(_search(whole, size, search, common), "repeats")
     deferred = found.where(F.col("text").isNotNull())
     spans = found.where(F.col("text").isNull())
     if size := _text_bytes(deferred):
@@ -128,10 +126,13 @@ def _search(
     """Repeated spans, and as rows with a ``text`` the pieces that have only common seeds."""
     windows_per_piece = (search.window - search.seed + 2) / 2
     piece_bytes = size * (1 + (search.window - 1) / windows_per_piece)
-    buckets = max(int(piece_bytes / BUCKET_BYTES), 3 * shuffle_partitions(texts.sparkSession))
+    partitions = shuffle_partitions(texts.sparkSession)
+    buckets = max(int(piece_bytes / BUCKET_BYTES), partitions)
     send = partial(_send_parcels, search=search, common=common, buckets=buckets)
-    parcels = map_batches(texts, send, "bucket int, parcel binary")
-    arrived = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    sent = map_batches(texts, send, parcels.PARCEL_SCHEMA)
+    # Pieces are several times the text, so they get more partitions than the session's default.
+    arrived = sent.repartitionById(min(buckets, 4 * partitions), "bucket")
+    arrived = arrived.sortWithinPartitions("bucket")
     return map_batches(arrived, partial(_open_parcels, search=search), _FINDINGS)
 
 
@@ -167,52 +168,62 @@ def _common_seeds(texts: DataFrame, size: int, search: WindowSearch) -> Broadcas
 
 def _cut_pieces(
     chunk: pa.RecordBatch, search: WindowSearch, common: np.ndarray | None, buckets: int
-) -> pa.RecordBatch:
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of some texts. A very long text is taken in stretches, which bounds the memory."""
     units = search.split(chunk["text"])
-    hashes = PrefixHashes(units.values())
-    seeds = mix(hashes.sliding(search.seed))
-    # From the top: one bit for being common, 31 of the hash, and the position to break ties.
+    values = units.values()
+    for base in range(0, len(values), _STRETCH_WINDOWS):
+        hashes = PrefixHashes(values[base : base + _STRETCH_WINDOWS + search.window - 1])
+        seeds, offsets = mix(hashes.sliding(search.seed)), units.offsets - base
+        least = arrays.sliding_minimum(_ranks(seeds, common), search.window - search.seed + 1)
+        rows, starts, windows = _runs_within_texts(least, offsets, search.window)
+
+        ends = starts + windows + search.window - 1
+        anchors = least[starts].astype(np.uint32)
+        is_common = least[starts] >> 63 == 1
+        routes = np.where(is_common, hashes.of(starts, ends), seeds[anchors])
+        columns = [
+            mix(routes) % buckets,
+            seeds[anchors].astype(np.uint32),
+            np.where(is_common, -1, anchors - starts),
+            chunk["doc_id"].take(rows),
+            chunk["start"].to_numpy()[rows] + starts - offsets[rows],
+            windows,
+            units.cut(base + starts, base + ends),
+        ]
+        yield pa.record_batch(columns, schema=_PIECE)
+
+
+def _ranks(seeds: np.ndarray, common: np.ndarray | None) -> np.ndarray:
+    """From the top: one bit for being common, 31 of the hash, and the position to break ties."""
     ranks = seeds >> 33 << 32 | np.arange(len(seeds), dtype=np.uint64)
     if common is not None:
         ranks |= common[(seeds >> 6).view(np.int64) & (len(common) - 1)] >> (seeds & 63) << 63
-    least = arrays.sliding_minimum(ranks, search.window - search.seed + 1)
+    return ranks
 
-    text_edges = np.append(units.offsets, units.offsets - search.window + 1).clip(0, len(least))
+
+def _runs_within_texts(
+    least: np.ndarray, offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first window and length of each run of windows with one minimiser and in one text."""
     begins = np.append(arrays.begins_run(least), True)
-    begins[text_edges] = True
+    begins[np.append(offsets, offsets - window + 1).clip(0, len(least))] = True
     cuts = np.flatnonzero(begins)
-    rows = np.searchsorted(units.offsets, cuts[:-1], "right") - 1
-    inside = cuts[:-1] + search.window <= units.offsets[rows + 1]
-    rows, starts, windows = rows[inside], cuts[:-1][inside], np.diff(cuts)[inside]
-
-    ends = starts + windows + search.window - 1
-    anchors = least[starts].astype(np.uint32)
-    is_common = least[starts] >> 63 == 1
-    routes = np.where(is_common, hashes.of(starts, ends), seeds[anchors])
-    columns = [
-        mix(routes) % buckets,
-        seeds[anchors].astype(np.uint32),
-        np.where(is_common, -1, anchors - starts),
-        chunk["doc_id"].take(rows),
-        chunk["start"].to_numpy()[rows] + starts - units.offsets[rows],
-        windows,
-        units.cut(starts, ends),
-    ]
-    return pa.record_batch(columns, schema=_PIECE)
-
-
-def _settle_copies(pieces: pa.RecordBatch, keep_first: bool) -> list[pa.RecordBatch]:
-    """The earliest piece of each content, and the pieces that go because of an equal one."""
+    rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
+    inside = cuts[:-1] + window <= offsets[rows + 1]
+    return rows[inside], cuts[:-1][inside], np.diff(cuts)[inside]
+
+
+def _find_copies(pieces: pa.RecordBatch, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The row of the earliest piece of each content, and the rows that go for an equal piece."""
     contents = pieces["text"].dictionary_encode().indices.to_numpy()
     keys = (pieces["start"].to_numpy(), pieces["doc_id"].to_numpy(), contents)
     order = np.lexsort(keys)
     # A row that the table holds twice is one document, and no repeat of itself.
     order = order[np.any([arrays.begins_run(key[order]) for key in keys], axis=0)]
     is_first = arrays.begins_run(contents[order])
-    goes = ~is_first if keep_first else np.bincount(contents)[contents[order]] > 1
-    settled = pieces.drop_columns("text").take(order[goes])
-    settled = settled.append_column("text", pa.nulls(len(settled), pa.large_binary()))
-    return [pieces.take(order[is_first]), settled]
+    goes = ~is_first if keep_first else np.bincount(contents[order])[contents[order]] > 1
+    return order[is_first], order[goes]
 
 
 def _gathered(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
@@ -232,42 +243,46 @@ def _send_parcels(
     batches: Iterator[pa.RecordBatch], search: WindowSearch, common: Broadcast | None, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     table = common.value if common else None
-    compressor = zstandard.ZstdCompressor(level=3)
     cut = (_cut_pieces(chunk, search, table, buckets) for chunk in chunks(batches))
-    for pieces in _gathered(cut, BUCKET_BYTES):
-        distinct, settled = _settle_copies(pieces, search.keep_first)
-        # Settled pieces only pass through a bucket, so any even spread will do.
-        anywhere = mix(settled["doc_id"].to_numpy().view(np.uint64)) % buckets
-        settled = settled.set_column(0, "bucket", pa.array(anywhere, pa.int32()))
-        pieces = pa.concat_batches([distinct, settled]).sort_by("bucket")
-        offsets = arrays.run_offsets(pieces["bucket"].to_numpy())
-        parcels = (compressor.compress(pieces[a:b].serialize()) for a, b in pairwise(offsets))
-        columns = [pieces["bucket"].take(offsets[:-1]), pa.array(parcels, pa.binary())]
-        yield pa.record_batch(columns, ["bucket", "parcel"])
+    pack = partial(_pack, search=search, buckets=buckets)
+    return map(pack, _gathered(filter(len, chain.from_iterable(cut)), BUCKET_BYTES))
+
+
+def _pack(pieces: pa.RecordBatch, search: WindowSearch, buckets: int) -> pa.RecordBatch:
+    """One parcel per bucket, with one piece of each content and the settled ones without theirs."""
+    distinct, settled = _find_copies(pieces, search.keep_first)
+    # Settled pieces only pass through a bucket, so any even spread will do.
+    anywhere = mix(pieces["doc_id"].to_numpy()[settled].view(np.uint64)) % buckets
+    targets = np.append(pieces["bucket"].to_numpy()[distinct], anywhere.astype(np.int32))
+    order = np.argsort(targets, kind="stable")
+    rows, targets = np.append(distinct, settled)[order], targets[order]
+    texts = pieces["text"].take(pa.array(rows, mask=order >= len(distinct)))
+    pieces = pieces.drop_columns("text").take(rows).append_column("text", texts)
+    return parcels.pack(pieces, targets)
 
 
 def _open_parcels(
     batches: Iterator[pa.RecordBatch], search: WindowSearch
 ) -> Iterator[pa.RecordBatch]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"]))
-    for _, parcels in groupby(rows, key=itemgetter(0)):
-        contents = (decompress(parcel.as_buffer()) for _, parcel in parcels)
-        opened = (pa.ipc.read_record_batch(pa.py_buffer(content), _PIECE) for content in contents)
-        yield from _search_bucket(opened, search)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(rows, key=itemgetter("bucket")):
+        yield from _search_bucket(parcels.unpack(own, BUCKET_BYTES), search)
 
 
 def _search_bucket(
-    parcels: Iterator[pa.RecordBatch], search: WindowSearch
+    arrivals: Iterator[pa.RecordBatch], search: WindowSearch
 ) -> Iterator[pa.RecordBatch]:
-    distinct = pa.RecordBatch.from_pylist([], _PIECE)
-    for pieces in _gathered(parcels, BUCKET_BYTES):
-        unsettled = pa.concat_batches([distinct, pieces.filter(pieces["text"].is_valid())])
-        distinct, settled = _settle_copies(unsettled, search.keep_first)
-        yield _whole(pa.concat_batches([settled, pieces.filter(pieces["text"].is_null())]), search)
+    distinct = pa.RecordBatch.from_pylist([], _PIECE).drop_columns("bucket")
+    for pieces in arrivals:
+        has_text = pc.binary_length(pieces["text"]).to_numpy() > 0
+        unsettled = pa.concat_batches([distinct, pieces.filter(has_text)])
+        distinct, settled = map(unsettled.take, _find_copies(unsettled, search.keep_first))
+        settled = pa.concat_batches([settled, pieces.filter(~has_text)])
+        yield _findings(*_extents(settled, search), pa.nulls(len(settled)))
 
     is_common = distinct["anchor"].to_numpy() < 0
-    yield _whole(distinct.filter(is_common), search)
+    deferred = distinct.filter(is_common)
+    yield _findings(*_extents(deferred, search), deferred["text"])
 
     # Windows of one piece differ in where their minimiser lies, so a lone piece has no repeats.
     keys = [distinct[name].to_numpy() for name in ("start", "doc_id", "minimiser")]
@@ -277,7 +292,7 @@ def _search_bucket(
     shared = distinct.take(order[np.repeat(sizes > 1, sizes)])
     groups = arrays.offsets_of(sizes[sizes > 1])
     group_windows = np.diff(arrays.offsets_of(shared["windows"].to_numpy())[groups])
-    for first, end in arrays.slices(group_windows, 2**16):
+    for first, end in arrays.slices(group_windows, _SORTED_WINDOWS):
         pieces = shared[groups[first] : groups[end]]
         windows = pieces["windows"].to_numpy()
         repeated = search.repeated_windows(pieces, search.window)
@@ -287,10 +302,11 @@ def _search_bucket(
         yield _findings(pieces["doc_id"].take(rows), starts, ends, pa.nulls(len(rows)))
 
 
-def _whole(pieces: pa.RecordBatch, search: WindowSearch) -> pa.RecordBatch:
+def _extents(
+    pieces: pa.RecordBatch, search: WindowSearch
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     starts = pieces["start"].to_numpy()
-    ends = starts + pieces["windows"].to_numpy() + search.window - 1
-    return _findings(pieces["doc_id"], starts, ends, pieces["text"])
+    return pieces["doc_id"], starts, starts + pieces["windows"].to_numpy() + search.window - 1
 
 
 def _findings(

@@ -75,6 +75,12 @@ def test_which_seeds_are_common_changes_nothing(spark, monkeypatch, assert_match
     assert_matches(spark, numbered(t for t in with_repeats() if len(t or "") < 10_000), size)
 
 
+@BOTH
+def test_very_long_texts_that_repeat_themselves(spark, assert_matches, size):
+    texts = ["a" * 600_000, f"{'x ' * 262_000}{prose('far', 300)}", f"y {prose('far', 300)}"]
+    assert_matches(spark, numbered(reversed(texts)), size)
+
+
 @BOTH
 @pytest.mark.parametrize("texts", [[], [None], ["", "short"]])
 def test_tables_without_a_window(spark, assert_matches, size, texts):
