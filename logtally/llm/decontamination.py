@@ -113,14 +113,15 @@ def _benchmark_parts(benchmark: DataFrame, matching: Matching) -> list[Broadcast
     with workspace() as store:
         items = map_chunks(distinct, describe, columns).where(F.size("shingles") > 0)
         items = store(items.withColumn("item", F.monotonically_increasing_id()), "items")
-        count, windows = items.agg(F.count("*"), F.sum("windows")).first()
-        keys = (windows or 0) * HammingIndex.keys_per_entry(matching.radius)
-        parts = min(keys // matching.index_keys, count) + 1
+        # Each byte of an item recurs in several shingles, and so counts as two keys.
+        keys = F.col("windows") * HammingIndex.keys_per_entry(matching.radius)
+        count, size = items.agg(F.count("*"), F.sum(keys + 2 * F.octet_length("text"))).first()
+        parts = min((size or 0) // matching.index_keys, count) + 1
 
         uses = items.select("item", F.explode("shingles").alias("shingle"))
         rarity = uses.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
-        weights = uses.join(rarity, "shingle").groupBy("item")
-        weights = weights.agg(F.collect_list(F.struct("shingle", "weight")).alias("weights"))
+        by_shingle = F.map_from_entries(F.collect_list(F.struct("shingle", "weight")))
+        weights = uses.join(rarity, "shingle").groupBy("item").agg(by_shingle.alias("weights"))
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part")
         items = items.join(weights, "item").select(part, "item_id", "text", "weights")
         items = store(items, "weighted_items")
@@ -132,7 +133,8 @@ class _ItemIndex:
     """The fingerprints of all windows of some items, and what is needed to verify a hit."""
 
     def __init__(self, items: pa.Table, matching: Matching):
-        self._items, self._matching = items, matching
+        self._matching, self._ids = matching, items["item_id"].to_pylist()
+        self._weights_of = cache(lambda item: dict(items["weights"][item].as_py()))
         words = _folded_words(items["text"].combine_chunks())
         self._lengths = np.diff(words.offsets)
         classes = [_window_class(length) for length in self._lengths.tolist()]
@@ -158,7 +160,7 @@ class _ItemIndex:
         for row, item, start in sorted(set(self._candidates(words))):
             similarity = self._similarity(words, row, item, start)
             if similarity >= self._matching.similarity:
-                match = (self._items["item_id"][item].as_py(), similarity, max(start, 0))
+                match = (self._ids[item], similarity, max(start, 0))
                 best[row][item] = max(best[row].get(item, match), match, key=lambda m: m[1])
         return [list(matches.values()) for matches in best]
 
@@ -181,9 +183,9 @@ class _ItemIndex:
         slack = length // 5
         span = max(first + start - slack, first), min(first + start + length + slack, end)
         present = _shingles(_spell(words, *span), min(self._matching.shingle_words, length))
-        weights = self._items["weights"][item].as_py()
-        found = math.fsum(entry["weight"] for entry in weights if entry["shingle"] in present)
-        return round(found / math.fsum(entry["weight"] for entry in weights), 9)
+        weights = self._weights_of(item)
+        found = math.fsum(weights[shingle] for shingle in weights.keys() & present)
+        return round(found / math.fsum(weights.values()), 9)
 
 
 @lru_cache(maxsize=1)
