@@ -1,18 +1,21 @@
-"""Token ids for batches of texts, with each distinct word tokenized only once where that is safe."""
+"""Token ids for batches of texts, with recurring words tokenized only once where that is safe."""
 
 import json
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from logtally.llm.kernels.arrays import offsets_of, ranges
+from logtally.llm.kernels.arrays import offsets_of, owners, ranges
+from logtally.llm.kernels.hashing import mix
 from logtally.llm.kernels.texts import SPACE, Texts, as_binary, decoded, is_word_byte, utf8
 
-# The memo of tokenized words starts anew when it has this many ids.
-MEMO_IDS = 2**21
+# The memo has a fixed number of slots, each for a word of fewer bytes and at most so many ids.
+MEMO_SLOTS = 2**20
+_SLOT_BYTES = 24
+_SLOT_IDS = 10
 
 _WORDS_PER_CALL = 256
 
@@ -20,22 +23,23 @@ _WORDS_PER_CALL = 256
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for whole texts.
 
-    A byte-level BPE never makes a token across the place where white space begins. So with such a
-    tokenizer texts are cut there, and only words that this process has not met are tokenized.
+    A byte-level BPE never makes a token across the end of a word. So with such a tokenizer texts
+    are cut there, and only the words that a memo of fixed size does not hold are tokenized.
     """
 
     def __init__(self, definition: str):
+        self._by_word = _splits_between_words(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._by_word = _splits_at_white_space(settings)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token in settings["added_tokens"]:
-            self._token_bytes[token["id"]] = len(token["content"].encode())
-        self._forget()
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(token.content.encode())
+        self._keys = np.zeros((MEMO_SLOTS, _SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((MEMO_SLOTS, _SLOT_IDS), np.min_scalar_type(len(self._token_bytes)))
+        self._counts = np.zeros(MEMO_SLOTS, np.int8)
 
     def encode(self, column: pa.Array) -> Texts:
         """The ids of each text, as its symbols."""
@@ -44,35 +48,40 @@ class Encoder:
         texts = utf8(column)
         cuts = _word_cuts(texts)
         words = as_binary(Texts(texts.symbols, cuts)).dictionary_encode()
-        entries = self._entries(decoded(words.dictionary))
-        starts = self._memo.offsets[entries]
-        lengths = self._memo.offsets[entries + 1] - starts
-        starts, lengths = starts[words.indices.to_numpy()], lengths[words.indices.to_numpy()]
-        offsets = offsets_of(lengths)[np.searchsorted(cuts, texts.offsets)]
-        return Texts(self._memo.symbols[ranges(starts, lengths)], offsets)
-
-    def _forget(self) -> None:
-        self._entry_of: dict[str, int] = {}
-        self._memo = Texts(np.zeros(0, np.uint32), np.zeros(1, np.int64))
-
-    def _entries(self, words: list[str]) -> np.ndarray:
-        """Where the memo has each of these distinct words, after adding those it lacks."""
-        if len(self._memo.symbols) > MEMO_IDS:
-            self._forget()
-        entries = np.fromiter(map(self._entry_of.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._entry_of) + np.arange(len(missing))
-        new = [words[place] for place in missing.tolist()]
-        calls = [new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL)]
+        distinct, uses = self._encode_words(words.dictionary), words.indices.to_numpy()
+        starts, counts = distinct.offsets[uses], np.diff(distinct.offsets)[uses]
+        offsets = offsets_of(counts)[np.searchsorted(cuts, texts.offsets)]
+        return Texts(distinct.symbols[ranges(starts, counts)], offsets)
+
+    def _encode_words(self, words: pa.Array) -> Texts:
+        """The ids of distinct words. Each new one takes over its slot in the memo."""
+        keys, is_short = _memo_keys(utf8(words))
+        slots = sum(mix(part, seed) for seed, part in enumerate(keys.T)) % MEMO_SLOTS
+        is_known = is_short & (self._keys[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        fresh = self._tokenize_words(decoded(words.take(new)))
+
+        counts = self._counts[slots].astype(np.int64)
+        counts[new] = np.diff(fresh.offsets)
+        offsets = offsets_of(counts)
+        ids = np.empty(offsets[-1], np.uint32)
+        ids[ranges(offsets[new], counts[new])] = fresh.symbols
+        in_slots = np.arange(_SLOT_IDS) < counts[known, None]
+        ids[ranges(offsets[known], counts[known])] = self._ids[slots[known]][in_slots]
+
+        fitting = new[is_short[new] & (counts[new] <= _SLOT_IDS)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        self._keys[taken], self._counts[taken] = keys[kept], counts[kept]
+        self._ids[taken] = ids.take(offsets[kept, None] + np.arange(_SLOT_IDS), mode="clip")
+        return Texts(ids, offsets)
+
+    def _tokenize_words(self, words: list[str]) -> Texts:
+        """Tokenize many words in a call, and tell their ids apart again by their bytes."""
+        calls = [words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
         ids = self._tokenize(calls, is_pretokenized=True).symbols
-        word_ends = np.cumsum([len(word.encode()) for word in new])
-        id_ends = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends)
-        self._memo = Texts(
-            np.append(self._memo.symbols, ids),
-            np.append(self._memo.offsets, self._memo.offsets[-1] + id_ends),
-        )
-        self._entry_of.update(zip(new, entries[missing].tolist()))
-        return entries
+        word_edges = offsets_of([len(word.encode()) for word in words])
+        return Texts(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_edges))
 
     def _tokenize(self, inputs: list, is_pretokenized: bool) -> Texts:
         encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, False)
@@ -86,28 +95,40 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _splits_at_white_space(settings: dict) -> bool:
+def _splits_between_words(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added = settings["added_tokens"]
+    spelt = utf8(pa.array([token["content"] for token in added], pa.string()))
     return (
         settings["normalizer"] is None
         and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in settings["added_tokens"]
-        )
+        and not any(token["rstrip"] or token["single_word"] for token in added)
+        and len(_word_cuts(spelt)) == len(spelt.offsets)
     )
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """The edges of the texts, and where ASCII white space follows what is surely none."""
-    symbols = texts.symbols
-    cuts = np.zeros(len(symbols) + 1, bool)
-    cuts[1:-1] = ~is_word_byte(symbols[1:]) & (symbols[:-1] > SPACE)
+    """Where a text ends, ASCII white space begins, or a comma or full stop follows a to z."""
+    before, after = texts.symbols[:-1], texts.symbols[1:]
+    cuts = np.zeros(len(texts.symbols) + 1, bool)
+    cuts[1:-1] = (before > SPACE) & ~is_word_byte(after)
     # In UTF-8, all other white space is two bytes from C2, or three bytes from E1, E2 or E3.
-    cuts[2:] &= symbols[:-1] != 0xC2
-    cuts[3:] &= (symbols[:-2] < 0xE1) | (symbols[:-2] > 0xE3)
+    cuts[2:] &= before != 0xC2
+    cuts[3:] &= (before[:-1] < 0xE1) | (before[:-1] > 0xE3)
+    is_stop = (after == ord(",")) | (after == ord("."))
+    cuts[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & is_stop
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
+
+
+def _memo_keys(words: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bytes and length at a fixed width, and whether they fit into that."""
+    lengths = np.diff(words.offsets)
+    lengths[lengths >= _SLOT_BYTES] = 0
+    keys = np.zeros((len(lengths), _SLOT_BYTES), np.uint8)
+    keys[owners(lengths), ranges(0, lengths)] = words.symbols[ranges(words.offsets[:-1], lengths)]
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths > 0

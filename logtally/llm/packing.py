@@ -24,7 +24,7 @@ SEQUENCE_TOKENS = 1024
 # Ids are stored as unsigned little-endian integers: ``numpy.frombuffer(ids, ID_TYPE)``.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 
 
 def pack_documents(

@@ -18,7 +18,7 @@ from logtally.llm.packing import ID_TYPE, assemble_sequences, pack_documents
 from tests.llm.corpora import documents, numbered, prose, stored_texts, with_repeats
 from tests.support import dicts
 
-FRAGMENTS = [*"ab1.'sé日😀 \n\t\r\x0b\x00\x1c\x85\xa0   　", "<|endoftext|>", "  "]
+FRAGMENTS = [*"ab1.,'sé日😀 \n\t\r\x0b\x00\x1c\x85\xa0   　", "<|endoftext|>", "  "]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def test_tokenizing_by_word_changes_no_id(tokenizer, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_a_full_memo_and_other_kinds_of_tokenizer(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "MEMO_IDS", 50)
+    monkeypatch.setattr(tokenizing, "MEMO_SLOTS", 50)
     path = Path(os.environ["TOKENIZER_DIR"], name)
     encoder = tokenizing.Encoder(path.read_text(encoding="utf-8"))
     for seed in (1, 2, 1):
