@@ -63,7 +63,9 @@ def top_inner_products(
     width = max(query_width or 1, candidate_width or 1)
     rows = max(block_values // max(width, k), 1)
     blocks = n_queries // rows + 1
-    shards = max(n_candidates // rows + 1, shuffle_partitions(queries.sparkSession) // blocks)
+    # More shards keep idle cores busy, but each adds a list per query that has to be merged.
+    for_cores = shuffle_partitions(queries.sparkSession) // blocks
+    shards = max(n_candidates // rows + 1, min(for_cores, n_candidates // (100 * k)))
 
     reach_workers(queries.sparkSession)
     tasks = _deal(sides[0], "block", blocks, "shard", shards).unionByName(
