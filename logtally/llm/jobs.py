@@ -75,10 +75,11 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     )
     records = materialize(records, "warc_records")
     responses = records.where(F.col("refers_to").isNull())
+    revisits = records.where(F.col("refers_to").isNotNull())
     sizes = responses.select(
         F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("payload_bytes")
-    )
-    revisits = join_lookup(records.where(F.col("refers_to").isNotNull()), sizes, ["refers_to"])
+    ).join(revisits.select("refers_to").distinct(), "refers_to", "semi")
+    revisits = join_lookup(revisits, materialize(sizes, "revisited"), ["refers_to"])
     return (
         responses.withColumn("payload_bytes", F.col("own_bytes"))
         .unionByName(revisits)
