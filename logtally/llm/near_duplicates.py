@@ -23,7 +23,7 @@ from logtally.llm.kernels import similarity_sketch as sketching
 from logtally.llm.kernels.arrays import owners
 from logtally.llm.kernels.texts import Words, split_words
 from logtally.operators.graph import connected_components
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import broadcast_if_small, join_lookup
 from logtally.sources.scratch import Store, materialize, workspace
 
 # A tile compares about this many outsiders with as many members.
@@ -73,11 +73,16 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         originals = store(
             sketches.where(F.col("n_shingles") > 0)
             .groupBy("digest", "n_shingles")
-            .agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")),
+            .agg(
+                F.min("doc_id").alias("node"),
+                F.first("buckets").alias("buckets"),
+                F.count("*").alias("copies"),
+            ),
             "originals",
         )
         roots = _link_originals(_shared_buckets(originals, store), texts, similarity, store)
-        places = join_lookup(originals.select("digest", "node"), roots, ["node"], "left")
+        places = join_lookup(originals.select("digest", "node", "copies"), roots, ["node"], "left")
+        places = store(places.where((F.col("copies") > 1) | F.col("root").isNotNull()), "places")
         groups = join_lookup(sketches.drop("buckets"), places, ["digest"], "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id")
         )
@@ -90,6 +95,7 @@ def without_near_duplicates(
 ) -> DataFrame:
     """``documents`` with all its columns, and of each group only the smallest ``doc_id``."""
     copies = near_duplicate_groups(documents, similarity).where(~F.col("kept"))
+    copies = broadcast_if_small(copies.select("doc_id"))
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "anti")
 
 
@@ -136,8 +142,8 @@ def _link_originals(
     members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """``node`` and ``root`` for every original that is linked to a smaller one."""
-    involved = members.select("node").distinct()
-    texts = store(join_lookup(texts.toDF("node", "text"), involved, ["node"], "semi"), "texts")
+    involved = broadcast_if_small(members.select("node").distinct())
+    texts = store(texts.toDF("node", "text").join(involved, "node", "semi"), "texts")
     pivot = F.max(F.struct("company", "node"))["node"].alias("other")
     pivots = store(members.groupBy("bucket").agg(pivot), "pivots")
     members = join_lookup(members, pivots, ["bucket"]).where(F.col("node") != F.col("other"))
@@ -179,9 +185,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     # A pivot can be the other of most pairs; Spark splits such a partition of a plain join.
     names, others = pairs.columns, texts.toDF("other", "other_text")
-    return map_chunks(
-        pairs.distinct().join(texts, "node").join(others, "other"), verify, pairs.schema
-    )
+    both_texts = pairs.distinct().join(texts, "node").join(others, "other")
+    return map_chunks(both_texts, verify, pairs.schema)
 
 
 def _unsettled_members(
@@ -196,10 +201,8 @@ def _unsettled_members(
     crowd = store(members.where(is_crowded).select("node", "root").distinct(), "crowd")
     counts = _shared_shingles(join_lookup(texts, crowd, ["node"]), similarity, store)
     # The best partner a member could have holds all its shared shingles, and as few more as can be.
-    shared = F.col("shared")
-    may_link = similarity.links(
-        shared, F.col("n_shingles") + F.greatest("smallest", shared) - shared
-    )
+    unshared = F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
+    may_link = similarity.links(F.col("shared"), F.col("n_shingles") + unshared)
     hopeful = join_lookup(members, counts, ["node"], "left").where(~is_crowded | may_link)
     return _mixed_buckets(hopeful, store)
 
