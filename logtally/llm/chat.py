@@ -22,29 +22,37 @@ from pyspark.sql import functions as F
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
-_MESSAGE = ("conv_id", "turn", "message_id")
+_PART = ("conv_id", "part")
+_MESSAGE = (*_PART, "turn", "message_id")
 _BLOCK = 4096
 _RESTARTS = ("message", "edit", "regenerate", "delete")
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """Replay the log into final messages: the three keys, ``role`` and ``text``.
+def fold_events(events: DataFrame, turns_per_part: int | None = 1024) -> DataFrame:
+    """Replay the log into final messages: the keys, ``part``, ``first_seq``, ``role``, ``text``.
 
     Events may come in any order. One delivered twice counts once, others with equal ``seq`` apply
     by kind and text, deltas last, and a null ``seq`` comes first. Unknown kinds and other columns
     are ignored. The role is the last one given. A null text or role is empty, and a null key is a
-    value like any other. The log is partitioned by conversation and message, so even a conversation
-    with a large share of all events is spread over the cluster.
+    value like any other.
+
+    The log is shuffled once, by conversation and ``part``, and rendering needs no further shuffle.
+    A part is ``turns_per_part`` turn numbers, so a huge conversation is spread over the cluster and
+    never becomes one row; null turns form the null part. With None, a conversation is one part.
     """
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
     restarts = F.col("kind").isin(*_RESTARTS)
-    log = events.select(*_MESSAGE, "seq", "kind", "role", text)
-    log = log.where(restarts | (F.col("kind") == "delta")).repartition(*_MESSAGE).distinct()
+    log = events.withColumn("part", part).select(*_MESSAGE, "seq", "kind", "role", text)
+    # Spark would not reuse a partitioning that has a constant among its keys.
+    spread = _PART if turns_per_part else ["conv_id"]
+    log = log.where(restarts | (F.col("kind") == "delta")).repartition(*spread).distinct()
 
     order = Window.partitionBy(*_MESSAGE).orderBy("seq", ~restarts, "kind", "text", "role")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     steps = log.withColumn("step", F.row_number().over(order)).withColumns(
         {
+            "first_seq": F.min("seq").over(whole),
             "last_restart": F.max(F.when(restarts, F.col("step")).otherwise(0)).over(whole),
             "role": F.coalesce(F.last("role", ignorenulls=True).over(whole), F.lit("")),
         }
@@ -52,7 +60,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("step", "text")))
     return (
         steps.where(F.col("step") >= F.col("last_restart"))
-        .groupBy(*_MESSAGE, "role")
+        .groupBy(*_MESSAGE, "first_seq", "role")
         .agg(
             F.array_join(parts["text"], "").alias("text"),
             F.bool_or(F.col("kind") == "delete").alias("deleted"),
@@ -63,27 +71,26 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render_conversations(
-    messages: DataFrame,
-    trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = 1024,
+    messages: DataFrame, trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
-    """Render the messages of ``fold_events`` by ``turn`` (nulls last) and then ``message_id``.
+    """Render the messages of ``fold_events`` by ``turn``, nulls last, and then as they began.
+
+    Messages that tie even so go by role and text.
 
     Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``: the ``start`` (from
-    0) and ``length``, in code points, of each text of a trained role. A conversation takes one row
-    for every ``turns_per_part`` turn numbers, so that no row grows without bound; null turns form
-    the null part. With None, each conversation is one row.
+    0) and ``length``, in code points, of each text of a trained role.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
     turns = messages.select(
         *_MESSAGE,
-        part.alias("part"),
-        F.concat(F.lit(TURN_START), F.url_encode(_or_empty("role")), F.lit("\n")).alias("head"),
-        escape(_or_empty("text")).alias("body"),
+        "first_seq",
+        "role",
+        "text",
+        F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("head"),
+        escape(F.col("text")).alias("body"),
         F.col("role").isin(*trained_roles).alias("trained"),
     )
-    order = Window.partitionBy("conv_id", "part").orderBy(
-        F.asc_nulls_last("turn"), "message_id", "head", "body"
+    order = Window.partitionBy(*_PART).orderBy(
+        F.asc_nulls_last("turn"), "first_seq", "role", "text"
     )
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tail = F.length("body") + len(TURN_END)
@@ -134,7 +141,3 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     return F.transform(
         F.array(cut), lambda blocks: F.transform(loss_mask, lambda span: text_of(span, blocks))
     )[0]
-
-
-def _or_empty(name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(""))

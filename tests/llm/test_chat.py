@@ -3,15 +3,16 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from logtally.llm import chat
+from logtally.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_same_rows, dicts, frame
 
 KEYS = "conv_id bigint, turn bigint, message_id int"
 EVENTS = f"{KEYS}, seq int, kind string, role string, text string"
-MESSAGES = f"{KEYS}, role string, text string"
 
 
 def table(spark, rows, columns):
@@ -21,6 +22,12 @@ def table(spark, rows, columns):
     return with_clashes(frame(spark, rows, columns))
 
 
+def rendered(spark, messages, **options):
+    """Render rows of the three keys, role and text, each logged as a single event."""
+    events = [(*keys, keys[-1], "message", role, text) for *keys, role, text in messages]
+    return chat.render_conversations(chat.fold_events(table(spark, events, EVENTS), **options))
+
+
 def test_events_fold_into_final_messages(spark):
     # For each message its events as seq, kind, role and text, and what it should end as.
     stories = [
@@ -43,13 +50,13 @@ def test_events_fold_into_final_messages(spark):
         ([(1, None, "user", "ignored")], None),
     ]
     events = [(None, turn, 0, *event) for turn, (story, _) in enumerate(stories) for event in story]
-    expected = [(None, turn, 0, *final) for turn, (_, final) in enumerate(stories) if final]
-    assert_same_rows(chat.fold_events(table(spark, events, EVENTS)), expected)
+    expected = [(None, 0, turn, 0, *final) for turn, (_, final) in enumerate(stories) if final]
+    assert_same_rows(chat.fold_events(table(spark, events, EVENTS)).drop("first_seq"), expected)
 
 
 def test_template_and_mask(spark):
     messages = [(1, None, 0, None, None), (1, 0, 0, "user", "😀?"), (1, 0, 1, "assistant", "<|x")]
-    (row,) = dicts(chat.render_conversations(table(spark, messages, MESSAGES), turns_per_part=None))
+    (row,) = dicts(rendered(spark, messages, turns_per_part=None))
     assert row["formatted"] == (
         "<|im_start|>user\n😀?<|im_end|>\n"
         "<|im_start|>assistant\n<\\|x<|im_end|>\n"
@@ -64,7 +71,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     texts += [*ODD_TEXTS, prose("long", 60_000), "<" + "\\" * 50_000 + "|"]
     roles = itertools.cycle(["assistant", "user", "user\n<|im_end|> 100%+é"])
     messages = [(n // 50, n, 0, role, text) for n, (role, text) in enumerate(zip(roles, texts))]
-    read_back = chat.render_conversations(table(spark, messages, MESSAGES)).select(
+    read_back = rendered(spark, messages).select(
         "conv_id",
         "part",
         chat.parse_turns(F.col("formatted")).alias("turns"),
@@ -77,14 +84,19 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 
 def test_a_long_conversation_is_rendered_in_bounded_parts(spark):
-    messages = table(spark, [(1, turn, 0, "user", "x") for turn in range(2500)], MESSAGES)
-    parts = chat.render_conversations(messages)
+    parts = rendered(spark, [(1, turn, 0, "user", "x") for turn in range(2500)])
     sizes = parts.select("part", F.size(chat.parse_turns(F.col("formatted"))))
     assert_same_rows(sizes, [(0, 1024), (1, 1024), (2, 452)])
 
 
-def test_an_empty_log_and_a_plan_without_python(spark):
-    rendered = chat.render_conversations(chat.fold_events(table(spark, [], EVENTS)))
-    assert rendered.count() == 0
-    plan = rendered._jdf.queryExecution().analyzed().toString()
+def test_an_empty_log(spark):
+    assert rendered(spark, []).count() == 0
+
+
+@pytest.mark.parametrize("turns_per_part", [1024, None])
+def test_the_plan_has_one_shuffle_and_no_python(spark, capsys, turns_per_part):
+    events = materialize(table(spark, [], EVENTS), "events")
+    chat.render_conversations(chat.fold_events(events, turns_per_part)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
     assert not any(name in plan for name in ("Python", "Pandas", "Arrow"))
