@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, as tiled matrix products.
 
-Queries are dealt into blocks and candidates into shards, both by the hash of their id, so that
-copies of one vector spread evenly. A task multiplies one block with one shard, tile by tile, and
+Queries are dealt into blocks and candidates into shards, both by the hash of id and vector, so that
+copies of either spread evenly. A task multiplies one block with one shard, tile by tile, and
 keeps only the best ``k`` of each query. Those lists are then merged in a tree. Nothing is
 broadcast, and a task's memory does not depend on the size of either table.
 """
@@ -41,11 +41,14 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all if fewer.
 
-    Both tables need a unique ``vec_id`` and an ``embedding``; other columns are ignored. A row
+    Both tables need a ``vec_id`` and an ``embedding``; other columns are ignored. A row
     takes no part if its id or vector is null, or a component is null or not finite. A shorter
     vector is padded with zeros. If both tables hold integers the scores are exact integers, which
     stop at the ends of the 64-bit range; otherwise they are doubles.
 
+    A repeated row counts once. Different vectors under one id are candidates of their own, and as
+    queries they share one list.
+
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
     """
     if k < 1 or fan_in < 2:
@@ -94,10 +97,10 @@ def top_inner_products(
 
 def _deal(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
     """Put each vector into one part of its own side, with a copy for each part of the other."""
-    return vectors.withColumns(
+    return vectors.distinct().withColumns(
         {
             "is_query": F.lit(own == "block"),
-            own: F.pmod(F.xxhash64("vec_id"), F.lit(own_count)),
+            own: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)),
             other: F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))),
         }
     )
@@ -115,13 +118,16 @@ def _search(vectors: pa.Table, width: int, k: int, skip_own_id: bool, exact: boo
         working = np.float64 if math.prod(peaks) * width < 2**53 else object
         queries, candidates = queries.astype(working), candidates.astype(working)
 
+    query_ids, candidate_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
     step = max(TILE_SCORES // max(len(shard), 1), 1)
     for first in range(0, len(block) if len(shard) else 0, step):
         scores = queries[first : first + step] @ candidates.T
         if scores.dtype == object:
             scores = scores.clip(-_LONG.max, _LONG.max).astype(np.int64)
-        rows, columns = _select(scores, min(k + skip_own_id, len(shard)))
+        if skip_own_id:
+            _rank_own_last(scores, query_ids[first : first + step], candidate_ids)
+        rows, columns = _select(scores, min(k, len(shard)))
         found.append((first + rows, columns, scores[rows, columns].astype(kind)))
     rows, columns, scores = map(np.concatenate, zip(*found))
     hits = pa.table(
@@ -143,6 +149,14 @@ def _matrix(vectors: pa.Table, width: int, kind: type) -> np.ndarray:
     return matrix
 
 
+def _rank_own_last(scores: np.ndarray, query_ids: np.ndarray, sorted_ids: np.ndarray) -> None:
+    """Give the lowest score to the candidates that have their query's id."""
+    starts = np.searchsorted(sorted_ids, query_ids)
+    counts = np.searchsorted(sorted_ids, query_ids, "right") - starts
+    lowest = _LONG.min if scores.dtype == np.int64 else -np.inf
+    scores[owners(counts), ranges(starts, counts)] = lowest
+
+
 def _select(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` highest places in each row without sorting it; ties go to the leftmost."""
     bar = np.partition(scores, -count, axis=1)[:, [-count]]
