@@ -76,10 +76,12 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     records = materialize(records, "warc_records")
     responses = records.where(F.col("refers_to").isNull())
     revisits = records.where(F.col("refers_to").isNotNull())
-    sizes = responses.select(
-        F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("payload_bytes")
-    ).join(revisits.select("refers_to").distinct(), "refers_to", "semi")
-    revisits = join_lookup(revisits, materialize(sizes, "revisited"), ["refers_to"])
+    # A page id alone may name several responses.
+    target = ["refers_to", "payload_digest"]
+    sizes = responses.select("page_id", "payload_digest", "own_bytes")
+    sizes = sizes.toDF(*target, "payload_bytes").distinct()
+    sizes = sizes.join(revisits.select(target).distinct(), target, "semi")
+    revisits = join_lookup(revisits, materialize(sizes, "revisited"), target)
     return (
         responses.withColumn("payload_bytes", F.col("own_bytes"))
         .unionByName(revisits)

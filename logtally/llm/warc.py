@@ -87,7 +87,8 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads the one with the largest
     ``page_id`` is the response, and the others revisit it. A null url is replaced by the record's
     id, and characters that a URI may not have are percent-encoded. A row without ``page_id`` is
-    left out, other columns are ignored, and an empty table writes no archive.
+    left out, a repeated row is written alike each time, other columns are ignored, and an empty
+    table writes no archive.
 
     Returns the index: ``page_id``, ``record_type``, ``archive``, ``offset`` and ``length``.
     """
