@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from logtally.llm.kernels.arrays import slices
@@ -64,13 +64,15 @@ def map_chunks(
     return map_batches(rows, lambda batches: map(function, chunks(batches, budget)), schema)
 
 
-def filter_texts(documents: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """The rows, with all columns, whose ``text`` is kept. Only the texts go to Python."""
+def from_text(
+    spark: SparkSession, compute: Callable[[pa.Array], Iterable], kind: pa.DataType
+) -> Column:
+    """The value that ``compute`` gives each ``text``. No other column goes to Python."""
 
-    @F.arrow_udf("boolean")
-    def is_kept(texts: pa.Array) -> pa.Array:
-        verdicts = [keeps(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
-        return pa.array(np.concatenate([np.zeros(0, bool), *verdicts]))
+    @F.arrow_udf(from_arrow_type(kind))
+    def values(texts: pa.Array) -> pa.Array:
+        computed = (compute(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
+        return pa.concat_arrays([pa.array(some, kind) for some in ([], *computed)])
 
-    reach_workers(documents.sparkSession)
-    return documents.where(is_kept(F.col("text").cast("string")))
+    reach_workers(spark)
+    return values(F.col("text").cast("string"))

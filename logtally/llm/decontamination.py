@@ -5,8 +5,9 @@ slides over every document, and its fingerprint is looked up among those of the
 Each hit says where an item would lie, and that place is verified on weighted shingles of the words
 themselves. An exact copy is always found, since one of its windows has distance zero.
 
-The corpus is never shuffled. The benchmark is broadcast in parts of bounded size, and a benchmark
-too large for one part costs one scan of the corpus for each.
+The benchmark is broadcast in parts of bounded size, one at a time, so memory does not grow with it.
+With one part the corpus is scanned once and never shuffled. Each further part costs another scan,
+which stores only its matches; those are joined to the corpus at the end.
 """
 
 import math
@@ -17,18 +18,20 @@ from functools import cache, lru_cache, partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.batches import filter_texts, id_and_text, map_chunks
+from logtally.llm.batches import from_text, id_and_text, map_chunks
 from logtally.llm.kernels import texts as text_arrays
 from logtally.llm.kernels.arrays import ranges
 from logtally.llm.kernels.hashing import GOLDEN
 from logtally.llm.kernels.simhash import HammingIndex, WindowFingerprints
-from logtally.sources.scratch import workspace
+from logtally.operators.joins import broadcast_if_small, join_on
+from logtally.sources.scratch import Store, materialize, workspace
 
 _MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64()})
-_MATCHES = "array<struct<item_id: bigint, similarity: double, start: bigint>>"
+# The id spreads the copies of a text, and the digest tells apart the texts of one id.
+_ROW_KEYS = ("doc_id", "digest")
 
 
 @dataclass(frozen=True)
@@ -51,26 +54,19 @@ def find_contamination(
 ) -> DataFrame:
     """Say of each document which benchmark items it holds.
 
-    ``documents`` needs a unique ``doc_id`` and a ``text``, and ``benchmark`` an integer ``item_id``
+    ``documents`` needs a ``doc_id`` and a ``text``, and ``benchmark`` an integer ``item_id``
     and a ``text``; other columns are ignored. Words are runs of letters and digits, case folded. A
     shingle weighs less the more items have it, so a shared prompt alone flags nothing. An item
     shorter than a shingle must occur whole. Texts that are null or have no words match nothing, and
-    an item listed twice counts once.
+    an item listed twice counts once. Each row is judged by its own text, even if its id repeats,
+    and a row without ``doc_id`` is left out.
 
     Returns per document ``doc_id``, ``contaminated``, the best ``similarity`` (0 if clean), and
     ``matches``: each item's id, similarity and first word at its best place, the earliest of
     equals.
     """
-    texts = id_and_text(documents)
-    scans = [
-        map_chunks(texts, partial(_report, part, matching), f"doc_id bigint, matches {_MATCHES}")
-        for part in _benchmark_parts(benchmark, matching)
-    ]
-    found = reduce(DataFrame.union, scans)
-    if len(scans) > 1:
-        found = found.groupBy("doc_id").agg(F.flatten(F.collect_list("matches")).alias("matches"))
-    return found.select(
-        "doc_id",
+    return _with_matches(id_and_text(documents), benchmark, matching).select(
+        "document.doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
         F.sort_array("matches").alias("matches"),
@@ -80,22 +76,51 @@ def find_contamination(
 def without_contamination(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """``documents`` with all its columns, less those that ``find_contamination`` flags."""
-    for part in _benchmark_parts(benchmark, matching):
-        documents = filter_texts(documents, partial(_are_clean, part, matching))
-    return documents
+    """``documents`` with all its columns, less the rows that hold an item, with or without id."""
+    found = _with_matches(documents, benchmark, matching)
+    return found.where(F.size("matches") == 0).select("document.*")
 
 
-def _report(part: Broadcast, matching: Matching, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    matches = pa.array(_item_index(part, matching).search(chunk["text"]), pa.list_(_MATCH))
-    return pa.record_batch({"doc_id": chunk["doc_id"], "matches": matches})
+def _with_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each row as the struct ``document``, beside its ``matches`` in no order."""
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", F.col("text").cast("string"))
+    with workspace() as store:
+        *earlier, last = _benchmark_parts(benchmark, matching, store)
+        before = F.array()
+        if earlier:
+            rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+            rows = join_on(rows, _stored_matches(rows, earlier, matching), _ROW_KEYS, "left")
+            before = F.coalesce("stored", before)
+        matches = F.array_union(before, _matches(rows.sparkSession, _broadcast(last), matching))
+    return rows.select("document", matches.alias("matches"))
+
+
+def _stored_matches(rows: DataFrame, parts: list[DataFrame], matching: Matching) -> DataFrame:
+    """The matches ``stored`` for each row that has any. A part is freed before the next is read."""
+    scans = []
+    with workspace() as store:
+        for part in map(_broadcast, parts):
+            match = F.explode(_matches(rows.sparkSession, part, matching)).alias("match")
+            scans.append(store(rows.select(*_ROW_KEYS, match), "part_matches"))
+            part.destroy()
+        by_row = reduce(DataFrame.union, scans).groupBy(*_ROW_KEYS)
+        stored = materialize(by_row.agg(F.collect_set("match").alias("stored")), "matches")
+    return broadcast_if_small(stored)
+
+
+def _broadcast(part: DataFrame) -> Broadcast:
+    return part.sparkSession.sparkContext.broadcast(part.toArrow())
 
 
-def _are_clean(part: Broadcast, matching: Matching, texts: pa.Array) -> np.ndarray:
-    return np.array([not matches for matches in _item_index(part, matching).search(texts)])
+def _matches(spark: SparkSession, part: Broadcast, matching: Matching) -> Column:
+    return from_text(spark, partial(_search, part, matching), pa.list_(_MATCH))
 
 
-def _benchmark_parts(benchmark: DataFrame, matching: Matching) -> list[Broadcast]:
+def _search(part: Broadcast, matching: Matching, texts: pa.Array) -> list[list[tuple]]:
+    return _item_index(part, matching).search(texts)
+
+
+def _benchmark_parts(benchmark: DataFrame, matching: Matching, store: Store) -> list[DataFrame]:
     """Tables of ``item_id``, ``text`` and shingle ``weights``, each small enough for one index."""
 
     def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -110,23 +135,21 @@ def _benchmark_parts(benchmark: DataFrame, matching: Matching) -> list[Broadcast
         F.col("item_id").cast("bigint"), F.col("text").cast("string")
     ).distinct()
     columns = "item_id bigint, text string, shingles array<string>, windows bigint"
-    with workspace() as store:
-        items = map_chunks(distinct, describe, columns).where(F.size("shingles") > 0)
-        items = store(items.withColumn("item", F.monotonically_increasing_id()), "items")
-        # Each byte of an item recurs in several shingles, and so counts as two keys.
-        keys = F.col("windows") * HammingIndex.keys_per_entry(matching.radius)
-        count, size = items.agg(F.count("*"), F.sum(keys + 2 * F.octet_length("text"))).first()
-        parts = min((size or 0) // matching.index_keys, count) + 1
-
-        uses = items.select("item", F.explode("shingles").alias("shingle"))
-        rarity = uses.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
-        by_shingle = F.map_from_entries(F.collect_list(F.struct("shingle", "weight")))
-        weights = uses.join(rarity, "shingle").groupBy("item").agg(by_shingle.alias("weights"))
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part")
-        items = items.join(weights, "item").select(part, "item_id", "text", "weights")
-        items = store(items, "weighted_items")
-        broadcast = benchmark.sparkSession.sparkContext.broadcast
-        return [broadcast(items.where(F.col("part") == part).toArrow()) for part in range(parts)]
+    items = map_chunks(distinct, describe, columns).where(F.size("shingles") > 0)
+    items = store(items.withColumn("item", F.monotonically_increasing_id()), "items")
+    # Each byte of an item recurs in several shingles, and so counts as two keys.
+    keys = F.col("windows") * HammingIndex.keys_per_entry(matching.radius)
+    count, size = items.agg(F.count("*"), F.sum(keys + 2 * F.octet_length("text"))).first()
+    parts = min((size or 0) // matching.index_keys, count) + 1
+
+    uses = items.select("item", F.explode("shingles").alias("shingle"))
+    rarity = uses.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
+    by_shingle = F.map_from_entries(F.collect_list(F.struct("shingle", "weight")))
+    weights = uses.join(rarity, "shingle").groupBy("item").agg(by_shingle.alias("weights"))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part")
+    items = items.join(weights, "item").select(part, "item_id", "text", "weights")
+    items = store(items, "weighted_items")
+    return [items.where(F.col("part") == part) for part in range(parts)]
 
 
 class _ItemIndex:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.batches import chunks, filter_texts, id_and_text, map_batches, map_chunks
+from logtally.llm.batches import chunks, from_text, id_and_text, map_batches, map_chunks
 from logtally.llm.kernels.arrays import run_offsets
 from logtally.llm.kernels.ngrams import count_grams
 from logtally.operators.sequences import top_per_group
@@ -77,7 +77,8 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     """Per row ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from the ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
-    learned. Of equally near languages the first by name wins. Other columns are ignored.
+    learned. Of equally near languages the first by name wins. Other columns are ignored, a repeated
+    row's result repeats, and a row without ``doc_id`` is left out.
     """
 
     def identify(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -97,7 +98,7 @@ def in_known_languages(
         languages, scores = profiles.identify(texts)
         return (languages != UNDETERMINED) & (scores >= min_score)
 
-    return filter_texts(documents, is_known)
+    return documents.where(from_text(documents.sparkSession, is_known, pa.bool_()))
 
 
 def _count_by_language(chunk: pa.RecordBatch) -> pa.RecordBatch:
