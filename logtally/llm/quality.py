@@ -63,10 +63,11 @@ def score_quality(
 ) -> DataFrame:
     """The chance that each document is good, from its text and from the others on its site.
 
-    ``documents`` needs a unique ``doc_id``, a ``text``, and whatever ``host`` and ``path`` read; a
+    ``documents`` needs a ``doc_id``, a ``text``, and whatever ``host`` and ``path`` read; a
     null host or path is a site like any other, and a null text is empty. ``labels`` has ``doc_id``
     and ``quality``, 0 or 1. Null labels are ignored and repeated ones averaged. Without any label
-    every chance is one half. A document's own label and verdict are left out of its prior.
+    every chance is one half. A document's own label and verdict are left out of its prior. A
+    repeated row counts, and is scored alike, each time; a row without ``doc_id`` is left out.
 
     Returns per document ``doc_id``, ``host``, ``path``, ``text_score`` (the classifier alone),
     ``host_prior``, ``path_prior``, ``score``, and ``keep``: has words and reaches ``threshold``.
