@@ -1,5 +1,6 @@
 """Running array code over the partitions of a table, a bounded amount of text at a time."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from logtally.llm.kernels.arrays import slices
+from logtally.llm.kernels.worker_memory import enter_step
 from logtally.session import reach_workers
 
 # Working arrays take tens of bytes per byte of text; at this size they stay in the CPU's cache.
@@ -44,10 +46,10 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this package in the Python workers."""
+    step = uuid.uuid4()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Arrow's own allocator would hold on to freed memory, which numpy then cannot use.
-        pa.set_memory_pool(pa.system_memory_pool())
+        enter_step(step)
         return function(batches)
 
     reach_workers(rows.sparkSession)
@@ -68,9 +70,11 @@ def from_text(
     spark: SparkSession, compute: Callable[[pa.Array], Iterable], kind: pa.DataType
 ) -> Column:
     """The value that ``compute`` gives each ``text``. No other column goes to Python."""
+    step = uuid.uuid4()
 
     @F.arrow_udf(from_arrow_type(kind))
     def values(texts: pa.Array) -> pa.Array:
+        enter_step(step)
         computed = (compute(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
         return pa.concat_arrays([pa.array(some, kind) for some in ([], *computed)])
 

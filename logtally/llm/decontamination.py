@@ -13,7 +13,7 @@ which stores only its matches; those are joined to the corpus at the end.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from logtally.llm.kernels import texts as text_arrays
 from logtally.llm.kernels.arrays import ranges
 from logtally.llm.kernels.hashing import GOLDEN
 from logtally.llm.kernels.simhash import HammingIndex, WindowFingerprints
+from logtally.llm.kernels.worker_memory import once_per_step
 from logtally.operators.joins import broadcast_if_small, join_on
 from logtally.sources.scratch import Store, materialize, workspace
 
@@ -117,7 +118,7 @@ def _matches(spark: SparkSession, part: Broadcast, matching: Matching) -> Column
 
 
 def _search(part: Broadcast, matching: Matching, texts: pa.Array) -> list[list[tuple]]:
-    return _item_index(part, matching).search(texts)
+    return once_per_step(_item_index, part, matching).search(texts)
 
 
 def _benchmark_parts(benchmark: DataFrame, matching: Matching, store: Store) -> list[DataFrame]:
@@ -211,7 +212,6 @@ class _ItemIndex:
         return round(found / math.fsum(weights.values()), 9)
 
 
-@lru_cache(maxsize=1)
 def _item_index(part: Broadcast, matching: Matching) -> _ItemIndex:
     return _ItemIndex(part.value, matching)
 

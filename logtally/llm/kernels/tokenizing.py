@@ -1,7 +1,6 @@
 """Token ids for batches of texts, with recurring words tokenized only once where that is safe."""
 
 import json
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -11,6 +10,7 @@ from tokenizers import Tokenizer
 from logtally.llm.kernels.arrays import offsets_of, owners, ranges
 from logtally.llm.kernels.hashing import mix
 from logtally.llm.kernels.texts import SPACE, Texts, as_binary, decoded, is_word_byte, utf8
+from logtally.llm.kernels.worker_memory import once_per_step
 
 # The memo has a fixed number of slots, each for a word of fewer bytes and at most so many ids.
 MEMO_SLOTS = 2**20
@@ -89,10 +89,9 @@ class Encoder:
         return Texts(ids, offsets_of([len(encoding) for encoding in encodings]))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """One encoder per Python worker, so that its memo serves task after task."""
-    return Encoder(definition)
+    """One encoder per Python worker and step, so that its memo serves task after task."""
+    return once_per_step(Encoder, definition)
 
 
 def _splits_between_words(settings: dict) -> bool:
