@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logtally.session import overriding
 from logtally.sources import files
 from logtally.sources.scratch import scratch_folder
 
+# A task of a partitioned write fills so many files side by side, and buffers a row group for each.
+OPEN_FILES = 32
+ROW_GROUP_BYTES = 8 * 2**20
+
 
 def publish(
     table: DataFrame, name: str, output: str | None = None, partition_by: str | None = None
@@ -41,14 +46,15 @@ def publish_days(
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Make ``rows`` the whole table."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    if partition_by:
+        _write_partitioned(rows, path, partition_by, "overwrite", "static")
+    else:
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str | list[str]) -> None:
     """Replace the partitions for which ``rows`` has data, and leave all others as they are."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    _write_partitioned(rows, path, partition_by, "overwrite", "dynamic")
 
 
 def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> None:
@@ -82,3 +88,20 @@ def partition_names(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a table's first partition column, as its folder names spell them."""
     names = files.list_names(spark, path)
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
+def _write_partitioned(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | list[str],
+    mode: str,
+    overwrite: str,
+    row_group_bytes: int = ROW_GROUP_BYTES,
+) -> None:
+    """Pass each row straight to its partition's file, where Spark would sort a task's rows first.
+
+    A task that meets ``OPEN_FILES`` partitions sorts the rest of its rows, on disk if need be.
+    """
+    options = {"partitionOverwriteMode": overwrite, "parquet.block.size": row_group_bytes}
+    with overriding(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}):
+        rows.write.options(**options).parquet(path, mode, partition_by)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -183,6 +185,49 @@ def shuffle_stages(result: DataFrame) -> Iterator:
         pending += [node.children().apply(place) for place in range(node.children().size())]
 
 
+class Task(NamedTuple):
+    """What one task held in sorts and aggregations, took from and gave to shuffles, and stored."""
+
+    stage: int
+    peak_bytes: int
+    rows_received: int
+    rows_sent: int
+    rows_written: int
+
+
+@contextmanager
+def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
+    """Give a list that, once the block has ended, holds its tasks as the event log has them."""
+    tasks, jvm, context = [], spark._jvm, spark._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        location = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "tasks", jvm.scala.Option.empty(), location, conf, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "tasks").read_bytes().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                tasks.append(
+                    Task(
+                        event["Stage ID"],
+                        metrics["Peak Execution Memory"],
+                        metrics["Shuffle Read Metrics"]["Total Records Read"],
+                        metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                        metrics["Output Metrics"]["Records Written"],
+                    )
+                )
+
+
 class Crash(Exception):
     """Stands in for a process that dies."""
 
