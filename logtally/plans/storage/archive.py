@@ -59,7 +59,7 @@ class Archive:
     def append(self, feeds: Mapping[str, DataFrame]) -> None:
         """Add requests, such as late ones, to their days as new files. See ``compact``."""
         self._table.recover()
-        self._as_detail(feeds).write.parquet(self._table.path, "append", "event_day")
+        parquet.append_partitions(self._as_detail(feeds), self._table.path, "event_day")
 
     def compact(self, file_rows: int = FILE_ROWS) -> list[date]:
         """Rewrite scattered days as few files of successive times; return those days.

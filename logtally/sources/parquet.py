@@ -57,6 +57,13 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str | list[str]
     _write_partitioned(rows, path, partition_by, "overwrite", "dynamic")
 
 
+def append_partitions(
+    rows: DataFrame, path: str, partition_by: str, row_group_bytes: int = ROW_GROUP_BYTES
+) -> None:
+    """Add ``rows`` to their partitions as new files."""
+    _write_partitioned(rows, path, partition_by, "append", "static", row_group_bytes)
+
+
 def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> None:
     """``replace_partitions`` by ``event_day``, and empty those of ``days`` that ``rows`` lacks."""
 

@@ -5,12 +5,15 @@ from datetime import date
 import pytest
 
 from logtally.plans.storage import jobs as storage
+from logtally.plans.storage.archive import Archive
+from logtally.sources import parquet, tables
 from tests.support import (
     as_records,
     assert_same_rows,
     at,
     line,
     recorded_tasks,
+    records_frame,
     request,
     write_tables,
 )
@@ -33,3 +36,22 @@ def test_retention_stores_missing_days_without_sorting_them(spark, data_dir):
         held = storage.archive_retention(spark, data_dir, cutoff=DAYS[0])
     assert {task.peak_bytes for task in tasks if task.rows_written} == {0}
     assert_same_rows(held, [(day, "detail", 2000, 2000, 0) for day in DAYS])
+
+
+def test_both_feeds_and_late_rows_are_archived_without_sorting_them(spark, data_dir, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    with recorded_tasks(spark) as tasks:
+        storage.daily_archive(spark, data_dir, str(tmp_path))
+        archive.append({"late": tables.requests(spark, data_dir)})
+    assert {task.peak_bytes for task in tasks if task.rows_written} == {0}
+    feeds = archive.read().groupBy("feed").count()
+    assert_same_rows(feeds, [("records", ROWS), ("lines", 3), ("late", ROWS)])
+
+
+def test_a_task_with_more_days_than_open_files_stores_them_all(spark, tmp_path):
+    days, before = parquet.OPEN_FILES + 5, spark.conf.getAll
+    rows = records_frame(spark, [request(ts=at(days=n % days)) for n in range(2 * days)])
+    archive = Archive(spark, str(tmp_path))
+    archive.load({"records": rows.coalesce(1)})
+    assert_same_rows(archive.read().select(rows.columns), rows)
+    assert spark.conf.getAll == before
