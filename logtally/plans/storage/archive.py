@@ -94,7 +94,7 @@ class Archive:
             blanked = join_lookup(touched, accounts, ["user_id"], "left").withColumns(
                 {name: F.when(F.isnull("goes"), F.col(name)) for name in ("user_id", "user_agent")}
             )
-            self._table.replace_partitions(blanked, days)
+            self._table.replace_partitions(blanked, days, rebalance=False)
         self._table.discard_staged()
         return counts
 

@@ -51,9 +51,13 @@ class StagedTable:
         partitions: list,
         receipt: str | None = None,
         layout: FileLayout | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Make ``rows`` the contents of these partitions, and keep all other partitions."""
-        self._stage(rows)
+        """Make ``rows`` the contents of these partitions, and keep all other partitions.
+
+        Rows that come straight from the table's own files need no ``rebalance``, and so no shuffle.
+        """
+        self._stage(rows, rebalance)
         filled = parquet.partition_names(self._spark, self._staged, self.partition_by)
         emptied = sorted(set(map(str, partitions)) - set(filled))
         self._commit(whole_table=False, receipt=receipt, emptied=emptied, layout=layout)
@@ -80,19 +84,19 @@ class StagedTable:
         if files.exists(self._spark, self._staged):
             self._stage(parquet.no_rows(self._spark, self.schema))
 
-    def _stage(self, rows: DataFrame) -> None:
+    def _stage(self, rows: DataFrame, rebalance: bool = True) -> None:
         if files.read_json(self._spark, self._intent):
             raise RuntimeError(f"{self.path} has an interrupted rewrite; call recover() first")
-        parquet.replace_table(self._tidy(rows), self._staged, self.partition_by)
+        parquet.replace_table(self._tidy(rows, rebalance), self._staged, self.partition_by)
 
     def _commit(self, **intent: object) -> None:
         files.write_json(self._spark, self._intent, intent)
         self.recover()
 
-    def _tidy(self, rows: DataFrame) -> DataFrame:
+    def _tidy(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Bring rows to the table's schema, and into few files, however often it is rewritten."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return typed.hint("rebalance", *filter(None, [self.partition_by]))
+        return typed.hint("rebalance", *filter(None, [self.partition_by])) if rebalance else typed
 
     def _load(self, path: str) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
+from logtally.plans.core.jobs import quarantine
 from logtally.plans.storage import jobs as storage
 from logtally.plans.storage.archive import Archive
+from logtally.plans.storage.erasure import erase_accounts
 from logtally.sources import parquet, tables
 from tests.support import (
     as_records,
@@ -55,3 +57,13 @@ def test_a_task_with_more_days_than_open_files_stores_them_all(spark, tmp_path):
     archive.load({"records": rows.coalesce(1)})
     assert_same_rows(archive.read().select(rows.columns), rows)
     assert spark.conf.getAll == before
+
+
+def test_erasure_does_not_shuffle_the_days_it_rewrites(spark, data_dir, tmp_path):
+    Archive(spark, str(tmp_path)).load({"records": tables.requests(spark, data_dir)})
+    quarantine(spark, data_dir, str(tmp_path))
+    with recorded_tasks(spark) as tasks:
+        report = erase_accounts(spark, str(tmp_path), ["u1"])
+    assert sum(task.rows_sent for task in tasks) < ROWS / 20
+    erased = [("records", day, 400, 2000, 4) for day in DAYS]
+    assert_same_rows(report, [*erased, ("quarantine", None, 0, 0, None)])
