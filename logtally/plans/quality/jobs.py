@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import cleaning, deliveries, parsing, profiling, rejects
 from logtally.plans.quality.replay import ParsedLogs
+from logtally.session import small_tasks
 from logtally.sources import tables
 from logtally.sources.parquet import publish
 from logtally.sources.scratch import scratch_folder
@@ -50,7 +51,8 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each request once, however often it was sent or stored."""
     unique = cleaning.dedupe_requests(tables.requests(spark, data_dir))
-    return publish(unique, "unique_requests", output)
+    with small_tasks(spark, tables.request_log(spark, data_dir).count()):
+        return publish(unique, "unique_requests", output)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from logtally.plans.core.jobs import quarantine
+from logtally.plans.quality.jobs import dedupe_requests
 from logtally.plans.storage import jobs as storage
 from logtally.plans.storage.archive import Archive
 from logtally.plans.storage.erasure import erase_accounts
+from logtally.session import SORT_ROWS_SETTING
 from logtally.sources import parquet, tables
 from tests.support import (
     as_records,
@@ -17,11 +19,13 @@ from tests.support import (
     recorded_tasks,
     records_frame,
     request,
+    settings,
     write_tables,
 )
 
 DAYS = [date(2026, 5, 4), date(2026, 5, 5), date(2026, 5, 6)]
 ROWS = 6000
+SORT_ROWS = 500
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +37,18 @@ def data_dir(spark, tmp_path_factory):
     return write_tables(folder, request_log=as_records(rows), log_lines=lines)
 
 
+@pytest.fixture
+def narrow_session(spark):
+    """A session whose own partitions are far too few for the input."""
+    values = {
+        SORT_ROWS_SETTING: SORT_ROWS,
+        "spark.sql.shuffle.partitions": 2,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, values):
+        yield
+
+
 def test_retention_stores_missing_days_without_sorting_them(spark, data_dir):
     with recorded_tasks(spark) as tasks:
         held = storage.archive_retention(spark, data_dir, cutoff=DAYS[0])
@@ -67,3 +83,10 @@ def test_erasure_does_not_shuffle_the_days_it_rewrites(spark, data_dir, tmp_path
     assert sum(task.rows_sent for task in tasks) < ROWS / 20
     erased = [("records", day, 400, 2000, 4) for day in DAYS]
     assert_same_rows(report, [*erased, ("quarantine", None, 0, 0, None)])
+
+
+def test_more_records_are_deduplicated_by_more_tasks(spark, data_dir, narrow_session):
+    with recorded_tasks(spark) as tasks:
+        unique = dedupe_requests(spark, data_dir)
+    assert max(task.rows_received for task in tasks) < 2 * SORT_ROWS
+    assert_same_rows(unique.drop("copies"), tables.request_log(spark, data_dir))
