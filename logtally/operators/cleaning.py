@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from logtally.functions.draws import Draws
 from logtally.functions.measures import is_error
 from logtally.schema import LOG_FIELDS
+from logtally.session import task_rows
+
+_PROBES_PER_TASK = 400
 
 
 def dedupe_requests(records: DataFrame) -> DataFrame:
@@ -18,6 +21,23 @@ def dedupe_requests(records: DataFrame) -> DataFrame:
     )
 
 
+def fold_floods(records: DataFrame, rows: int) -> DataFrame:
+    """Of so many ``rows``, drop the copies of any record that has half a task's worth of them.
+
+    What is left can be shuffled by ``record_id`` evenly, but may still hold copies. Floods are
+    found in a sample, and there are about two at most for each task's worth of rows.
+    """
+    per_task = task_rows(records.sparkSession)
+    if rows <= per_task:
+        return records
+    share = min(_PROBES_PER_TASK / per_task, 1.0)
+    probes = records.sample(share, seed=0).groupBy("record_id").count()
+    if not (floods := probes.where(F.col("count") > share * per_task / 2).collect()):
+        return records
+    in_flood = F.col("record_id").isin([flood.record_id for flood in floods]).eqNullSafe(True)
+    return records.where(~in_flood).union(records.where(in_flood).distinct())
+
+
 def error_preserving_sample(records: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Every server error, and a random one in ``one_in`` of the rest, each record at most once.
 

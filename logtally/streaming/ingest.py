@@ -1,12 +1,16 @@
 """Getting arriving logs into tables, each entry once."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.functions import clock, measures
-from logtally.operators import parsing
+from logtally.operators import cleaning, parsing
 from logtally.schema import RECORD_SCHEMA, log_schema
+from logtally.session import sort_partitions
 from logtally.sources import files
 from logtally.sources.parquet import replace_partitions
 from logtally.streaming.live_job import LiveJob
@@ -72,18 +76,26 @@ class RecordDedupe(LiveJob):
         return valid.withColumn("received_day", clock.utc_date("received_at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct().join(self._known_ids(batch, batch_id), "record_id", "anti")
+        instant = F.unix_micros("received_at")
+        by_day = batch.groupBy("received_day")
+        days = by_day.agg(F.count("*").alias("rows"), F.min(instant), F.max(instant)).collect()
+        known = self._known_ids(batch, batch_id, {day: span for day, _, *span in days})
+        rows = sum(day.rows for day in days)
+        # Dealt out by id first, so that no task builds a table of all the records that it reads.
+        tasks = sort_partitions(batch.sparkSession, rows + known.count())
+        dealt = cleaning.fold_floods(batch, rows).repartition(tasks, "record_id")
+        new = dealt.distinct().join(known, "record_id", "anti")
         numbered = new.withColumn("batch", F.lit(batch_id))
         replace_partitions(numbered, self.path("requests"), ["received_day", "batch"])
 
     def read(self) -> DataFrame:
         return self.appended("requests", RECORD_SCHEMA).drop("received_day")
 
-    def _known_ids(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _known_ids(
+        self, batch: DataFrame, batch_id: int, days: Mapping[date, Sequence[int]]
+    ) -> DataFrame:
         """What earlier batches stored within this one's span. Other days are not even listed."""
-        instant = F.unix_micros("received_at")
-        days = batch.groupBy("received_day").agg(F.min(instant), F.max(instant)).collect()
-        spans = {self.path("requests", f"received_day={day}"): span for day, *span in days}
+        spans = {self.path("requests", f"received_day={day}"): span for day, span in days.items()}
         folders = [folder for folder in spans if files.exists(self.spark, folder)]
         if not folders:
             return batch.select("record_id").limit(0)

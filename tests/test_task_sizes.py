@@ -11,6 +11,8 @@ from logtally.plans.storage.archive import Archive
 from logtally.plans.storage.erasure import erase_accounts
 from logtally.session import SORT_ROWS_SETTING
 from logtally.sources import parquet, tables
+from logtally.streaming.ingest import RecordDedupe
+from logtally.streaming.inputs import arriving_parquet
 from tests.support import (
     as_records,
     assert_same_rows,
@@ -90,3 +92,11 @@ def test_more_records_are_deduplicated_by_more_tasks(spark, data_dir, narrow_ses
         unique = dedupe_requests(spark, data_dir)
     assert max(task.rows_received for task in tasks) < 2 * SORT_ROWS
     assert_same_rows(unique.drop("copies"), tables.request_log(spark, data_dir))
+
+
+def test_a_larger_batch_is_deduplicated_by_more_tasks(spark, data_dir, narrow_session, tmp_path):
+    job = RecordDedupe(spark, str(tmp_path))
+    with recorded_tasks(spark) as tasks:
+        job.catch_up(arriving_parquet(spark, f"{data_dir}/request_log.parquet"))
+    assert max(task.rows_received for task in tasks) < 2 * SORT_ROWS
+    assert_same_rows(job.read(), tables.request_log(spark, data_dir))
