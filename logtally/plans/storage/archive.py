@@ -71,7 +71,8 @@ class Archive:
         self._table.recover()
         if days := _days_of(self.files_per_day(file_rows).where(~F.col("is_compact"))):
             scattered = self.read().where(F.col("event_day").isin(days))
-            self._table.replace_partitions(scattered, days, layout=FileLayout("ts", file_rows))
+            layout = FileLayout("ts", file_rows)
+            self._table.replace_partitions(scattered, days, layout=layout, rebalance=False)
             self._table.discard_staged()
         return days
 

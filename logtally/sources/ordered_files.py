@@ -2,16 +2,20 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import join_lookup, join_on
 from logtally.operators.sequences import with_positions
+from logtally.session import small_tasks
 from logtally.sources.scratch import workspace
 
+_BINS_PER_FILE = 128
+
 
 class FileLayout(NamedTuple):
-    """The column by which files follow each other, and the most rows that one may have."""
+    """The time or number by which files follow each other, and the most rows that one may have."""
 
     order: str
     file_rows: int
@@ -20,16 +24,34 @@ class FileLayout(NamedTuple):
 def write_in_order(rows: DataFrame, path: str, partition_by: str, layout: FileLayout) -> None:
     """Replace the partitions that ``rows`` has data for. All files of each but its last are full.
 
-    Rows are numbered across the cluster first, so a huge partition is written by many tasks, even
-    if most of its rows are equal.
+    A histogram of the order tells most rows their file, so they are shuffled only once, to a task
+    for that file. Rows of a bin in which a file ends are numbered across the cluster first. So a
+    huge partition is written by many tasks, even if most of its rows are equal.
     """
-    with workspace() as store:
-        numbered, _ = with_positions(rows, [partition_by, layout.order], store)
-        starts = numbered.groupBy(partition_by).agg(F.min("position").alias("_start"))
+    keys = [partition_by, "_bin"]
+
+    def file_of(place: Column) -> Column:
+        return F.col("_first_file") + F.call_function("div", place, F.lit(layout.file_rows))
+
+    with workspace() as store, small_tasks(rows.sparkSession):
+        binned, file_count = _with_bins(rows, partition_by, layout)
+        bins = binned.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        by_bin = Window.partitionBy(partition_by).orderBy("_bin")
+        start = F.sum("_rows").over(by_bin) - F.col("_rows")
+        bins = store(bins.withColumn("_start", start), "bins")
+        binned = join_lookup(binned, bins, keys)
+        is_cut = F.col("_start") % layout.file_rows + F.col("_rows") > layout.file_rows
+        filed = binned.where(~is_cut).select(*rows.columns, file_of(F.col("_start")).alias("_file"))
+        if cut_rows := bins.where(is_cut).agg(F.sum("_rows")).first()[0]:
+            with small_tasks(rows.sparkSession, cut_rows):
+                numbered, _ = with_positions(binned.where(is_cut), [*keys, layout.order], store)
+            firsts = numbered.groupBy(*keys).agg(F.min("position").alias("_first"))
+            place = F.col("_start") + F.col("position") - F.col("_first")
+            numbered = join_lookup(numbered, firsts, keys)
+            filed = filed.union(numbered.select(*rows.columns, file_of(place)))
         (
-            join_lookup(numbered, starts, [partition_by])
-            .repartition(partition_by, F.expr(f"(position - _start) div {layout.file_rows:d}"))
-            .sortWithinPartitions(partition_by, "position")
+            filed.repartitionById(max(file_count, 1), F.col("_file").cast("int"))
+            .sortWithinPartitions(partition_by, layout.order)
             .select(rows.columns)
             .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=layout.file_rows)
             .parquet(path, mode="overwrite", partitionBy=partition_by)
@@ -60,3 +82,22 @@ def describe_files(stored: DataFrame, partition_by: str, layout: FileLayout) ->
             (is_compact & (F.count_if("overlaps") == 0)).alias("is_compact"),
         )
     )
+
+
+def _with_bins(rows: DataFrame, partition_by: str, layout: FileLayout) -> tuple[DataFrame, int]:
+    """Add each row's ``_bin`` and its partition's ``_first_file``; also give the number of files.
+
+    Bins are equally wide and ascend with the order. Only one row per partition is collected.
+    """
+    value = F.col(layout.order).cast("double")
+    spans = rows.groupBy(partition_by).agg(
+        F.min(value).alias("_least"),
+        F.max(value).alias("_most"),
+        F.ceil(F.count("*") / layout.file_rows).alias("_files"),
+    )
+    spans = spans.toArrow()
+    counts = spans["_files"].to_numpy()
+    spans = spans.append_column("_first_file", pa.array(counts.cumsum() - counts))
+    spanned = join_on(rows, F.broadcast(rows.sparkSession.createDataFrame(spans)), [partition_by])
+    own_bin = F.width_bucket(value, "_least", "_most", F.col("_files") * _BINS_PER_FILE)
+    return spanned.select(*rows.columns, "_first_file", own_bin.alias("_bin")), int(counts.sum())

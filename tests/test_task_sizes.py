@@ -100,3 +100,22 @@ def test_a_larger_batch_is_deduplicated_by_more_tasks(spark, data_dir, narrow_se
         job.catch_up(arriving_parquet(spark, f"{data_dir}/request_log.parquet"))
     assert max(task.rows_received for task in tasks) < 2 * SORT_ROWS
     assert_same_rows(job.read(), tables.request_log(spark, data_dir))
+
+
+def test_compaction_shuffles_a_row_once_to_a_task_for_its_file(spark, data_dir, tmp_path):
+    archive, records = Archive(spark, str(tmp_path)), tables.request_log(spark, data_dir)
+    archive.append({"records": records})
+    with recorded_tasks(spark) as tasks:
+        assert archive.compact(file_rows=1100) == DAYS
+    assert sum(task.rows_sent for task in tasks) < 1.5 * ROWS
+    assert max(task.rows_received for task in tasks if task.rows_written) == 1100
+    assert_same_rows(archive.files_per_day(1100), [(day, 2, 1100, True) for day in DAYS])
+    assert_same_rows(archive.read().select(records.columns), records)
+
+
+def test_compaction_cuts_a_day_of_equal_rows_into_full_files(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.append({"records": records_frame(spark, [request(record_id=1)] * 25).coalesce(1)})
+    assert archive.compact(file_rows=10) == DAYS[:1]
+    assert_same_rows(archive.files_per_day(10), [(DAYS[0], 3, 10, True)])
+    assert archive.read().count() == 25
