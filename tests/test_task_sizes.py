@@ -119,3 +119,11 @@ def test_compaction_cuts_a_day_of_equal_rows_into_full_files(spark, tmp_path):
     assert archive.compact(file_rows=10) == DAYS[:1]
     assert_same_rows(archive.files_per_day(10), [(DAYS[0], 3, 10, True)])
     assert archive.read().count() == 25
+
+
+def test_more_records_are_exported_by_more_tasks(spark, data_dir, narrow_session):
+    with recorded_tasks(spark) as tasks:
+        exported = storage.export_jsonl_shards(spark, data_dir, shards=2)
+    assert max(task.rows_received for task in tasks) < 2 * SORT_ROWS
+    expected = [(n // 3000, at(days=n % 3, seconds=n)) for n in range(ROWS)]
+    assert_same_rows(exported.select("shard", "ts"), expected)
