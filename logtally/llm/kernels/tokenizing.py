@@ -32,6 +32,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache repeats the memo in every thread, and outlives the tokenizer there.
+        if self._by_word and hasattr(model := self._tokenizer.model, "_resize_cache"):
+            model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))

@@ -3,7 +3,13 @@
 import weakref
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
+from logtally.llm import super_kmers
+from logtally.llm.batches import map_batches
+from logtally.llm.kernels import parcels
+from logtally.llm.kernels.texts import split_words
 from logtally.llm.kernels.worker_memory import enter_step, once_per_step
 
 
@@ -20,3 +26,27 @@ def test_a_worker_keeps_one_helper_at_most():
     helper = weakref.ref(once_per_step(np.zeros, 10))
     once_per_step(np.ones, 10)
     assert helper() is None
+
+
+def test_long_texts_reach_a_worker_a_few_megabytes_at_a_time_and_uncut(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [sum(map(len, batch["text"].to_pylist()))]})
+
+    length = F.when(F.col("id") == 0, 5_000_000).otherwise(10_000)
+    texts = spark.range(2001, numPartitions=1).select(F.repeat(F.lit("x"), length).alias("text"))
+    sizes = [size for (size,) in map_batches(texts, measure, "size bigint").collect()]
+    assert sizes[0] == 5_000_000
+    assert sum(sizes[1:]) == 20_000_000 and max(sizes[1:]) < 3_000_000
+
+
+def test_parcels_leave_a_few_at_a_time_and_hold_every_window():
+    words = np.random.default_rng(0).integers(10**7, size=(400, 1000)).astype(str)
+    texts = {"doc_id": range(400), "text": list(map(" ".join, words)), "start": [0] * 400}
+    search = super_kmers.WindowSearch(split_words, 20, 4, True, None)
+    sent = list(super_kmers._send_parcels([pa.record_batch(texts)], search, None, 100))
+    assert max(batch.nbytes for batch in sent) < 2**20
+    rows = pa.Table.from_batches(sent).to_pylist()
+    assert [row["bucket"] for row in rows] == list(range(100))
+    pieces = pa.Table.from_batches(parcels.unpack(rows, 2**20))
+    assert pieces["windows"].to_numpy().sum() == 400 * 981
