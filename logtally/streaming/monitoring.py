@@ -69,6 +69,7 @@ class ServiceHealth(WindowedJob):
         "server_errors bigint, client_errors bigint, p95_ms double"
     )
     keys = ("window_start", *HEALTH_KEYS)
+    large_state = True
 
     def transform(self, stream: DataFrame) -> DataFrame:
         p95 = F.percentile_approx(measures.finite_latency(), 0.95, measures.DEFAULT_ACCURACY)

@@ -13,6 +13,7 @@ from logtally.session import SORT_ROWS_SETTING
 from logtally.sources import parquet, tables
 from logtally.streaming.ingest import RecordDedupe
 from logtally.streaming.inputs import arriving_parquet
+from logtally.streaming.monitoring import ServiceHealth
 from tests.support import (
     as_records,
     assert_same_rows,
@@ -28,6 +29,11 @@ from tests.support import (
 DAYS = [date(2026, 5, 4), date(2026, 5, 5), date(2026, 5, 6)]
 ROWS = 6000
 SORT_ROWS = 500
+HEAP_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    )
+}
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +57,14 @@ def narrow_session(spark):
         yield
 
 
+def state_stores(job, inbox):
+    """Let a job catch up, and tell where its batches kept their state."""
+    query = job.start(arriving_parquet(job.spark, str(inbox)))
+    query.awaitTermination()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    return {"disk" if "rocksdbSstFileSize" in state.customMetrics else "heap" for state in states}
+
+
 def test_retention_stores_missing_days_without_sorting_them(spark, data_dir):
     with recorded_tasks(spark) as tasks:
         held = storage.archive_retention(spark, data_dir, cutoff=DAYS[0])
@@ -127,3 +141,19 @@ def test_more_records_are_exported_by_more_tasks(spark, data_dir, narrow_session
     assert max(task.rows_received for task in tasks) < 2 * SORT_ROWS
     expected = [(n // 3000, at(days=n % 3, seconds=n)) for n in range(ROWS)]
     assert_same_rows(exported.select("shard", "ts"), expected)
+
+
+def test_latency_sketches_are_kept_off_the_heap(spark, data_dir, tmp_path):
+    job, before = ServiceHealth(spark, str(tmp_path)), spark.conf.getAll
+    assert state_stores(job, f"{data_dir}/request_log.parquet") == {"disk"}
+    assert spark.conf.getAll == before
+
+
+def test_a_checkpoint_with_state_on_the_heap_is_resumed(spark, tmp_path):
+    job, inbox = ServiceHealth(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    records_frame(spark, [request(latency_ms=20.0)]).write.parquet(inbox)
+    with settings(spark, HEAP_STORE):
+        assert state_stores(job, inbox) == {"heap"}
+    records_frame(spark, [request(status=500)]).write.parquet(inbox, mode="append")
+    assert state_stores(job, inbox) == {"heap"}
+    assert_same_rows(job.read(), [(at(), "api", "north", 2, 1, 0, 20.0)])
