@@ -20,6 +20,7 @@ class TopUsers(LiveJob):
     """
 
     output_mode = "update"
+    large_state = True
 
     def __init__(
         self, spark: SparkSession, folder: str, limit: int = core.DEFAULT_TOP_USERS

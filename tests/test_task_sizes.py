@@ -14,6 +14,7 @@ from logtally.sources import parquet, tables
 from logtally.streaming.ingest import RecordDedupe
 from logtally.streaming.inputs import arriving_parquet
 from logtally.streaming.monitoring import ServiceHealth
+from logtally.streaming.users import TopUsers
 from tests.support import (
     as_records,
     assert_same_rows,
@@ -157,3 +158,9 @@ def test_a_checkpoint_with_state_on_the_heap_is_resumed(spark, tmp_path):
     records_frame(spark, [request(status=500)]).write.parquet(inbox, mode="append")
     assert state_stores(job, inbox) == {"heap"}
     assert_same_rows(job.read(), [(at(), "api", "north", 2, 1, 0, 20.0)])
+
+
+def test_the_totals_of_all_users_are_kept_off_the_heap(spark, data_dir, tmp_path):
+    job = TopUsers(spark, str(tmp_path), limit=2)
+    assert state_stores(job, f"{data_dir}/request_log.parquet") == {"disk"}
+    assert_same_rows(job.read(), [("u0", 1200, 0, 0.11), ("u1", 1200, 0, 0.11)])
