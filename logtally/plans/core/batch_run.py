@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logtally.functions.measures import DEFAULT_ACCURACY
 from logtally.operators import core, deliveries, parsing
 from logtally.schema import LOG_FIELDS
-from logtally.session import shuffle_partitions
+from logtally.session import shuffle_partitions, small_splits
 from logtally.sources import files, jsonl
 from logtally.sources.parquet import publish
 from logtally.sources.scratch import materialize, release
@@ -24,6 +24,8 @@ TABLES = ("endpoint_stats", "error_timeline", "service_health", "top_users", "qu
 FILES_TABLE = "files"
 
 _AGGREGATED_FIELDS = [name for name in LOG_FIELDS if name != "user_agent"]
+# One task parses a whole gzip file, so what it stores must be divisible for many to aggregate it.
+_PARSED_ROW_GROUP_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -66,14 +68,15 @@ class BatchRun:
     def run(self, lines: DataFrame, origin: Sequence[Column | str]) -> dict:
         """Parse, publish every table and write the summary, which is also returned.
 
-        The tables are written side by side, so that one's last tasks leave no cores idle.
+        The tables are written side by side, so that one's last tasks leave no cores idle. They
+        read small splits, because a task with percentiles of many groups sorts all of its rows.
         """
         parsed = self.parse(lines, origin)
         names = [*TABLES, FILES_TABLE] if "source_file" in parsed.columns else TABLES
         damaged = F.count_if(F.col("outcome") == parsing.BROKEN_OFF).alias("damaged_files")
         steps = [partial(self.publish, parsed, name) for name in names]
         steps.append(parsing.account_for_lines(parsed, damaged).first)
-        with ThreadPoolExecutor(len(steps)) as pool:
+        with small_splits(self._spark), ThreadPoolExecutor(len(steps)) as pool:
             running = [pool.submit(inheritable_thread_target(self._spark)(step)) for step in steps]
         release(parsed)
         *_, counts = [step.result() for step in running]
@@ -91,7 +94,7 @@ class BatchRun:
         )
         self._check_settings(compact)
         self._write_summary({"status": "running", **asdict(self._settings)})
-        parsed = materialize(compact, "parsed_lines")
+        parsed = materialize(compact, "parsed_lines", row_group_bytes=_PARSED_ROW_GROUP_BYTES)
         self._read_seconds = time.perf_counter() - self._started
         return parsed
 

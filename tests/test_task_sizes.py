@@ -4,6 +4,8 @@ from datetime import date
 
 import pytest
 
+from logtally import session
+from logtally.plans.core import batch_run
 from logtally.plans.core.jobs import quarantine
 from logtally.plans.quality.jobs import dedupe_requests
 from logtally.plans.storage import jobs as storage
@@ -20,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     at,
     line,
+    lines_frame,
     recorded_tasks,
     records_frame,
     request,
@@ -164,3 +167,16 @@ def test_the_totals_of_all_users_are_kept_off_the_heap(spark, data_dir, tmp_path
     job = TopUsers(spark, str(tmp_path), limit=2)
     assert state_stores(job, f"{data_dir}/request_log.parquet") == {"disk"}
     assert_same_rows(job.read(), [("u0", 1200, 0, 0.11), ("u1", 1200, 0, 0.11)])
+
+
+def test_what_one_task_parsed_is_aggregated_by_many(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "_SMALL_SPLIT_BYTES", 8 * 2**10)
+    monkeypatch.setattr(batch_run, "_PARSED_ROW_GROUP_BYTES", 2 * 2**10)
+    lines = lines_frame(spark, {1: [line(endpoint=f"/{n}") for n in range(ROWS)]}).coalesce(1)
+    before = spark.conf.getAll
+    with recorded_tasks(spark) as tasks:
+        batch_run.BatchRun(spark, str(tmp_path)).run(lines, origin=["line_id"])
+    assert max(task.rows_sent for task in tasks if not task.rows_received) < 2 * SORT_ROWS
+    stats = spark.read.parquet(str(tmp_path / "endpoint_stats"))
+    assert_same_rows(stats.select("endpoint", "requests"), [(f"/{n}", 1) for n in range(ROWS)])
+    assert spark.conf.getAll == before
