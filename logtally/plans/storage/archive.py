archive_compaction: stop rescanning the archive

Symptom: Compacting and reporting on an archive read every request seven times, on top of two reads to load it.
Evidence: For 3.6M records it read 32,382,404 rows in 40 stages; small files were staged as they were, then scanned for day ranges already known and for cuts in days that fit one file, and the report scanned twice.
Fix: Stage the finished files straight from the archive using the known ranges, look for cuts only in days that need several files, and measure files and requests in one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1309 -> 943 s, shuffle 5.28 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 4.13 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5593 -> 4309 s, shuffle 31.47 -> 31.47 GB, spill 0.00 -> 0.00 GB, read 36.84 -> 23.82 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 320 -> 320 MB; with hot keys, at 1 GB of input CPU 1339 -> 1153 s, shuffle 5.24 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 4.09 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,14 +4,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions import clock, measures
 from logtally.operators.joins import join_lookup
 from logtally.schema import RECORD_SCHEMA
 from logtally.sources import files, parquet
-from logtally.sources.ordered_files import FileLayout, describe_files
+from logtally.sources.ordered_files import FileLayout, describe_files, span_totals
 from logtally.sources.scratch import materialize
 from logtally.sources.staged_table import StagedTable
 
@@ -69,16 +69,29 @@ class Archive:
         if file_rows < 1:
             raise ValueError(f"a file must be able to hold a row, not {file_rows}")
         self._table.recover()
-        if days := _days_of(self.files_per_day(file_rows).where(~F.col("is_compact"))):
+        described = self.files_per_day(file_rows, per_day=span_totals())
+        spans = self._spark.createDataFrame(described.where(~F.col("is_compact")).toArrow())
+        if days := _days_of(spans):
             scattered = self.read().where(F.col("event_day").isin(days))
             layout = FileLayout("ts", file_rows)
-            self._table.replace_partitions(scattered, days, layout=layout, rebalance=False)
+            self._table.replace_partitions(
+                scattered, days, layout=layout, rebalance=False, spans=spans
+            )
             self._table.discard_staged()
         return days
 
-    def files_per_day(self, file_rows: int = FILE_ROWS) -> DataFrame:
-        """Per ``event_day``, its ``files``, the ``largest_file_rows`` and ``is_compact``."""
-        return describe_files(self.read(), "event_day", FileLayout("ts", file_rows))
+    def files_per_day(
+        self,
+        file_rows: int = FILE_ROWS,
+        per_file: Sequence[Column] = (),
+        per_day: Sequence[Column] = (),
+    ) -> DataFrame:
+        """Per ``event_day``, its ``files``, the ``largest_file_rows`` and ``is_compact``.
+
+        ``per_file`` and ``per_day`` add measures to the same scan, as in ``describe_files``.
+        """
+        layout = FileLayout("ts", file_rows)
+        return describe_files(self.read(), "event_day", layout, per_file, per_day)
 
     def erase(self, accounts: DataFrame) -> DataFrame:
         """Null ``user_id`` and ``user_agent`` in the requests of a table of distinct ``user_id``.

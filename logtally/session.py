@@ -16,6 +16,7 @@ SORT_ROWS_SETTING = "spark.logtally.sortRows"
 # Log records take over ten times their size in Parquet once a sort or an aggregation holds them.
 _SMALL_SPLIT_BYTES = 16 * 2**20
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_MORE_THAN_ANY_FILE = 2**40
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -100,6 +101,19 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def file_by_file(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, a task reads one whole file and does not cut what it writes."""
+    settings = {
+        _SPLIT_SETTING: _MORE_THAN_ANY_FILE,
+        "spark.sql.files.openCostInBytes": _MORE_THAN_ANY_FILE,
+        "spark.sql.files.maxPartitionNum": 2**31 - 1,
+        "spark.sql.files.maxRecordsPerFile": 0,
+    }
+    with overriding(spark, settings):
+        yield
+
+
 @contextmanager
 def small_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
     """Let the number of tasks in a block grow with the input, and not what each of them holds.

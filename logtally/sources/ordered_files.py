@@ -1,5 +1,6 @@
 """Partitions laid out as few, full files that cover successive ranges of one column."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from logtally.operators.joins import join_lookup, join_on
 from logtally.operators.sequences import with_positions
 from logtally.session import small_tasks
-from logtally.sources.scratch import workspace
+from logtally.sources.scratch import Store, workspace
 
 _BINS_PER_FILE = 128
 
+# Storing a row costs several times as much as reading it, so it pays only for a small selection.
+_SHARE_WORTH_STORING = 0.1
+
 
 class FileLayout(NamedTuple):
     """The time or number by which files follow each other, and the most rows that one may have."""
@@ -21,36 +25,32 @@ class FileLayout(NamedTuple):
     file_rows: int
 
 
-def write_in_order(rows: DataFrame, path: str, partition_by: str, layout: FileLayout) -> None:
+def write_in_order(
+    rows: DataFrame,
+    path: str,
+    partition_by: str,
+    layout: FileLayout,
+    spans: DataFrame | None = None,
+) -> None:
     """Replace the partitions that ``rows`` has data for. All files of each but its last are full.
 
-    A histogram of the order tells most rows their file, so they are shuffled only once, to a task
-    for that file. Rows of a bin in which a file ends are numbered across the cluster first. So a
-    huge partition is written by many tasks, even if most of its rows are equal.
+    Rows are shuffled to a task for their file. Only partitions that need several files are read
+    beforehand, to find where to cut them, if ``spans`` has the ``span_totals`` of each partition.
     """
-    keys = [partition_by, "_bin"]
-
-    def file_of(place: Column) -> Column:
-        return F.col("_first_file") + F.call_function("div", place, F.lit(layout.file_rows))
-
+    if spans is None:
+        spans = rows.groupBy(partition_by).agg(*_span(layout))
     with workspace() as store, small_tasks(rows.sparkSession):
-        binned, file_count = _with_bins(rows, partition_by, layout)
-        bins = binned.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        by_bin = Window.partitionBy(partition_by).orderBy("_bin")
-        start = F.sum("_rows").over(by_bin) - F.col("_rows")
-        bins = store(bins.withColumn("_start", start), "bins")
-        binned = join_lookup(binned, bins, keys)
-        is_cut = F.col("_start") % layout.file_rows + F.col("_rows") > layout.file_rows
-        filed = binned.where(~is_cut).select(*rows.columns, file_of(F.col("_start")).alias("_file"))
-        if cut_rows := bins.where(is_cut).agg(F.sum("_rows")).first()[0]:
-            with small_tasks(rows.sparkSession, cut_rows):
-                numbered, _ = with_positions(binned.where(is_cut), [*keys, layout.order], store)
-            firsts = numbered.groupBy(*keys).agg(F.min("position").alias("_first"))
-            place = F.col("_start") + F.col("position") - F.col("_first")
-            numbered = join_lookup(numbered, firsts, keys)
-            filed = filed.union(numbered.select(*rows.columns, file_of(place)))
+        planned = _plan_files(spans, partition_by, layout)
+        counts = planned["_files"].to_numpy()
+        large = planned[partition_by].filter(counts > 1).to_pylist()
+        is_large = F.col(partition_by).isin(large)
+        binned = _with_bins(rows, planned, partition_by, layout)
+        filed = binned.where(~is_large).select(*rows.columns, F.col("_first_file").alias("_file"))
+        if large:
+            divided = _with_files(binned.where(is_large), partition_by, layout, store)
+            filed = filed.union(divided.select(filed.columns))
         (
-            filed.repartitionById(max(file_count, 1), F.col("_file").cast("int"))
+            filed.repartitionById(max(int(counts.sum()), 1), F.col("_file").cast("int"))
             .sortWithinPartitions(partition_by, layout.order)
             .select(rows.columns)
             .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=layout.file_rows)
@@ -58,25 +58,31 @@ def write_in_order(rows: DataFrame, path: str, partition_by: str, layout: FileLa
         )
 
 
-def describe_files(stored: DataFrame, partition_by: str, layout: FileLayout) -> DataFrame:
+def describe_files(
+    stored: DataFrame,
+    partition_by: str,
+    layout: FileLayout,
+    per_file: Sequence[Column] = (),
+    per_partition: Sequence[Column] = (),
+) -> DataFrame:
     """Per partition, its ``files``, the ``largest_file_rows`` and whether it ``is_compact``.
 
     It is if no file is too large, no two ranges overlap, and it has fewer than twice the files it
     needs. That slack keeps a little late data from causing a rewrite of a large partition.
+
+    The same scan can measure more: ``per_partition`` are further aggregates over the files, each of
+    which has its ``rows``, the ``first`` and ``last`` of the order, and those of ``per_file``.
     """
     in_order = Window.partitionBy(partition_by).orderBy("first", "last")
     needed = F.ceil(F.sum("rows") / layout.file_rows)
     is_compact = (F.count("*") < 2 * needed) & (F.max("rows") <= layout.file_rows)
     return (
         stored.groupBy(partition_by, "_metadata.file_path")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min(layout.order).alias("first"),
-            F.max(layout.order).alias("last"),
-        )
+        .agg(*_span(layout), *per_file)
         .withColumn("overlaps", F.lag("last").over(in_order) > F.col("first"))
         .groupBy(partition_by)
         .agg(
+            *per_partition,
             F.count("*").alias("files"),
             F.max("rows").alias("largest_file_rows"),
             (is_compact & (F.count_if("overlaps") == 0)).alias("is_compact"),
@@ -84,20 +90,75 @@ def describe_files(stored: DataFrame, partition_by: str, layout: FileLayout) ->
     )
 
 
-def _with_bins(rows: DataFrame, partition_by: str, layout: FileLayout) -> tuple[DataFrame, int]:
-    """Add each row's ``_bin`` and its partition's ``_first_file``; also give the number of files.
+def span_totals() -> list[Column]:
+    """For ``describe_files``: the ``rows``, ``first`` and ``last`` of a whole partition."""
+    return [F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last")]
+
+
+def _span(layout: FileLayout) -> list[Column]:
+    return [
+        F.count("*").alias("rows"),
+        F.min(layout.order).alias("first"),
+        F.max(layout.order).alias("last"),
+    ]
+
+
+def _plan_files(spans: DataFrame, partition_by: str, layout: FileLayout) -> pa.Table:
+    """One row per partition, with its range, its number of ``_files`` and its ``_first_file``."""
+    planned = spans.select(
+        partition_by,
+        F.col("first").cast("double").alias("_least"),
+        F.col("last").cast("double").alias("_most"),
+        F.ceil(F.col("rows") / layout.file_rows).alias("_files"),
+    ).toArrow()
+    counts = planned["_files"].to_numpy()
+    return planned.append_column("_first_file", pa.array(counts.cumsum() - counts))
 
-    Bins are equally wide and ascend with the order. Only one row per partition is collected.
+
+def _with_bins(
+    rows: DataFrame, planned: pa.Table, partition_by: str, layout: FileLayout
+) -> DataFrame:
+    """Add each row's ``_bin`` and its partition's ``_first_file``.
+
+    Bins are equally wide and ascend with the order.
     """
     value = F.col(layout.order).cast("double")
-    spans = rows.groupBy(partition_by).agg(
-        F.min(value).alias("_least"),
-        F.max(value).alias("_most"),
-        F.ceil(F.count("*") / layout.file_rows).alias("_files"),
-    )
-    spans = spans.toArrow()
-    counts = spans["_files"].to_numpy()
-    spans = spans.append_column("_first_file", pa.array(counts.cumsum() - counts))
-    spanned = join_on(rows, F.broadcast(rows.sparkSession.createDataFrame(spans)), [partition_by])
+    spanned = join_on(rows, F.broadcast(rows.sparkSession.createDataFrame(planned)), [partition_by])
     own_bin = F.width_bucket(value, "_least", "_most", F.col("_files") * _BINS_PER_FILE)
-    return spanned.select(*rows.columns, "_first_file", own_bin.alias("_bin")), int(counts.sum())
+    return spanned.select(*rows.columns, "_first_file", own_bin.alias("_bin"))
+
+
+def _with_files(
+    binned: DataFrame, partition_by: str, layout: FileLayout, store: Store
+) -> DataFrame:
+    """Add each row's ``_file``.
+
+    A histogram of the order tells most rows their file without a shuffle. Rows of a bin in which a
+    file ends are numbered across the cluster. So a huge partition is written by many tasks, even if
+    most of its rows are equal.
+    """
+    keys = [partition_by, "_bin"]
+
+    def file_of(place: Column) -> Column:
+        return F.col("_first_file") + F.call_function("div", place, F.lit(layout.file_rows))
+
+    bins = binned.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    by_bin = Window.partitionBy(partition_by).orderBy("_bin")
+    start = F.sum("_rows").over(by_bin) - F.col("_rows")
+    bins = store(bins.withColumn("_start", start), "bins")
+    placed = join_lookup(binned, bins, keys)
+    is_cut = F.col("_start") % layout.file_rows + F.col("_rows") > layout.file_rows
+    filed = placed.where(~is_cut).select(*binned.columns, file_of(F.col("_start")).alias("_file"))
+    all_rows, cut_rows = bins.agg(F.sum("_rows"), F.sum(F.when(is_cut, F.col("_rows")))).first()
+    if not cut_rows:
+        return filed
+
+    cut = placed.where(is_cut)
+    if cut_rows <= all_rows * _SHARE_WORTH_STORING:
+        # A sort reads its input twice, and would search whole partitions for these rows each time.
+        cut = store(cut, "cut_bins")
+    with small_tasks(binned.sparkSession, cut_rows):
+        numbered, _ = with_positions(cut, [*keys, layout.order], store)
+    firsts = numbered.groupBy(*keys).agg(F.min("position").alias("_first"))
+    place = F.col("_start") + F.col("position") - F.col("_first")
+    return filed.union(join_lookup(numbered, firsts, keys).select(*binned.columns, file_of(place)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logtally.session import file_by_file
 from logtally.sources import files, parquet
 from logtally.sources.ordered_files import FileLayout, write_in_order
 
@@ -52,12 +53,14 @@ class StagedTable:
         receipt: str | None = None,
         layout: FileLayout | None = None,
         rebalance: bool = True,
+        spans: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` the contents of these partitions, and keep all other partitions.
 
         Rows that come straight from the table's own files need no ``rebalance``, and so no shuffle.
+        With a ``layout``, and ``spans`` if they are known, ``write_in_order`` stages the new files.
         """
-        self._stage(rows, rebalance)
+        self._stage(rows, rebalance, layout, spans)
         filled = parquet.partition_names(self._spark, self._staged, self.partition_by)
         emptied = sorted(set(map(str, partitions)) - set(filled))
         self._commit(whole_table=False, receipt=receipt, emptied=emptied, layout=layout)
@@ -70,8 +73,9 @@ class StagedTable:
         rows = self._load(self._staged)
         if intent["whole_table"]:
             parquet.replace_table(rows, self.path, self.partition_by)
-        elif layout := intent.get("layout"):
-            write_in_order(rows, self.path, self.partition_by, FileLayout(*layout))
+        elif intent.get("layout"):
+            with file_by_file(self._spark):
+                parquet.replace_partitions(rows, self.path, self.partition_by)
         else:
             parquet.replace_partitions(rows, self.path, self.partition_by)
         parquet.empty_partitions(rows, self.path, self.partition_by, intent.get("emptied", []))
@@ -84,10 +88,22 @@ class StagedTable:
         if files.exists(self._spark, self._staged):
             self._stage(parquet.no_rows(self._spark, self.schema))
 
-    def _stage(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def _stage(
+        self,
+        rows: DataFrame,
+        rebalance: bool = True,
+        layout: FileLayout | None = None,
+        spans: DataFrame | None = None,
+    ) -> None:
         if files.read_json(self._spark, self._intent):
             raise RuntimeError(f"{self.path} has an interrupted rewrite; call recover() first")
-        parquet.replace_table(self._tidy(rows, rebalance), self._staged, self.partition_by)
+        rows = self._tidy(rows, rebalance)
+        if layout:
+            # Other partitions of an earlier rewrite would otherwise stay, and be published again.
+            self.discard_staged()
+            write_in_order(rows, self._staged, self.partition_by, layout, spans)
+        else:
+            parquet.replace_table(rows, self._staged, self.partition_by)
 
     def _commit(self, **intent: object) -> None:
         files.write_json(self._spark, self._intent, intent)

@@ -186,13 +186,14 @@ def shuffle_stages(result: DataFrame) -> Iterator:
 
 
 class Task(NamedTuple):
-    """What one task held in sorts and aggregations, took from and gave to shuffles, and stored."""
+    """What one task held in sorts and aggregations, moved through shuffles, stored and scanned."""
 
     stage: int
     peak_bytes: int
     rows_received: int
     rows_sent: int
     rows_written: int
+    rows_read: int
 
 
 @contextmanager
@@ -224,6 +225,7 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
                         metrics["Shuffle Read Metrics"]["Total Records Read"],
                         metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
                         metrics["Output Metrics"]["Records Written"],
+                        metrics["Input Metrics"]["Records Read"],
                     )
                 )
 

@@ -12,7 +12,7 @@ from logtally.plans.storage.archive import Archive
 from logtally.plans.storage.erasure import erase_accounts
 from logtally.plans.storage.jobs import archive_retention, daily_archive
 from logtally.plans.users.jobs import user_daily_usage
-from logtally.sources import files
+from logtally.sources import files, parquet
 from tests.support import (
     Crash,
     as_records,
@@ -23,6 +23,7 @@ from tests.support import (
     line,
     records_frame,
     request,
+    settings,
     tuples,
     write_tables,
 )
@@ -85,6 +86,36 @@ def test_compaction_orders_the_files_and_changes_no_row(spark, as_if_huge, store
     assert all(max(earlier) <= min(later) for earlier, later in pairwise(times))
 
 
+@pytest.mark.parametrize("setting", ["maxPartitionNum", "maxRecordsPerFile"])
+def test_a_stopped_compaction_is_completed_from_the_staged_files(spark, store, setting):
+    archive = Archive(spark, str(store))
+    late = [request(ts=at(hours=hour), record_id=1, user_id=None) for hour in (5, 5, 3, 9, 1, 25)]
+    archive.append({"records": records_frame(spark, late)})
+    rows = tuples(archive.read())
+
+    with crash_in(parquet, "replace_partitions"), pytest.raises(Crash):
+        archive.compact(file_rows=4)
+    parquet.empty_partitions(archive.read(), str(store / "requests"), "event_day", [DAY_1])
+    with settings(spark, {f"spark.sql.files.{setting}": 1}):
+        assert archive.compact(file_rows=4) == []
+
+    assert_same_rows(archive.read(), rows)
+    assert_same_rows(archive.files_per_day(4), [(DAY_1, 3, 4, True), (DAY_2, 1, 2, True)])
+    paths = data_files(store / "requests")
+    times = [pq.ParquetFile(path).read()["ts"].to_pylist() for path in paths]
+    assert len(times) == 4 and all(own == sorted(own) for own in times)
+
+
+def test_compaction_does_not_bring_back_a_day_of_an_earlier_rewrite(spark, store):
+    archive = Archive(spark, str(store))
+    archive.apply_retention(cutoff=DAY_2)
+    archive.load({"records": records_frame(spark, [request()])})
+    archive.append({"records": records_frame(spark, [request(ts=at(days=1))])})
+    rows = tuples(archive.read())
+    assert archive.compact() == [DAY_2]
+    assert_same_rows(archive.read(), rows)
+
+
 def test_erasure_blanks_rows_and_keeps_every_count(spark, data_dir, store):
     quarantine(spark, data_dir, str(store))
     untouched = data_files(store / "requests" / f"event_day={DAY_2}")

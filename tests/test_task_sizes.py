@@ -131,6 +131,17 @@ def test_compaction_shuffles_a_row_once_to_a_task_for_its_file(spark, data_dir,
     assert_same_rows(archive.read().select(records.columns), records)
 
 
+@pytest.mark.parametrize(("file_rows", "passes"), [(2000, 3), (1100, 5)])
+def test_compaction_searches_only_large_days_for_cuts(spark, data_dir, tmp_path, file_rows, passes):
+    archive, records = Archive(spark, str(tmp_path)), tables.request_log(spark, data_dir)
+    for half in range(2):
+        archive.append({"records": records.where(f"record_id % 2 = {half}")})
+    with recorded_tasks(spark) as tasks:
+        assert archive.compact(file_rows) == DAYS
+    assert sum(task.rows_read for task in tasks) // ROWS == passes
+    assert_same_rows(archive.read().select(records.columns), records)
+
+
 def test_compaction_cuts_a_day_of_equal_rows_into_full_files(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.append({"records": records_frame(spark, [request(record_id=1)] * 25).coalesce(1)})
