user_erasure: write a rewritten day only once

Symptom: Every day that held an erased account was written to the staged copy, then read back and written again in full.
Evidence: That second copy read and wrote 5,030,917 rows, almost a quarter of the job's JVM CPU, and the job projected to 1,077 CPU s/GB against a budget of 960.
Fix: Overwrite each day with its smallest staged file and move the other finished files in beside it; the recorded intent lists them, so a stopped run resumes without losing or doubling rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1465 -> 1206 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.32 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6839 -> 5460 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 27.77 -> 19.77 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1394 -> 1125 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.30 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -63,6 +63,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def list_by_size(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder, smallest first, without those that readers ignore."""
+    system, location = locate(spark, folder)
+    entries = [(entry.getLen(), entry.getPath().getName()) for entry in system.listStatus(location)]
+    return [name for _, name in sorted(entries) if not name.startswith((".", "_"))]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file within its file system, unless ``target`` is there: nothing is replaced."""
+    system, location = locate(spark, target)
+    if not system.exists(location) and not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, record: dict) -> None:
     """Write one record as a single line of JSON, replacing the file's earlier content."""
     system, location = locate(spark, path)

@@ -1,5 +1,8 @@
 """Overwriting a Parquet table with rows that were computed from it, safely."""
 
+from collections.abc import Sequence
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +17,7 @@ class StagedTable:
 
     An overwrite removes old files before the new ones are in place. So the new rows are staged
     in full first, beside the table, and the intent is recorded. A crash before that has changed
-    nothing, and after it ``recover`` repeats the overwrite from the staged copy.
+    nothing, and after it ``recover`` completes the rewrite from the staged copy.
 
     ``partition_by`` must name a column that is never null and has few values, such as a date.
     """
@@ -63,7 +66,10 @@ class StagedTable:
         self._stage(rows, rebalance, layout, spans)
         filled = parquet.partition_names(self._spark, self._staged, self.partition_by)
         emptied = sorted(set(map(str, partitions)) - set(filled))
-        self._commit(whole_table=False, receipt=receipt, emptied=emptied, layout=layout)
+        to_move = [name for names in self._staged_files() for name in names[1:]]
+        self._commit(
+            whole_table=False, receipt=receipt, emptied=emptied, layout=layout, to_move=to_move
+        )
 
     def recover(self) -> None:
         """Complete a rewrite that was committed but interrupted. Call it before reading."""
@@ -73,18 +79,15 @@ class StagedTable:
         rows = self._load(self._staged)
         if intent["whole_table"]:
             parquet.replace_table(rows, self.path, self.partition_by)
-        elif intent.get("layout"):
-            with file_by_file(self._spark):
-                parquet.replace_partitions(rows, self.path, self.partition_by)
         else:
-            parquet.replace_partitions(rows, self.path, self.partition_by)
+            self._publish_partitions(intent.get("to_move", []), bool(intent.get("layout")))
         parquet.empty_partitions(rows, self.path, self.partition_by, intent.get("emptied", []))
         if intent["receipt"]:
             files.write_json(self._spark, intent["receipt"], {})
         files.write_json(self._spark, self._intent, {})
 
     def discard_staged(self) -> None:
-        """Empty the staged copy, which otherwise keeps the rows of the last rewrite."""
+        """Empty the staged copy, which otherwise keeps rows of the last rewrite."""
         if files.exists(self._spark, self._staged):
             self._stage(parquet.no_rows(self._spark, self.schema))
 
@@ -109,10 +112,35 @@ class StagedTable:
         files.write_json(self._spark, self._intent, intent)
         self.recover()
 
+    def _publish_partitions(self, to_move: Sequence[str], keep_layout: bool) -> None:
+        """Overwrite each partition with one staged file, and move the others in without a read."""
+        # Once the first file has arrived, the overwrite is done, and repeating it would lose rows.
+        if not (to_move and files.exists(self._spark, files.child(self.path, to_move[0]))):
+            staged = {name for names in self._staged_files() for name in names}
+            rows = self._load(self._staged, sorted(staged.difference(to_move)))
+            with file_by_file(self._spark) if keep_layout else nullcontext():
+                parquet.replace_partitions(rows, self.path, self.partition_by)
+        for name in to_move:
+            files.move(self._spark, files.child(self._staged, name), files.child(self.path, name))
+        self._spark.catalog.refreshByPath(self.path)
+
+    def _staged_files(self) -> list[list[str]]:
+        """For each staged partition, the paths of its files within the table, smallest first."""
+        paths = []
+        for value in parquet.partition_names(self._spark, self._staged, self.partition_by):
+            folder = f"{self.partition_by}={value}"
+            names = files.list_by_size(self._spark, files.child(self._staged, folder))
+            paths.append([files.child(folder, name) for name in names])
+        return paths
+
     def _tidy(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Bring rows to the table's schema, and into few files, however often it is rewritten."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         return typed.hint("rebalance", *filter(None, [self.partition_by])) if rebalance else typed
 
-    def _load(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+    def _load(self, path: str, only: Sequence[str] = ()) -> DataFrame:
+        reader = self._spark.read.schema(self.schema)
+        if only:
+            reader = reader.option("basePath", path)
+        paths = [files.child(path, name) for name in only] or [path]
+        return reader.parquet(*paths).select(*self.schema.names)

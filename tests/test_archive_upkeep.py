@@ -147,6 +147,22 @@ def test_a_stopped_erasure_can_be_repeated(spark, data_dir, store, control_write
     assert_nothing_remains(store)
 
 
+def test_an_erasure_stopped_between_two_files_keeps_nulls_and_copies(spark, empty_dir, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    copies = records_frame(spark, [request(record_id=1, user_id=user) for user in ("u1", "", None)])
+    for _ in range(3):
+        archive.append({"records": copies})
+    quarantine(spark, empty_dir, str(tmp_path))
+
+    with crash_in(files, "move", after=1), pytest.raises(Crash):
+        erase_accounts(spark, str(tmp_path), ["u1", None])
+    report = erase_accounts(spark, str(tmp_path), ["u1", None])
+
+    assert_same_rows(report, [("records", DAY_1, 0, 9, 1), ("quarantine", None, 0, 0, None)])
+    stored = archive.read().select("record_id", "user_id", "user_agent")
+    assert_same_rows(stored, [(1, None, None), (1, "", "App/1.0"), (1, None, "App/1.0")] * 3)
+
+
 def assert_nothing_remains(store):
     """No file under the store has an erased value, and all other values are still there."""
     rows = [row for path in data_files(store) for row in pq.ParquetFile(path).read().to_pylist()]

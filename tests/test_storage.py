@@ -13,6 +13,7 @@ from logtally.plans.users.jobs import rolling_distinct_users, user_daily_usage
 from logtally.sources import files, parquet, scratch
 from logtally.sources.layered_table import LayeredTable
 from logtally.sources.merge_table import MergeTable
+from logtally.sources.staged_table import StagedTable
 from tests.support import (
     Crash,
     as_records,
@@ -30,6 +31,7 @@ from tests.support import (
 )
 
 COUNTERS = "day int, n bigint"
+REWRITTEN = [(1, 7), (1, 7), (1, None), (2, 7), (2, 7), (2, None), (3, 3)]
 
 
 def counters(spark, **days):
@@ -94,6 +96,55 @@ def test_an_overwrite_that_dies_halfway_loses_nothing(spark, tmp_path, monkeypat
     assert_same_rows(table.read(), [(1, 2), (2, 1)])
 
 
+@pytest.fixture
+def staged_table(spark, tmp_path):
+    table = StagedTable(spark, str(tmp_path / "rows"), COUNTERS, "day")
+    table.create(counters(spark, d1=1, d2=2, d3=3))
+    return table
+
+
+def rewrite_two_days(spark, table):
+    """Give each of the days 1 and 2 three files."""
+    day = (F.col("id") % 2 + 1).alias("day")
+    rows = spark.range(6, numPartitions=3).select(day, F.when(F.col("id") < 4, 7).alias("n"))
+    table.replace_partitions(rows, [1, 2], rebalance=False)
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "after"),
+    [
+        (parquet, "replace_partitions", 0),
+        (files, "move", 0),
+        (files, "move", 1),
+        (files, "move", 3),
+        (files, "write_json", 1),
+    ],
+)
+def test_staged_files_arrive_once_wherever_stopped(spark, staged_table, owner, step, after):
+    with crash_in(owner, step, after), pytest.raises(Crash):
+        rewrite_two_days(spark, staged_table)
+    with crash_in(files, "move", after=2), pytest.raises(Crash):
+        staged_table.recover()
+    staged_table.recover()
+    assert_same_rows(staged_table.read(), REWRITTEN)
+
+
+def test_a_cached_table_sees_all_files_of_a_rewrite(spark, staged_table):
+    with scratch.cached(staged_table.read()) as rows:
+        assert rows.count() == 3
+        rewrite_two_days(spark, staged_table)
+        assert_same_rows(staged_table.read(), REWRITTEN)
+
+
+def test_an_intent_that_names_no_files_to_move_copies_them_all(spark, staged_table, tmp_path):
+    with crash_in(files, "write_json"), pytest.raises(Crash):
+        rewrite_two_days(spark, staged_table)
+    intent = {"whole_table": False, "receipt": None}
+    files.write_json(spark, str(tmp_path / "rows_staged" / "intent.json"), intent)
+    staged_table.recover()
+    assert_same_rows(staged_table.read(), REWRITTEN)
+
+
 def test_loads_update_old_windows_in_any_order_and_only_once(spark, tmp_path):
     timeline = LoadedTimeline(spark, str(tmp_path))
     loads = {

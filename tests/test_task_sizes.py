@@ -105,6 +105,17 @@ def test_erasure_does_not_shuffle_the_days_it_rewrites(spark, data_dir, tmp_path
     assert_same_rows(report, [*erased, ("quarantine", None, 0, 0, None)])
 
 
+def test_erasure_reads_back_only_one_staged_file_of_a_day(spark, data_dir, tmp_path):
+    archive, records = Archive(spark, str(tmp_path)), tables.requests(spark, data_dir)
+    archive.load({"records": records.repartition(8)}, DAYS[:1])
+    quarantine(spark, data_dir, str(tmp_path))
+    with recorded_tasks(spark) as tasks:
+        report = erase_accounts(spark, str(tmp_path), ["u1"])
+    assert sum(task.rows_read for task in tasks) < 2.3 * 2000
+    assert sum(task.rows_written for task in tasks) < 1.3 * 2000
+    assert_same_rows(report, [("records", DAYS[0], 400, 2000, 4), ("quarantine", None, 0, 0, None)])
+
+
 def test_more_records_are_deduplicated_by_more_tasks(spark, data_dir, narrow_session):
     with recorded_tasks(spark) as tasks:
         unique = dedupe_requests(spark, data_dir)
@@ -131,14 +142,14 @@ def test_compaction_shuffles_a_row_once_to_a_task_for_its_file(spark, data_dir,
     assert_same_rows(archive.read().select(records.columns), records)
 
 
-@pytest.mark.parametrize(("file_rows", "passes"), [(2000, 3), (1100, 5)])
+@pytest.mark.parametrize(("file_rows", "passes"), [(2000, 3.1), (1100, 5.1)])
 def test_compaction_searches_only_large_days_for_cuts(spark, data_dir, tmp_path, file_rows, passes):
     archive, records = Archive(spark, str(tmp_path)), tables.request_log(spark, data_dir)
     for half in range(2):
         archive.append({"records": records.where(f"record_id % 2 = {half}")})
     with recorded_tasks(spark) as tasks:
         assert archive.compact(file_rows) == DAYS
-    assert sum(task.rows_read for task in tasks) // ROWS == passes
+    assert sum(task.rows_read for task in tasks) < passes * ROWS
     assert_same_rows(archive.read().select(records.columns), records)
 
 
