@@ -12,7 +12,7 @@ from logtally.operators.sequences import with_positions
 from logtally.plans.storage.archive import Archive
 from logtally.plans.storage.incremental import CorrectableTimeline, UserTotals
 from logtally.schema import LOG_FIELDS
-from logtally.session import small_tasks
+from logtally.session import small_tasks, totals_from_footers
 from logtally.sources import jsonl, tables
 from logtally.sources.scratch import scratch_folder
 
@@ -27,7 +27,9 @@ def export_jsonl_shards(
     """Write all records, in order of id, as contiguous JSON-lines shards, and read them back."""
     output = output or scratch_folder(spark, "export")
     records = tables.request_log(spark, data_dir).select("record_id", *LOG_FIELDS)
-    with small_tasks(spark, records.count()):
+    with totals_from_footers(spark):
+        size = tables.request_log(spark, data_dir).count()
+    with small_tasks(spark, size):
         numbered, count = with_positions(records, ["record_id"])
         lines = numbered.select("position", jsonl.as_json_line().alias("raw_line"))
         folder = jsonl.write_shards(lines, output, count, shards, gzip)

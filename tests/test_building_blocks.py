@@ -168,3 +168,12 @@ def test_components_of_chains_hubs_and_tangles(spark):
     ]
     edges = frame(spark, [{"a": a, "b": b} for a, b in links], "a int, b int")
     assert_same_rows(connected_components(edges), components_by_flooding(links))
+
+
+@pytest.mark.parametrize("keys", [[], [None], [None] * 9 + [-1] + [4] * 30 + [5, 7]])
+def test_nulls_and_copies_get_positions_without_gaps(spark, as_if_huge, keys):
+    rows = frame(spark, [{"key": key} for key in reversed(keys)], "key bigint")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 4}):
+        numbered, count = sequences.with_positions(rows, ["key"])
+    assert count == len(keys)
+    assert_same_rows(numbered, [(key, position) for position, key in enumerate(keys)])

@@ -169,6 +169,16 @@ def test_more_records_are_exported_by_more_tasks(spark, data_dir, narrow_session
     assert_same_rows(exported.select("shard", "ts"), expected)
 
 
+def test_the_export_reads_no_rows_just_to_count_them(spark, data_dir):
+    before = spark.conf.getAll
+    with recorded_tasks(spark) as tasks:
+        exported = storage.export_jsonl_shards(spark, data_dir)
+    # Twice for the sort, which first chooses its ranges, and once to write the lines.
+    assert sum(task.rows_read for task in tasks) < 3.1 * ROWS
+    assert_same_rows(exported.groupBy("shard").count(), [(shard, 750) for shard in range(8)])
+    assert spark.conf.getAll == before
+
+
 def test_latency_sketches_are_kept_off_the_heap(spark, data_dir, tmp_path):
     job, before = ServiceHealth(spark, str(tmp_path)), spark.conf.getAll
     assert state_stores(job, f"{data_dir}/request_log.parquet") == {"disk"}
